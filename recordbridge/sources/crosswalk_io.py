@@ -31,8 +31,12 @@ def read_crosswalk_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_crosswalk_json(xw: DataFrame, path: str, chunk: int = DEFAULT_CHUNK) -> None:
-    """Nested JSON lines ``{model: {"src": dst}}``, one object per model chunk."""
-    grouped = xw.groupBy("model", F.floor(F.col("src_id") / F.lit(chunk)).alias("_chunk")).agg(
+    """Nested JSON lines ``{model: {"src": dst}}``, one object per model chunk.
+
+    Repeated copies of an entry are written once. A chunk holds at most
+    ``chunk`` consecutive source ids, so no object grows with the table.
+    """
+    grouped = xw.dropDuplicates(["model", "src_id"]).groupBy("model", F.floor(F.col("src_id") / F.lit(chunk)).alias("_chunk")).agg(
         F.map_from_entries(
             F.collect_list(F.struct(F.col("src_id").cast("string"), F.col("dst_id")))
         ).alias("_m")
