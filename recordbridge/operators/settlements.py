@@ -7,9 +7,10 @@ match unmapped target lines to source lines, and rebuild settlement groups.
 
 Everything is joins and aggregates keyed by line or move id, except the
 greedy line matching, which is ordered and stateful within one move and
-account code. That step runs as ``applyInPandas`` over groups of one
-move's lines with one code, which stay a handful of rows whatever the
-table size.
+account code. That step hash-partitions the lines on (move, code), sorts
+within partitions and walks each partition once in ``mapInPandas``; a
+group is one move's lines with one code, a handful of rows whatever the
+table size, so no task ever holds more than a batch plus one group.
 """
 
 from __future__ import annotations
@@ -159,39 +160,84 @@ MATCH_SCHEMA = (
 )
 
 
-def _match_group(pdf: pd.DataFrame) -> pd.DataFrame:
+def _match_rows(rows: list[tuple]) -> list[tuple]:
     """Greedy matching inside one (target move, account code) group.
 
-    Target lines are taken in id order. Each takes the first unused source
-    line (id order) whose debit and credit are both within the tolerance
+    ``rows`` are ``(side, line_id, debit, credit, balance)``. Target lines
+    are taken in id order. Each takes the first unused source line (id
+    order) whose debit and credit are both within the tolerance
     ('matched', amounts kept); failing that the first unused source line
     ('copied', source amounts); failing that it is an extra line and its
     amounts become 0 ('zeroed', or 'kept' when already 0).
     """
-    src = pdf[pdf["side"] == "s"].sort_values("line_id")
-    dst = pdf[pdf["side"] == "t"].sort_values("line_id")
-    pool = list(src.itertuples(index=False))
+    pool = sorted((r for r in rows if r[0] == "s"), key=lambda r: r[1])
     out = []
-    for t in dst.itertuples(index=False):
+    for _, line_id, debit, credit, balance in sorted((r for r in rows if r[0] == "t"), key=lambda r: r[1]):
         pick = None
         for i, s in enumerate(pool):
-            if abs(float(s.debit) - float(t.debit)) < TOLERANCE and abs(float(s.credit) - float(t.credit)) < TOLERANCE:
+            if abs(s[2] - debit) < TOLERANCE and abs(s[3] - credit) < TOLERANCE:
                 pick = i
                 break
         if pick is not None:
             s = pool.pop(pick)
-            out.append((t.line_id, s.line_id, "matched", t.debit, t.credit, t.balance))
+            out.append((line_id, s[1], "matched", debit, credit, balance))
         elif pool:
             s = pool.pop(0)
-            out.append((t.line_id, s.line_id, "copied", s.debit, s.credit, s.balance))
-        elif float(t.debit) != 0 or float(t.credit) != 0:
-            out.append((t.line_id, None, "zeroed", ZERO, ZERO, ZERO))
+            out.append((line_id, s[1], "copied", s[2], s[3], s[4]))
+        elif debit != 0 or credit != 0:
+            out.append((line_id, None, "zeroed", ZERO, ZERO, ZERO))
         else:
-            out.append((t.line_id, None, "kept", t.debit, t.credit, t.balance))
-    frame = pd.DataFrame(out, columns=["dst_line_id", "src_line_id", "action", "debit", "credit", "balance"])
+            out.append((line_id, None, "kept", debit, credit, balance))
+    return out
+
+
+MATCH_COLUMNS = ["dst_line_id", "src_line_id", "action", "debit", "credit", "balance"]
+
+
+def _match_frame(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Match every group of a frame sorted by ``(dst_move, code)``; groups are consecutive rows."""
+    out: list[tuple] = []
+    cols = [pdf[c].tolist() for c in ("dst_move", "code", "side", "line_id", "debit", "credit", "balance")]
+    cols[1] = [None if pd.isna(c) else c for c in cols[1]]
+    group: list[tuple] = []
+    key = None
+    for move, code, side, line_id, debit, credit, balance in zip(*cols):
+        k = (move, code)
+        if k != key and group:
+            out.extend(_match_rows(group))
+            group = []
+        key = k
+        group.append((side, line_id, debit, credit, balance))
+    if group:
+        out.extend(_match_rows(group))
+    frame = pd.DataFrame(out, columns=MATCH_COLUMNS)
     return frame.astype({"dst_line_id": "int64", "src_line_id": "Int64"})
 
 
+def _match_partitions(batches):
+    """Match over the Arrow batches of one partition sorted by group.
+
+    A group may straddle two batches: the rows of each batch's last group
+    are held back and prepended to the next batch, so only one group is
+    ever carried and memory stays at one batch.
+    """
+    pending = None
+    for pdf in batches:
+        if pending is not None:
+            pdf = pd.concat([pending, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        last_move, last_code = pdf["dst_move"].iloc[-1], pdf["code"].iloc[-1]
+        same_code = pdf["code"].isna() if pd.isna(last_code) else (pdf["code"] == last_code)
+        tail = (pdf["dst_move"] == last_move) & same_code
+        pending = pdf[tail]
+        ready = pdf[~tail]
+        if not ready.empty:
+            yield _match_frame(ready)
+    if pending is not None and not pending.empty:
+        yield _match_frame(pending)
+
+
 def match_ledger_lines(
     src_lines: DataFrame,
     dst_lines: DataFrame,
@@ -232,4 +278,7 @@ def match_ledger_lines(
         .select(F.col("move_id").alias("dst_move"), "code", F.lit("t").alias("side"), F.col("id").alias("line_id"),
                 "debit", "credit", "balance")
     )
-    return s.unionByName(t).groupBy("dst_move", "code").applyInPandas(_match_group, MATCH_SCHEMA)
+    both = s.unionByName(t)
+    parts = int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    clustered = both.repartition(parts, "dst_move", "code").sortWithinPartitions("dst_move", "code", "side", "line_id")
+    return clustered.mapInPandas(_match_partitions, MATCH_SCHEMA)

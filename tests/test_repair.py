@@ -9,7 +9,6 @@ from recordbridge.sources.snapshot import read_table
 
 
 def test_greedy_match_in_id_order():
-    import pandas as pd
     rows = [
         # side, line_id, debit, credit, balance
         ("s", 1, D("10.00"), D("0"), D("10.00")),
@@ -21,9 +20,8 @@ def test_greedy_match_in_id_order():
         ("t", 14, D("3.00"), D("0"), D("3.00")),
         ("t", 15, D("0"), D("0"), D("0")),
     ]
-    pdf = pd.DataFrame(rows, columns=["side", "line_id", "debit", "credit", "balance"])
-    out = S._match_group(pdf)
-    got = [(r.dst_line_id, None if pd.isna(r.src_line_id) else int(r.src_line_id), r.action, float(r.debit)) for r in out.itertuples()]
+    out = S._match_rows(rows)
+    got = [(r[0], r[1], r[2], float(r[3])) for r in out]
     assert got == [
         (11, 2, "matched", 20.005),
         (12, 1, "copied", 10.0),
@@ -33,6 +31,19 @@ def test_greedy_match_in_id_order():
     ]
 
 
+def test_batches_split_inside_a_group():
+    import pandas as pd
+    cols = ["dst_move", "code", "side", "line_id", "debit", "credit", "balance"]
+    rows = [(1, "a", "s", 1, D(5), D(0), D(5)), (1, "a", "t", 2, D(5), D(0), D(5)),
+            (1, None, "t", 3, D(1), D(0), D(1)), (2, "a", "s", 4, D(9), D(0), D(9)), (2, "a", "t", 5, D(7), D(0), D(7))]
+    whole = pd.concat(list(S._match_partitions(iter([pd.DataFrame(rows, columns=cols)]))))
+    for cut in range(1, len(rows)):
+        pieces = [pd.DataFrame(rows[:cut], columns=cols), pd.DataFrame(rows[cut:], columns=cols)]
+        split = pd.concat(list(S._match_partitions(iter(pieces))))
+        assert split.sort_values("dst_line_id").values.tolist() == whole.sort_values("dst_line_id").values.tolist()
+    assert sorted(whole["action"].tolist()) == ["copied", "matched", "zeroed"]
+
+
 def test_match_ledger_lines_covers_unmapped_target_lines(spark):
     folder = data_dir("sf0.001")
     out = P.match_ledger_lines(spark, folder)
