@@ -312,3 +312,21 @@ def spot_check(
 def scorecard(results: DataFrame, status_col: str = "status") -> DataFrame:
     """One row: ok, warn and fail totals over check results; 'info' is left out."""
     return results.agg(*[F.count_if(F.col(status_col) == g).alias(g) for g in GRADES])
+
+
+CHECK_COLUMNS = ["check", "subject", "status", "detail"]
+
+
+def as_checks(results: DataFrame, check: str, subject: Column, status: Column, detail: Column) -> DataFrame:
+    """Any check's result rows in the common ``(check, subject, status, detail)`` form."""
+    return results.select(
+        F.lit(check).alias("check"),
+        subject.cast("string").alias("subject"),
+        status.alias("status"),
+        detail.alias("detail"),
+    )
+
+
+def orphan_status(broken: Column) -> Column:
+    """'ok' when no reference is broken, else 'warn'."""
+    return F.when(broken == 0, F.lit("ok")).otherwise(F.lit("warn"))

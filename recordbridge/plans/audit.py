@@ -276,3 +276,66 @@ FULL OUTER JOIN (SELECT * FROM t WHERE table_name IN (SELECT table_name FROM st)
   ON s.table_name = t.table_name AND s.column_name = t.column_name
 WHERE s.column_name IS NULL OR t.column_name IS NULL OR s.column_type <> t.column_type
 """
+
+
+def migration_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every parity, orphan, distribution and placeholder check in one graded table.
+
+    Rows are ``(check, subject, status, detail)``; the scorecard totals them.
+    """
+    parts = [
+        A.as_checks(
+            count_parity(spark, folder), "count_parity", F.col("model"), F.col("status"),
+            F.format_string("source %d, target %d, mapped %d", "source_count", "target_count", "mapped_count"),
+        ),
+        A.as_checks(
+            totals_parity(spark, folder), "totals_parity", F.col("measure"), F.col("status"),
+            F.format_string("source %s, target %s", F.col("source_sum").cast("string"), F.col("target_sum").cast("string")),
+        ),
+        A.as_checks(
+            orphan_check(spark, folder), "orphan_check", F.col("model"), A.orphan_status(F.col("broken")),
+            F.format_string("%d of %d rows broken", "broken", "rows"),
+        ),
+        A.as_checks(
+            distribution_diff(spark, folder), "distribution_diff", F.col("account_id"), F.col("status"),
+            F.format_string("source %d, target %d", "source_count", "target_count"),
+        ),
+        A.as_checks(
+            placeholder_share(spark, folder), "placeholder_share", F.col("check"), F.col("status"),
+            F.format_string("%d of %d rows", "matches", "rows"),
+        ),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of ok, warn and fail over the whole migration audit; 'info' is left out."""
+    return A.scorecard(migration_audit(spark, folder))
+
+
+SPOT_CHECK_FRACTION = 0.05
+SPOT_CHECK_SEED = 20240101
+SPOT_CHECK_COLUMNS = ["debit", "credit", "balance", "date", "name"]
+
+
+def spot_check(spark: SparkSession, folder: str, move_names: list[str] | None = None) -> DataFrame:
+    """Mapped ledger lines compared value by value with their target lines.
+
+    Checks the lines of the named source moves when ``move_names`` is given,
+    else a seeded sample of the mapped lines. Amounts agree within 0.01.
+    """
+    line_xw = X.entries(read_table(spark, folder, "id_map"), LINE_MODEL)
+    src = read_table(spark, folder, "move_line")
+    if move_names:
+        moves = read_table(spark, folder, "account_move").filter(F.col("name").isin(*move_names)).select(
+            F.col("id").alias("move_id")
+        )
+        src = src.join(moves, "move_id", "left_semi")
+    expected = line_xw.join(src.withColumnRenamed("id", "src_id"), "src_id").withColumnRenamed("dst_id", "id")
+    if not move_names:
+        expected = expected.sample(fraction=SPOT_CHECK_FRACTION, seed=SPOT_CHECK_SEED)
+    actual = read_table(spark, folder, "target_move_line")
+    return A.spot_check(expected.select("id", *SPOT_CHECK_COLUMNS), actual, "id", SPOT_CHECK_COLUMNS)

@@ -48,3 +48,31 @@ def test_pct_status_edges(spark):
 def test_scorecard_leaves_info_out(spark):
     df = spark.createDataFrame([("ok",), ("warn",), ("info",), ("ok",), ("fail",)], "status string")
     assert tuple(A.scorecard(df).first()) == (2, 1, 1)
+
+
+def test_migration_audit_and_scorecard(spark):
+    folder = data_dir("sf0.001")
+    checks = P.migration_audit(spark, folder)
+    assert checks.columns == ["check", "subject", "status", "detail"]
+    statuses = [r.status for r in checks.collect()]
+    assert set(statuses) <= {"ok", "warn", "fail", "info"}
+    card = P.scorecard(spark, folder).first()
+    assert (card.ok, card.warn, card.fail) == tuple(statuses.count(g) for g in ("ok", "warn", "fail"))
+
+
+def test_spot_check_named_and_sampled(spark):
+    from pyspark.sql import functions as F
+    folder = data_dir("sf0.001")
+    sampled = P.spot_check(spark, folder)
+    assert set(sampled.columns) == {"id", "column", "expected", "actual", "match"}
+    name = spark.read.parquet(f"{folder}/account_move.parquet").filter(F.col("name") != "/").first().name
+    named = P.spot_check(spark, folder, [name])
+    assert named.select("column").distinct().count() in (0, len(P.SPOT_CHECK_COLUMNS))
+
+
+def test_spot_check_tolerance(spark):
+    from decimal import Decimal as D
+    e = spark.createDataFrame([(1, D("10.00"), "a"), (2, D("5.00"), "b"), (3, D("1.00"), "c")], "id bigint, amt decimal(18,2), s string")
+    a = spark.createDataFrame([(1, D("10.01"), "a"), (2, D("5.02"), "x")], "id bigint, amt decimal(18,2), s string")
+    got = sorted((r.id, r.column, r.match) for r in A.spot_check(e, a, "id", ["amt", "s"]).collect())
+    assert got == [(1, "amt", True), (1, "s", True), (2, "amt", False), (2, "s", False), (3, "amt", False), (3, "s", False)]
