@@ -330,3 +330,27 @@ def as_checks(results: DataFrame, check: str, subject: Column, status: Column, d
 def orphan_status(broken: Column) -> Column:
     """'ok' when no reference is broken, else 'warn'."""
     return F.when(broken == 0, F.lit("ok")).otherwise(F.lit("warn"))
+
+
+def audit_parity(
+    src: DataFrame, dst: DataFrame, xw_entries: DataFrame, user_entries: DataFrame, column: str = "create_uid"
+) -> DataFrame:
+    """One row: mapped rows whose target ``column`` equals the mapped source value, graded.
+
+    ``info`` when no mapped row has a source value, ``ok`` when all match,
+    else ``warn``.
+    """
+    s = xw_entries.join(src.select(F.col("id").alias("src_id"), F.col(column).alias("_sv")), "src_id")
+    s = s.join(user_entries.select(F.col("src_id").alias("_sv"), F.col("dst_id").alias("_mv")), "_sv", "left")
+    t = dst.select(F.col("id").alias("dst_id"), F.col(column).alias("_tv"))
+    joined = s.join(t, "dst_id")
+    agg = joined.agg(
+        F.count_if(F.col("_sv").isNotNull()).alias("checked"),
+        F.count_if(F.col("_mv").isNotNull() & (F.col("_mv") == F.col("_tv"))).alias("matched"),
+    )
+    status = (
+        F.when(F.col("checked") == 0, F.lit("info"))
+        .when(F.col("matched") == F.col("checked"), F.lit("ok"))
+        .otherwise(F.lit("warn"))
+    )
+    return agg.select(F.lit(column).alias("column"), "checked", "matched", status.alias("status"))

@@ -295,3 +295,27 @@ def upsert_crosswalk(xw: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFr
         F.count(F.lit(1)).alias("entries"),
     )
     return merged.select(*XW_COLUMNS), counts
+
+
+def sync_links(src_links: DataFrame, dst_links: DataFrame, owner_xw: DataFrame, value_xw: DataFrame) -> DataFrame:
+    """``(owner, value, action)`` rows that make target links equal the mapped source links.
+
+    Links are ``(owner, value)`` pairs, for example an order line and a
+    tax. The expected target links are the source links with both ends
+    mapped; only owners that map take part. ``add`` rows are expected but
+    absent, ``remove`` rows are present on a mapped owner but not expected.
+    One full outer join on the pair decides both.
+    """
+    owners = owner_xw.select(F.col("src_id").alias("owner"), F.col("dst_id").alias("_o"))
+    values = value_xw.select(F.col("src_id").alias("value"), F.col("dst_id").alias("_v"))
+    expected = (
+        src_links.join(owners, "owner").join(values, "value")
+        .select(F.col("_o").alias("owner"), F.col("_v").alias("value"))
+        .distinct()
+        .withColumn("_want", F.lit(True))
+    )
+    scope = owner_xw.select(F.col("dst_id").alias("owner")).distinct()
+    present = dst_links.join(scope, "owner", "left_semi").select("owner", "value").distinct().withColumn("_have", F.lit(True))
+    both = expected.join(present, ["owner", "value"], "full")
+    action = F.when(F.col("_have").isNull(), F.lit("add")).when(F.col("_want").isNull(), F.lit("remove"))
+    return both.select("owner", "value", action.alias("action")).filter(F.col("action").isNotNull())
