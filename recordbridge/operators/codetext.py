@@ -19,6 +19,7 @@ from collections.abc import Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 # Default rules: name, pattern (Python regex), severity. Values as the reference states them.
@@ -112,43 +113,165 @@ def quality_score(
     return out.withColumn("score", F.least(F.lit(100.0), F.greatest(F.lit(0.0), total)))
 
 
+# A word is a run of Unicode letters, numbers and underscores (Python's ``\w``).
+NON_WORD = r"[^\p{L}\p{N}_]+"
+
+
 def word_sets(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``(id, words)``: the distinct lower-cased ``\\w+`` words of each text."""
-    return docs.select("id", F.array_distinct(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(r"(?U)\b(\w+)\b"), 1)).alias("words"))
+    """``(id, words)``: the distinct lower-cased words of each text, sorted."""
+    words = F.array_remove(F.split(F.lower(F.col(text_col)), NON_WORD), "")
+    return docs.select("id", F.array_sort(F.array_distinct(words)).alias("words"))
 
 
-def jaccard_join(left: DataFrame, right: DataFrame, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
-    """``(left_id, right_id, similarity)`` for every pair whose word sets have Jaccard >= ``threshold``.
+def copy_groups(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``(id, set_id, words)``: texts with the same word set share ``set_id``, the lowest id among them.
 
-    Exact prefix filtering: words are ordered rarest first (by frequency
-    over both sides); two sets reaching the threshold must share a word
-    among the first ``|s| - ceil(threshold * |s|) + 1`` of each. Candidates
-    come from an equi-join on those prefix words, pruned by the size bound
-    ``threshold * |a| <= |b| <= |a| / threshold`` and verified exactly, so
-    no pair is missed and only pairs sharing a rare word are ever formed.
-    Texts with no words never match.
+    Texts with no words are left out; they are similar to nothing.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("threshold must be in (0, 1]")
-    ls = word_sets(left, text_col).withColumn("_side", F.lit("l"))
-    rs = word_sets(right, text_col).withColumn("_side", F.lit("r"))
-    both = ls.unionByName(rs).filter(F.size("words") > 0)
-    freq = both.select(F.explode("words").alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("f"))
-    ranked = both.select("_side", "id", F.explode("words").alias("w")).join(freq, "w")
-    ordered = ranked.groupBy("_side", "id").agg(
-        F.sort_array(F.collect_list(F.struct("f", "w"))).alias("_sorted")
-    ).select("_side", "id", F.transform("_sorted", lambda s: s["w"]).alias("words"))
-    n = F.size("words")
-    prefix_len = n - F.ceil(F.lit(threshold) * n) + 1
-    prefixed = ordered.select("_side", "id", "words", F.explode(F.slice("words", 1, prefix_len)).alias("p"))
-    lp = prefixed.filter(F.col("_side") == "l").select(F.col("id").alias("left_id"), F.col("words").alias("_lw"), "p")
-    rp = prefixed.filter(F.col("_side") == "r").select(F.col("id").alias("right_id"), F.col("words").alias("_rw"), "p")
-    cand = lp.join(rp, "p").filter(
-        (F.size("_rw") >= F.lit(threshold) * F.size("_lw")) & (F.size("_rw") * F.lit(threshold) <= F.size("_lw"))
-    ).dropDuplicates(["left_id", "right_id"])
+    return copy_groups_of(word_sets(docs, text_col))
+
+
+def copy_groups_of(sets: DataFrame) -> DataFrame:
+    """``copy_groups`` over word sets ``(id, words)`` already built by ``word_sets``.
+
+    Texts are grouped on two independent hashes of their sorted word set,
+    so the aggregate keys on two numbers; it also keeps the smallest and
+    largest word array of each group, and a group whose two differ (a hash
+    collision) is split back into single texts, which keeps the grouping
+    exact.
+    """
+    ws = sets.filter(F.size("words") > 0).withColumn("_h1", F.xxhash64("words")).withColumn("_h2", F.hash("words"))
+    stats = ws.groupBy("_h1", "_h2").agg(
+        F.min("id").alias("_rep"), (F.min("words") == F.max("words")).alias("_same")
+    )
+    set_id = F.when(F.col("_same"), F.col("_rep")).otherwise(F.col("id"))
+    return ws.join(stats, ["_h1", "_h2"]).select("id", set_id.alias("set_id"), "words")
+
+
+def _rarest_first_prefixes(sets: DataFrame, threshold: float) -> DataFrame:
+    """``(side, set_id, n, pos, p)``: the prefix words of each distinct set, rarest first.
+
+    ``sets`` holds ``(side, set_id, words)`` with one row per distinct set
+    and side. Word frequency is counted over all of them (a partial/final
+    aggregate, so a common word is combined map-side). A set of ``n`` words
+    keeps its ``n - ceil(threshold * n) + 1`` rarest words, ties broken by
+    the word itself, so every set orders words the same way; ``pos`` is the
+    0-based place of the word in that order.
+    """
+    tokens = sets.select("side", "set_id", F.size("words").alias("n"), F.explode("words").alias("w"))
+    freq = tokens.groupBy("w").agg(F.count(F.lit(1)).alias("f"))
+    rank = F.row_number().over(Window.partitionBy("side", "set_id").orderBy("f", "w"))
+    prefix_len = F.col("n") - F.ceil(F.lit(threshold) * F.col("n")) + 1
+    return tokens.join(freq, "w").withColumn("_r", rank).filter(F.col("_r") <= prefix_len).select(
+        "side", "set_id", "n", (F.col("_r") - 1).alias("pos"), F.col("w").alias("p")
+    )
+
+
+def _similar_sets(sets: DataFrame, threshold: float, same_side: bool) -> DataFrame:
+    """``(left_set, right_set, similarity)`` for distinct sets reaching ``threshold``.
+
+    Exact prefix filtering: two sets with Jaccard >= t share a word among
+    the first ``n - ceil(t * n) + 1`` rarest words of each. Candidates come
+    from an equi-join on those words carrying only ids, sizes and
+    positions, pruned by ``t * |a| <= |b| <= |a| / t``. Per candidate pair,
+    ``c`` shared prefix words whose last one sits at ``(i, j)`` bound the
+    overlap by ``c + min(|a| - i - 1, |b| - j - 1)`` (the word order is the
+    same for every set, so every shared word before ``(i, j)`` is counted
+    in ``c``); pairs below the overlap that ``t`` needs,
+    ``t / (1 + t) * (|a| + |b|)``, are dropped before the word arrays are
+    joined back for the exact intersection. With ``same_side`` each
+    unordered pair appears once, ``left_set < right_set``.
+    """
+    prefixes = _rarest_first_prefixes(sets, threshold)
+    left_side, right_side = ("s", "s") if same_side else ("l", "r")
+    lp = prefixes.filter(F.col("side") == left_side).select(
+        F.col("set_id").alias("left_set"), F.col("n").alias("_ln"), F.col("pos").alias("_li"), "p"
+    )
+    rp = prefixes.filter(F.col("side") == right_side).select(
+        F.col("set_id").alias("right_set"), F.col("n").alias("_rn"), F.col("pos").alias("_ri"), "p"
+    )
+    cond = (F.col("_rn") >= F.lit(threshold) * F.col("_ln")) & (F.col("_rn") * F.lit(threshold) <= F.col("_ln"))
+    if same_side:
+        cond = cond & (F.col("left_set") < F.col("right_set"))
+    shared = lp.join(rp, "p").filter(cond).groupBy("left_set", "right_set", "_ln", "_rn").agg(
+        F.count(F.lit(1)).alias("_c"), F.max("_li").alias("_li"), F.max("_ri").alias("_ri")
+    )
+    bound = F.col("_c") + F.least(F.col("_ln") - F.col("_li") - 1, F.col("_rn") - F.col("_ri") - 1)
+    needed = F.ceil(F.lit(threshold / (1 + threshold)) * (F.col("_ln") + F.col("_rn")) - F.lit(1e-9))
+    cand = shared.filter(bound >= needed).select("left_set", "right_set")
+    lw = sets.filter(F.col("side") == left_side).select(F.col("set_id").alias("left_set"), F.col("words").alias("_lw"))
+    rw = sets.filter(F.col("side") == right_side).select(F.col("set_id").alias("right_set"), F.col("words").alias("_rw"))
     inter = F.size(F.array_intersect("_lw", "_rw"))
     sim = inter / (F.size("_lw") + F.size("_rw") - inter)
-    return cand.select("left_id", "right_id", sim.alias("similarity")).filter(F.col("similarity") >= threshold)
+    return (
+        cand.join(lw, "left_set")
+        .join(rw, "right_set")
+        .select("left_set", "right_set", sim.alias("similarity"))
+        .filter(F.col("similarity") >= threshold)
+    )
+
+
+def _check_threshold(threshold: float) -> None:
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be in (0, 1]")
+
+
+def jaccard_join(left: DataFrame, right: DataFrame, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
+    """``(left_id, right_id, similarity)`` for every pair whose word sets have Jaccard >= ``threshold``.
+
+    Texts with identical word sets are first collapsed to one set per side,
+    the sets are joined by exact prefix filtering (see ``_similar_sets``),
+    and each similar set pair is expanded back to its texts. Texts with no
+    words never match. The result holds every qualifying pair, so its size
+    is that of the answer; ``jaccard_self_join`` reports copies as counts.
+    """
+    _check_threshold(threshold)
+    lg = copy_groups(left, text_col)
+    rg = copy_groups(right, text_col)
+    sets = (
+        lg.filter(F.col("id") == F.col("set_id")).select(F.lit("l").alias("side"), "set_id", "words")
+        .unionByName(rg.filter(F.col("id") == F.col("set_id")).select(F.lit("r").alias("side"), "set_id", "words"))
+    )
+    pairs = _similar_sets(sets, threshold, same_side=False)
+    lm = lg.select(F.col("id").alias("left_id"), F.col("set_id").alias("left_set"))
+    rm = rg.select(F.col("id").alias("right_id"), F.col("set_id").alias("right_set"))
+    return pairs.join(lm, "left_set").join(rm, "right_set").select("left_id", "right_id", "similarity")
+
+
+def jaccard_self_join(docs: DataFrame, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
+    """Near copies within one table: ``(left_id, right_id, similarity, left_copies, right_copies)``.
+
+    Ids stand for their copy group: texts with the same word set are one
+    group named by its lowest id, and ``*_copies`` counts its texts. A row
+    with ``left_id < right_id`` pairs two groups whose Jaccard similarity
+    reaches ``threshold``; a row with ``left_id = right_id`` and similarity
+    1.0 reports a group of two or more texts. Every qualifying pair of texts
+    is thus stated once, without listing all pairs inside a large group;
+    ``copy_groups`` maps each text to its group.
+    """
+    return similar_copy_groups(copy_groups(docs, text_col), threshold)
+
+
+def similar_copy_groups(groups: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """``jaccard_self_join`` over copy groups ``(id, set_id, words)`` already built by ``copy_groups``.
+
+    A job that stores the groups once reads them back here, so the words
+    of each text are extracted a single time.
+    """
+    _check_threshold(threshold)
+    counted = groups.groupBy("set_id").agg(F.count(F.lit(1)).alias("copies"))
+    sets = groups.filter(F.col("id") == F.col("set_id")).select(F.lit("s").alias("side"), "set_id", "words")
+    pairs = _similar_sets(sets, threshold, same_side=True)
+    lc = counted.select(F.col("set_id").alias("left_set"), F.col("copies").alias("left_copies"))
+    rc = counted.select(F.col("set_id").alias("right_set"), F.col("copies").alias("right_copies"))
+    between = pairs.join(lc, "left_set").join(rc, "right_set").select(
+        F.col("left_set").alias("left_id"), F.col("right_set").alias("right_id"), "similarity", "left_copies", "right_copies"
+    )
+    within = counted.filter(F.col("copies") > 1).select(
+        F.col("set_id").alias("left_id"), F.col("set_id").alias("right_id"), F.lit(1.0).alias("similarity"),
+        F.col("copies").alias("left_copies"), F.col("copies").alias("right_copies"),
+    )
+    return between.unionByName(within)
 
 
 def identifiers(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -166,6 +289,7 @@ def shared_identifier_join(
     max_gap: float = 10.0,
     suggest_gap: float = 5.0,
     text_col: str = "text",
+    exclude_same_id: bool = False,
 ) -> DataFrame:
     """History rows sharing a function or assigned name with a text, scored at most ``max_gap`` lower.
 
@@ -175,7 +299,9 @@ def shared_identifier_join(
     ``try:`` and ``except:``, 'file_handling' when it has ``open(`` and
     ``with``) for pairs within ``suggest_gap``, else one row with NULL.
     Pairs come from an equi-join on ``(kind, name)`` restricted to the
-    score band, then de-duplicated.
+    score band, then de-duplicated. With ``exclude_same_id`` a text is not
+    paired with the history row of the same id (history and texts are one
+    table).
     """
     d = identifiers(docs, text_col).join(doc_scores.select("id", F.col("score").alias("_ds")), "id").select(
         F.col("id").alias("doc_id"), "kind", "name", "_ds"
@@ -183,9 +309,12 @@ def shared_identifier_join(
     h = identifiers(history, text_col).join(history.select("id", F.col("score").alias("_hs")), "id").select(
         F.col("id").alias("history_id"), "kind", "name", "_hs"
     )
+    band = F.col("_hs") >= F.col("_ds") - F.lit(max_gap)
+    if exclude_same_id:
+        band = band & (F.col("history_id") != F.col("doc_id"))
     pairs = (
         d.join(h, ["kind", "name"])
-        .filter(F.col("_hs") >= F.col("_ds") - F.lit(max_gap))
+        .filter(band)
         .groupBy("doc_id", "history_id")
         .agg(F.max("_ds").alias("_ds"), F.max("_hs").alias("_hs"))
     )

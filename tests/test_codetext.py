@@ -114,3 +114,64 @@ def test_rank_patterns_and_insights(spark):
     totals, per_type = C.corpus_insights(history, patterns)
     assert tuple(totals.first()) == (2, 20.0, 30.0, 10.0)
     assert [tuple(r) for r in per_type.collect()][0] == ("loop", 3, pytest.approx(85.0))
+
+
+def expand_self_join(rows, groups):
+    """Every unordered pair of texts stated by ``jaccard_self_join`` rows."""
+    members = {}
+    for doc_id, set_id in groups:
+        members.setdefault(set_id, []).append(doc_id)
+    out = set()
+    for r in rows:
+        if r.left_id == r.right_id:
+            ids = sorted(members[r.left_id])
+            assert r.left_copies == r.right_copies == len(ids) > 1
+            out |= {(a, b, 1.0) for k, a in enumerate(ids) for b in ids[k + 1:]}
+        else:
+            assert r.left_id < r.right_id
+            assert (r.left_copies, r.right_copies) == (len(members[r.left_id]), len(members[r.right_id]))
+            for a in members[r.left_id]:
+                for b in members[r.right_id]:
+                    out.add((min(a, b), max(a, b), round(r.similarity, 9)))
+    return out
+
+
+def brute_self_jaccard(docs, t):
+    sets = [(i, set(re.findall(r"\b(\w+)\b", (s or "").lower()))) for i, s in docs]
+    out = set()
+    for k, (i, wa) in enumerate(sets):
+        for j, wb in sets[k + 1:]:
+            if wa and wb:
+                sim = len(wa & wb) / len(wa | wb)
+                if sim >= t:
+                    out.add((min(i, j), max(i, j), round(sim, 9)))
+    return out
+
+
+@pytest.mark.parametrize("threshold", [0.4, 0.7, 1.0])
+def test_jaccard_self_join_equals_brute_force(spark, threshold):
+    rnd = random.Random(11)
+    vocab = [f"w{k}" for k in range(10)] + ["Đồng", "đồng", "x_1"]
+    docs = []
+    for i in range(60):
+        roll = rnd.random()
+        if roll < 0.15 and docs:
+            # A copy of an earlier text, sometimes with its words shuffled and upper-cased.
+            words = (docs[rnd.randrange(len(docs))][1] or "").split()
+            rnd.shuffle(words)
+            docs.append((i, " ".join(w.upper() if rnd.random() < 0.3 else w for w in words)))
+        elif roll < 0.2:
+            docs.append((i, None if roll < 0.17 else ""))
+        else:
+            docs.append((i, " ".join(rnd.choice(vocab) for _ in range(rnd.randint(1, 7)))))
+    df = spark.createDataFrame(docs, "id bigint, text string")
+    rows = C.jaccard_self_join(df, threshold).collect()
+    groups = [(r.id, r.set_id) for r in C.copy_groups(df).collect()]
+    assert expand_self_join(rows, groups) == brute_self_jaccard(docs, threshold)
+
+
+def test_jaccard_self_join_reports_a_large_copy_group_once(spark):
+    docs = [(i, "alpha beta gamma") for i in range(50)] + [(100, "alpha beta gamma delta")]
+    rows = C.jaccard_self_join(spark.createDataFrame(docs, "id bigint, text string"), 0.7).collect()
+    got = sorted((r.left_id, r.right_id, round(r.similarity, 6), r.left_copies, r.right_copies) for r in rows)
+    assert got == [(0, 0, 1.0, 50, 50), (0, 100, 0.75, 50, 1)]
