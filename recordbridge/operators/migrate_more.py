@@ -114,23 +114,30 @@ def backfill_referenced(
     column: str = "product_id",
     template_model: str = "product.template",
     variant_model: str = "product.product",
+    exists_model: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Create products that migrated lines reference but the target lacks, as archived rows.
 
-    Returns ``(created, new_entries)``: one archived template per missing
-    product, with ids after the largest mapped template and variant ids,
-    and crosswalk entries for both models.
+    A referenced product is missing when it has no entry of
+    ``exists_model`` (the variant model unless given). Returns
+    ``(created, new_entries)``: one archived template per missing product,
+    with ids after the largest mapped template and variant ids, and
+    crosswalk entries for both models. When the crosswalk holds no variant
+    entries, variant ids follow the template numbering.
     """
     variants = entries(xw, variant_model)
+    known = entries(xw, exists_model or variant_model)
     missing = (
         lines.select(F.col(column).alias("src_id"))
         .filter(F.col("src_id").isNotNull())
         .distinct()
-        .join(variants.select("src_id"), "src_id", "left_anti")
+        .join(known.select("src_id"), "src_id", "left_anti")
     )
     rows = products.withColumnRenamed("id", "src_id").join(missing, "src_id", "left_semi")
     templates = entries(xw, template_model)
-    t_start, v_start = next_id(templates), next_id(variants)
+    t_start = next_id(templates)
+    v_top = variants.agg(F.max("dst_id")).first()[0]
+    v_start = t_start if v_top is None else int(v_top) + 1
     numbered = allocate_ids(rows, 0, "src_id", "_n")
     created = numbered.withColumns(
         {"id": F.col("_n") + F.lit(t_start), "variant_id": F.col("_n") + F.lit(v_start), "active": F.lit(False)}

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordbridge.operators import crosswalk as X
+from recordbridge.operators import migrate_more as M
 from recordbridge.operators.migrate import Migration, Reference, migrate_messages as _migrate_messages
 from recordbridge.operators.migrate import migrate_table
 from recordbridge.session import run_dir
@@ -210,3 +211,41 @@ FROM kept k
 LEFT JOIN xw a ON a.model = 'res.partner' AND a.src_id = k.author_id
 LEFT JOIN xw u ON u.model = 'res.users' AND u.src_id = k.create_uid
 """
+
+
+# ---------------------------------------------------------------- referenced products
+
+def backfill_referenced(spark: SparkSession, folder: str) -> DataFrame:
+    """Products referenced by migrated order lines but absent from the target, created archived.
+
+    Migrated lines are those of orders with a crosswalk entry; a product
+    is absent when it has no template entry. Each gets an archived
+    template and variant with ids after the largest mapped ones, and
+    crosswalk entries for both. Created rows and entries are written to a
+    fresh run folder; the result is ``(src_id, id, variant_id, name,
+    default_code, active)`` read back from it.
+    """
+    xw = read_table(spark, folder, "id_map")
+    orders = X.entries(xw, "sale.order").select(F.col("src_id").alias("order_id"))
+    lines = read_table(spark, folder, "sale_order_line").select("order_id", "product_id").join(orders, "order_id", "left_semi")
+    products = read_table(spark, folder, "product").select("id", "name", "default_code")
+    created, new_entries = M.backfill_referenced(lines, products, xw, exists_model="product.template")
+    path = run_dir(spark, "backfill_referenced")
+    write_crosswalk_table(new_entries, f"{path}/crosswalk")
+    rows = new_entries.filter(F.col("model") == "product.template").select("src_id", F.col("dst_id").alias("id"))
+    return persist(created.join(rows, "id").select("src_id", "id", "variant_id", "name", "default_code", "active"), f"{path}/product")
+
+
+BACKFILL_REFERENCED_SQL = """
+WITH t AS (SELECT src_id, MAX(dst_id) AS dst_id FROM id_map WHERE model = 'product.template' GROUP BY src_id),
+m AS (
+  SELECT DISTINCT l.product_id AS src_id FROM sale_order_line l
+  WHERE l.order_id IN (SELECT src_id FROM id_map WHERE model = 'sale.order') AND l.product_id IS NOT NULL
+    AND l.product_id NOT IN (SELECT src_id FROM t)
+), n AS (
+  SELECT p.id AS src_id, p.name, p.default_code,
+         (SELECT COALESCE(MAX(dst_id), 0) FROM t) + ROW_NUMBER() OVER (ORDER BY p.id) AS id
+  FROM product p JOIN m ON m.src_id = p.id
+)
+SELECT src_id, id, id AS variant_id, name, default_code, FALSE AS active FROM n
+"""
