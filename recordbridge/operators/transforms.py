@@ -83,7 +83,9 @@ def search_records(
         page = page.offset(offset)
     if limit:
         page = page.limit(limit)
-    return page.crossJoin(F.broadcast(total))
+    # The total is one row; it rides along on a constant key of a broadcast hash join.
+    one = F.lit(1).alias("_one")
+    return page.select("*", one).join(F.broadcast(total.select("*", one)), "_one").drop("_one")
 
 
 def filter_related(df: DataFrame, fk: str, related: DataFrame, where: Column, related_id: str = "id") -> DataFrame:

@@ -27,12 +27,18 @@ def persist(df: DataFrame, path: str) -> DataFrame:
 
 
 def save_migration(result: Migration, xw: DataFrame, path: str, rows_name: str) -> tuple[DataFrame, DataFrame]:
-    """Write created rows, the extended crosswalk and the outcomes; return (outcomes, crosswalk)."""
+    """Write created rows, the new crosswalk entries and the outcomes; return (outcomes, crosswalk).
+
+    Only the entries this run adds are written, partitioned by model; the
+    returned crosswalk is the given one plus those entries read back. A run
+    thus writes what it creates, never a copy of the whole crosswalk.
+    """
     spark = xw.sparkSession
     result.created.write.mode("overwrite").parquet(f"{path}/{rows_name}")
-    write_crosswalk_table(xw.unionByName(result.new_entries), f"{path}/crosswalk")
+    write_crosswalk_table(result.new_entries, f"{path}/crosswalk")
     outcomes = persist(result.rows, f"{path}/outcomes")
-    return outcomes, read_crosswalk_table(spark, f"{path}/crosswalk")
+    added = read_crosswalk_table(spark, f"{path}/crosswalk")
+    return outcomes, xw.select(*added.columns).unionByName(added)
 
 
 # ---------------------------------------------------------------- partners
@@ -93,7 +99,8 @@ def resume_partner_migration(spark: SparkSession, folder: str, stop_id: int | No
     first = migrate_partner_rows(partners.filter(F.col("id") <= stop_id), xw)
     out1, xw1 = save_migration(first, xw, f"{base}/run1", "res_partner")
 
-    saved = read_crosswalk_table(spark, f"{base}/run1/crosswalk")
+    # Run two starts from the snapshot's crosswalk plus the entries run one saved.
+    saved = xw1
     second = migrate_partner_rows(scan_after(partners, stop_id), saved)
     out2, xw2 = save_migration(second, saved, f"{base}/run2", "res_partner")
 

@@ -27,7 +27,8 @@ def write_crosswalk_table(xw: DataFrame, path: str) -> None:
 
 
 def read_crosswalk_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*XW_COLUMNS)
+    # The schema is given so that a crosswalk written with no entries reads back empty.
+    return spark.read.schema("src_id bigint, dst_id bigint, model string").parquet(path).select(*XW_COLUMNS)
 
 
 def write_crosswalk_json(xw: DataFrame, path: str, chunk: int = DEFAULT_CHUNK) -> None:
