@@ -35,6 +35,12 @@ def pct(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.round(ratio, 1), F.lit(0.0))
 
 
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """``df`` with the columns of a one-row aggregate attached, by a broadcast join on a constant key."""
+    one = F.lit(1).alias("_one")
+    return df.select("*", one).join(F.broadcast(one_row.select("*", one)), "_one").drop("_one")
+
+
 def month_of(column: str | Column) -> Column:
     """First day of the month, for ``date:month`` grouping."""
     c = F.col(column) if isinstance(column, str) else column
@@ -233,9 +239,9 @@ def account_breakdown(
     per_account = joined.groupBy("account_id", "code", "account_name").agg(
         F.sum("balance").cast(MONEY).alias("amount")
     )
-    return per_account.select(
-        "account_id", "code", F.col("account_name").alias("name"), "amount",
-        F.sum("amount").over(Window.partitionBy()).cast(MONEY).alias("total"),
+    total = per_account.agg(F.sum("amount").cast(MONEY).alias("total"))
+    return with_scalars(per_account, total).select(
+        "account_id", "code", F.col("account_name").alias("name"), "amount", "total"
     )
 
 
@@ -371,10 +377,10 @@ def crm_pipeline(leads: DataFrame, stages: DataFrame, include_archived: bool = F
         F.count_if(F.coalesce(F.col("is_won"), F.lit(False))).alias("_won"),
         F.count(F.lit(1)).alias("_all"),
     )
-    everything = Window.partitionBy()
-    return per_stage.select(
+    overall = per_stage.agg(F.sum("_won").alias("_won_all"), F.sum("_all").alias("_all_all"))
+    return with_scalars(per_stage, overall).select(
         "stage_id", "stage", "opportunities", "expected_revenue",
-        pct(F.sum("_won").over(everything), F.sum("_all").over(everything)).alias("win_rate"),
+        pct(F.col("_won_all"), F.col("_all_all")).alias("win_rate"),
     )
 
 
