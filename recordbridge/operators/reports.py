@@ -138,11 +138,13 @@ def recent_orders(
 # ---------------------------------------------------------------- accounting
 
 
-def receivables_aging(moves: DataFrame, as_of: str | dt.date) -> DataFrame:
-    """Open customer invoice residuals per overdue bucket; all five buckets present.
+def receivables_aging(moves: DataFrame, as_of: str | dt.date, move_type: str = "out_invoice") -> DataFrame:
+    """Open invoice residuals per overdue bucket; all five buckets present.
 
-    One pass with conditional aggregates, then ``stack`` turns the single
-    row into five; no join to a bucket list is needed.
+    ``move_type`` picks customer invoices (receivables, the default) or
+    vendor bills (``in_invoice``, payables). One pass with conditional
+    aggregates, then ``stack`` turns the single row into five; no join to a
+    bucket list is needed.
     """
     as_of_date = F.lit(dt.date.fromisoformat(str(as_of)))
     days = F.datediff(as_of_date, F.col("invoice_date_due"))
@@ -155,7 +157,7 @@ def receivables_aging(moves: DataFrame, as_of: str | dt.date) -> DataFrame:
     )
     open_invoices = moves.filter(
         (F.col("state") == "posted")
-        & (F.col("move_type") == "out_invoice")
+        & (F.col("move_type") == move_type)
         & F.col("payment_state").isin("not_paid", "partial")
     ).select(bucket.alias("bucket"), "amount_residual")
     aggs = []
@@ -169,13 +171,13 @@ def receivables_aging(moves: DataFrame, as_of: str | dt.date) -> DataFrame:
     )
 
 
-def receivables_detail(moves: DataFrame, as_of: str | dt.date, n: int = 20) -> DataFrame:
-    """The ``n`` open customer invoices with the largest residual, with days overdue."""
+def receivables_detail(moves: DataFrame, as_of: str | dt.date, n: int = 20, move_type: str = "out_invoice") -> DataFrame:
+    """The ``n`` open invoices with the largest residual (ties by id), with days overdue."""
     as_of_date = F.lit(dt.date.fromisoformat(str(as_of)))
     return (
         moves.filter(
             (F.col("state") == "posted")
-            & (F.col("move_type") == "out_invoice")
+            & (F.col("move_type") == move_type)
             & F.col("payment_state").isin("not_paid", "partial")
         )
         .select(

@@ -17,11 +17,8 @@ AS_OF = "2025-12-31"
 PERIOD = "this_year"
 
 
-def receivables_aging(spark: SparkSession, folder: str) -> DataFrame:
-    return R.receivables_aging(read_table(spark, folder, "account_move"), AS_OF)
-
-
-RECEIVABLES_AGING_SQL = """
+def _aging_sql(move_type: str) -> str:
+    return f"""
 WITH open_inv AS (
   SELECT amount_residual,
          CASE WHEN invoice_date_due IS NULL OR DATE '2025-12-31' - invoice_date_due <= 0 THEN 'current'
@@ -30,7 +27,7 @@ WITH open_inv AS (
               WHEN DATE '2025-12-31' - invoice_date_due <= 90 THEN '61_90'
               ELSE 'over_90' END AS bucket
   FROM account_move
-  WHERE state = 'posted' AND move_type = 'out_invoice' AND payment_state IN ('not_paid', 'partial')
+  WHERE state = 'posted' AND move_type = '{move_type}' AND payment_state IN ('not_paid', 'partial')
 ), buckets(bucket) AS (VALUES ('current'), ('1_30'), ('31_60'), ('61_90'), ('over_90'))
 SELECT b.bucket, CAST(COUNT(o.bucket) AS BIGINT) AS invoices,
        CAST(COALESCE(SUM(o.amount_residual), 0) AS DECIMAL(18,2)) AS residual
@@ -39,6 +36,37 @@ GROUP BY b.bucket
 """
 
 
+def receivables_aging(spark: SparkSession, folder: str) -> DataFrame:
+    return R.receivables_aging(read_table(spark, folder, "account_move"), AS_OF)
+
+
+RECEIVABLES_AGING_SQL = _aging_sql("out_invoice")
+
+
+def payables_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """Open vendor bill residuals per overdue bucket, as of the report date."""
+    return R.receivables_aging(read_table(spark, folder, "account_move"), AS_OF, move_type="in_invoice")
+
+
+PAYABLES_AGING_SQL = _aging_sql("in_invoice")
+
+RECEIVABLES_DETAIL_ROWS = 20
+
+
+def receivables_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty open customer invoices with the largest residual, with days overdue."""
+    return R.receivables_detail(read_table(spark, folder, "account_move"), AS_OF, RECEIVABLES_DETAIL_ROWS)
+
+
+RECEIVABLES_DETAIL_SQL = f"""
+SELECT id, name, partner_id, invoice_date_due, amount_residual,
+       CAST(DATE '2025-12-31' - invoice_date_due AS INTEGER) AS days_overdue
+FROM account_move
+WHERE state = 'posted' AND move_type = 'out_invoice' AND payment_state IN ('not_paid', 'partial')
+ORDER BY amount_residual DESC, id LIMIT {RECEIVABLES_DETAIL_ROWS}
+"""
+
+
 def group_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Confirmed orders per month of ``date_order``: count and summed total."""
     orders = read_table(spark, folder, "sale_order")

@@ -12,6 +12,8 @@ CASES = [
     ("profit_and_loss", P.profit_and_loss, P.PROFIT_AND_LOSS_SQL),
     ("expense_breakdown", P.expense_breakdown, P.EXPENSE_BREAKDOWN_SQL),
     ("kpi_dashboard", P.kpi_dashboard, P.KPI_DASHBOARD_SQL),
+    ("payables_aging", P.payables_aging, P.PAYABLES_AGING_SQL),
+    ("receivables_detail", P.receivables_detail, P.RECEIVABLES_DETAIL_SQL),
 ]
 
 
