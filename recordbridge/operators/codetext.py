@@ -13,6 +13,7 @@ matches, including line numbers and scores, is built-in expressions.
 
 from __future__ import annotations
 
+import bisect
 import re
 from collections.abc import Sequence
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-# Default rules: name, pattern (Python regex), severity. Values as the reference states them.
+# Default rules: name, pattern (Python regex), severity.
 DEFAULT_RULES = (
     ("division_by_zero", r"\/\s*0(?![.\d])", "high"),
     ("no_exception_handling", r"open\s*\([^)]*\)(?![^{]*except)", "medium"),
@@ -30,6 +31,8 @@ DEFAULT_RULES = (
     ("bare_except", r"except\s*:", "medium"),
 )
 
+_LINE_BREAK = re.compile("\n")
+
 # Penalty per finding by severity.
 SEVERITY_PENALTY = {"critical": 30.0, "high": 15.0, "medium": 5.0}
 
@@ -56,9 +59,13 @@ def _matcher(rules: Sequence[tuple[str, str, str]]):
                 out.append([])
                 continue
             found = []
+            breaks = None
             for name, rx, severity in compiled:
                 for m in rx.finditer(text):
-                    found.append((name, severity, text.count("\n", 0, m.start()) + 1, m.group()))
+                    if breaks is None:
+                        # Offsets of the line breaks, found once per text that has a match.
+                        breaks = [b.start() for b in _LINE_BREAK.finditer(text)]
+                    found.append((name, severity, bisect.bisect_left(breaks, m.start()) + 1, m.group()))
             out.append(found)
         return pd.Series(out)
 
