@@ -3,7 +3,8 @@
 * ``scan_rules``: one row per rule match with rule, severity and line.
 * ``quality_score``: a 0-100 score from substring tests less penalties per finding.
 * ``jaccard_join``: pairs whose lower-cased word sets reach a Jaccard threshold.
-* ``shared_identifier_join``: pairs that share a function or assigned name.
+* ``shared_identifier_join``: pairs that share a function or assigned name;
+  ``shared_identifier_counts`` counts them per text and name without pairs.
 * ``rank_patterns`` and ``corpus_insights``: frequency and score statistics.
 
 Rule matching keeps Python ``re`` semantics (look-aheads span lines), so it
@@ -282,11 +283,20 @@ def similar_copy_groups(groups: DataFrame, threshold: float = 0.7) -> DataFrame:
 
 
 def identifiers(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``(id, kind, name)``: function names (``def name(``) and assigned names (``name =``) of each text."""
+    """``(id, kind, name)``: function names (``def name(``) and assigned names (``name =``) of each text.
+
+    Both kinds come from one projection per text (tagged, concatenated and
+    de-duplicated arrays), so each text is read once and no union or
+    shuffle is needed.
+    """
     t = F.col(text_col)
-    funcs = docs.select("id", F.lit("function").alias("kind"), F.explode(F.regexp_extract_all(t, F.lit(r"(?U)def\s+(\w+)\s*\("), 1)).alias("name"))
-    names = docs.select("id", F.lit("assigned").alias("kind"), F.explode(F.regexp_extract_all(t, F.lit(r"(?U)\b(\w+)\s*="), 1)).alias("name"))
-    return funcs.unionByName(names).distinct()
+
+    def tagged(kind: str, pattern: str) -> F.Column:
+        found = F.regexp_extract_all(t, F.lit(pattern), 1)
+        return F.transform(found, lambda n: F.struct(F.lit(kind).alias("kind"), n.alias("name")))
+
+    both = F.array_distinct(F.concat(tagged("function", r"(?U)def\s+(\w+)\s*\("), tagged("assigned", r"(?U)\b(\w+)\s*=")))
+    return docs.select("id", F.inline(both))
 
 
 def shared_identifier_join(
@@ -339,6 +349,76 @@ def shared_identifier_join(
     return tagged.select("doc_id", "history_id", F.explode(tags).alias("suggestion"))
 
 
+def shared_identifier_counts(
+    docs: DataFrame,
+    history: DataFrame,
+    doc_scores: DataFrame,
+    max_gap: float = 10.0,
+    suggest_gap: float = 5.0,
+    text_col: str = "text",
+    exclude_same_id: bool = False,
+) -> DataFrame:
+    """Per text and shared name, how many history texts share it within the score gap, without listing pairs.
+
+    Returns ``(doc_id, kind, name, similar, no_exception_handling,
+    file_handling)``: ``similar`` counts history texts that have the name
+    and score at most ``max_gap`` below the text; the other two count those
+    at most ``suggest_gap`` below whose text has ``try:`` and ``except:``,
+    or ``open(`` and ``with``. Rows with ``similar = 0`` are left out.
+
+    History is first aggregated per ``(kind, name, score)``. Scores take
+    few distinct values (multiples of 0.5 between 0 and 100 for
+    ``quality_score``), so each text-name row meets a bounded number of
+    score buckets, and a name shared by a third of all texts costs a
+    linear join instead of all pairs among them. With ``exclude_same_id``
+    a text's own history row is subtracted from its counts.
+    """
+    ht = F.col(text_col)
+    exc = (ht.contains("try:") & ht.contains("except:")).cast("long")
+    fil = (ht.contains("open(") & ht.contains("with")).cast("long")
+    h = identifiers(history, text_col).join(
+        history.select("id", F.col("score").alias("_hs"), exc.alias("_exc"), fil.alias("_fil")), "id"
+    )
+    buckets = h.groupBy("kind", "name", "_hs").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_exc").alias("_ne"), F.sum("_fil").alias("_nf")
+    )
+    d = identifiers(docs, text_col).join(doc_scores.select("id", F.col("score").alias("_ds")), "id").select(
+        F.col("id").alias("doc_id"), "kind", "name", "_ds"
+    )
+    close = F.col("_hs") >= F.col("_ds") - F.lit(suggest_gap)
+    counts = (
+        d.join(buckets, ["kind", "name"])
+        .filter(F.col("_hs") >= F.col("_ds") - F.lit(max_gap))
+        .groupBy("doc_id", "kind", "name")
+        .agg(
+            F.sum("_n").alias("similar"),
+            F.sum(F.when(close, F.col("_ne")).otherwise(0)).alias("no_exception_handling"),
+            F.sum(F.when(close, F.col("_nf")).otherwise(0)).alias("file_handling"),
+        )
+    )
+    if exclude_same_id:
+        # A text's own history row always falls inside both gaps when its history score is its own score.
+        own = h.join(doc_scores.select("id", F.col("score").alias("_ds")), "id").filter(
+            F.col("_hs") >= F.col("_ds") - F.lit(max_gap)
+        ).select(
+            F.col("id").alias("doc_id"), "kind", "name", F.lit(1).alias("_o"),
+            F.when(F.col("_hs") >= F.col("_ds") - F.lit(suggest_gap), F.col("_exc")).otherwise(0).alias("_oe"),
+            F.when(F.col("_hs") >= F.col("_ds") - F.lit(suggest_gap), F.col("_fil")).otherwise(0).alias("_of"),
+        )
+        counts = counts.join(own, ["doc_id", "kind", "name"], "left").select(
+            "doc_id", "kind", "name",
+            (F.col("similar") - F.coalesce(F.col("_o"), F.lit(0))).alias("similar"),
+            (F.col("no_exception_handling") - F.coalesce(F.col("_oe"), F.lit(0))).alias("no_exception_handling"),
+            (F.col("file_handling") - F.coalesce(F.col("_of"), F.lit(0))).alias("file_handling"),
+        )
+    return counts.filter(F.col("similar") > 0).select(
+        "doc_id", "kind", "name",
+        F.col("similar").cast("long").alias("similar"),
+        F.col("no_exception_handling").cast("long").alias("no_exception_handling"),
+        F.col("file_handling").cast("long").alias("file_handling"),
+    )
+
+
 def rank_patterns(patterns: DataFrame, types: Sequence[str] | None = None, n: int = 10) -> DataFrame:
     """The ``n`` most frequent ``(pattern_type, pattern_code)`` pairs, then by best score."""
     p = patterns if not types else patterns.filter(F.col("pattern_type").isin(*types))

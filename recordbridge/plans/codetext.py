@@ -7,8 +7,9 @@ of them:
 * ``scan_rules``: every rule match with its line number;
 * ``quality_score``: the 0-100 score of every text;
 * ``jaccard_join``: near copies, grouped by identical word sets;
-* ``shared_identifier_join``: texts sharing a function or assigned name
-  with another text scored at most 10 points lower, with suggestions;
+* ``shared_identifier_join``: per text and shared function or assigned
+  name, how many other texts scored at most 10 points lower share it, and
+  how many of those suggest exception or file handling;
 * ``rank_patterns``: the most frequent (rule, matched code) patterns;
 * ``corpus_insights``: score statistics overall and per pattern type.
 
@@ -59,11 +60,16 @@ def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shared_identifier_join(spark: SparkSession, folder: str) -> DataFrame:
-    """``(doc_id, history_id, suggestion)``: other texts sharing a name within the score gap."""
+    """Per text and shared name: how many other texts share it within the score gap, and their suggestions.
+
+    ``(doc_id, kind, name, similar, no_exception_handling, file_handling)``,
+    counted over score buckets (see ``shared_identifier_counts``), so a
+    name that most texts share never turns into all pairs among them.
+    """
     docs = texts(spark, folder)
     scores = C.quality_score(docs).select("id", "score")
     history = docs.join(scores, "id")
-    return C.shared_identifier_join(docs, history, scores, exclude_same_id=True)
+    return C.shared_identifier_counts(docs, history, scores, exclude_same_id=True)
 
 
 def patterns(spark: SparkSession, folder: str) -> DataFrame:

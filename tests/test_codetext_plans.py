@@ -37,29 +37,51 @@ def test_jaccard_join_over_whole_texts(spark, folder):
     assert expand_self_join(rows, groups) == brute_self_jaccard(docs, plans.SIMILARITY_THRESHOLD)
 
 
-def test_shared_identifier_join_over_texts(spark):
-    folder = "sf0.001"
-    docs = {i: t or "" for i, t in read_texts(folder)}
+def brute_shared_counts(docs):
+    """``(doc_id, kind, name, similar, no_exception_handling, file_handling)`` by comparing every pair."""
     scores = {i: py_score(t, py_scan(t)) for i, t in docs.items()}
 
     def names(t):
         return {("function", n) for n in re.findall(r"def\s+(\w+)\s*\(", t)} | {("assigned", n) for n in re.findall(r"\b(\w+)\s*=", t)}
 
     named = {i: names(t) for i, t in docs.items()}
-    want = set()
-    for a, ta in docs.items():
+    out = {}
+    for a in docs:
         for b, tb in docs.items():
-            if a != b and named[a] & named[b] and scores[b] >= scores[a] - 10:
-                tags = []
-                if scores[b] >= scores[a] - 5:
-                    if "try:" in tb and "except:" in tb:
-                        tags.append("no_exception_handling")
-                    if "open(" in tb and "with" in tb:
-                        tags.append("file_handling")
-                for tag in tags or [None]:
-                    want.add((a, b, tag))
+            if a == b or scores[b] < scores[a] - 10:
+                continue
+            close = scores[b] >= scores[a] - 5
+            for key in named[a] & named[b]:
+                c = out.setdefault((a, *key), [0, 0, 0])
+                c[0] += 1
+                c[1] += int(close and "try:" in tb and "except:" in tb)
+                c[2] += int(close and "open(" in tb and "with" in tb)
+    return {(*k, *v) for k, v in out.items()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_shared_identifier_join_over_texts(spark, folder):
+    docs = {i: t or "" for i, t in read_texts(folder)}
     got = {tuple(r) for r in plans.shared_identifier_join(spark, data_dir(folder)).collect()}
-    assert got == want
+    assert got == brute_shared_counts(docs)
+
+
+def test_shared_identifier_counts_on_snippets(spark):
+    # Made-up snippets: a name shared by many texts, suggestions, and a text too far below in score.
+    snippets = {i: "x = 1\ntry:\n    pass\nexcept:\n    pass\n" for i in range(1, 6)}
+    snippets.update({10: "x = 2\nwith open('f') as fh:\n    pass\n", 11: 'def f(x) -> int:\n    """D."""\n    y = x\n',
+                     12: "y = eval(z)\nx = 3\n", 13: "", 14: None})
+    df = spark.createDataFrame(list(snippets.items()), "id bigint, text string")
+    scores = C.quality_score(df).select("id", "score")
+    history = df.join(scores, "id")
+    got = {tuple(r) for r in C.shared_identifier_counts(df, history, scores, exclude_same_id=True).collect()}
+    assert got == brute_shared_counts({i: t or "" for i, t in snippets.items()})
+    pairs = {(r.doc_id, r.history_id) for r in C.shared_identifier_join(df, history, scores, exclude_same_id=True).collect()}
+    similar = {r[0]: 0 for r in got}
+    for r in got:
+        if r[1] == "assigned" and r[2] == "x":
+            similar[r[0]] = r[3]
+    assert all(sum(1 for a, _ in pairs if a == d) >= n for d, n in similar.items())
 
 
 def test_rank_patterns_and_insights_over_texts(spark):
