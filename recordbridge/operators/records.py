@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordbridge.operators import crosswalk as X
+from recordbridge.operators.ranking import row_number_in_group, running_sum
 
 REFUND_TYPES = ("out_refund", "in_refund")
 
@@ -87,27 +88,21 @@ def resolve_names(documents: DataFrame, proposals: DataFrame, group_col: str = "
     ).filter(F.col("_k") != "").select(group_col, "base", F.col("_k").cast("bigint").alias("k")).filter(F.col("k") >= 2)
     suffixed = suffixed.join(keys, [group_col, "base"], "left_semi").distinct()
 
-    by_group = Window.partitionBy(group_col, "base")
-    ranked = rows.join(base_taken, [group_col, "base"], "left").withColumn(
-        "_first", F.row_number().over(by_group.orderBy("id")) == 1
-    )
-    takes_base = F.col("_first") & F.col("_base_taken").isNull()
+    # Ranks within (journal, base) use range-partitioned running counts, so a
+    # base shared by very many documents is spread over many tasks.
+    group = [group_col, "base"]
+    firsts = rows.groupBy(*group).agg(F.min("id").alias("_first_id"))
+    ranked = rows.join(base_taken, group, "left").join(firsts, group)
+    takes_base = (F.col("id") == F.col("_first_id")) & F.col("_base_taken").isNull()
     ranked = ranked.withColumn("_takes_base", takes_base)
     is_refund = F.col("move_type").isin(*REFUND_TYPES)
-    others = ranked.filter(~F.col("_takes_base") & ~is_refund).withColumn(
-        "r", F.row_number().over(by_group.orderBy("id")).cast("bigint")
-    )
+    others = row_number_in_group(ranked.filter(~F.col("_takes_base") & ~is_refund).select(*group, "id"), group, ["id"], "r")
     # Free suffix number r is r + 1 + #{taken k whose gap (k - rank_k - 1) is below r}.
-    gaps = suffixed.withColumn("_j", F.row_number().over(by_group.orderBy("k"))).select(
-        group_col, "base", (F.col("k") - F.col("_j") - 1).alias("_v"), F.lit(1).alias("_is_gap"), F.lit(None).cast("bigint").alias("id")
-    )
-    asks = others.select(group_col, "base", F.col("r").alias("_v"), F.lit(0).alias("_is_gap"), "id")
-    running = asks.unionByName(gaps).withColumn(
-        "_below",
-        F.sum("_is_gap").over(
-            by_group.orderBy("_v", "_is_gap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ),
+    gaps = row_number_in_group(suffixed, group, ["k"], "_j").select(
+        *group, (F.col("k") - F.col("_j") - 1).alias("_v"), F.lit(1).alias("_is_gap"), F.lit(None).cast("bigint").alias("id")
     )
+    asks = others.select(*group, F.col("r").alias("_v"), F.lit(0).alias("_is_gap"), "id")
+    running = running_sum(asks.unionByName(gaps), group, ["_v", "_is_gap"], F.col("_is_gap"), "_below")
     numbered = running.filter(F.col("_is_gap") == 0).select(
         "id", (F.col("_v") + 1 + F.col("_below")).alias("_suffix")
     )

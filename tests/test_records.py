@@ -44,6 +44,22 @@ def test_resolve_names_matches_one_by_one(spark):
     assert got == want
 
 
+def test_resolve_names_with_one_crowded_base(spark):
+    rnd = random.Random(13)
+    # One base proposed for 400 documents, with scattered suffixes already taken.
+    named = [(1, "A")] + [(1, f"A-{k}") for k in sorted(rnd.sample(range(2, 500), 120))] + [(1, "A-R")]
+    unnamed = [(i, 1, rnd.choice(["out_invoice", "out_invoice", "out_refund"]), "A") for i in range(1000, 1400)]
+    docs = spark.createDataFrame(
+        [(10 + n, j, "out_invoice", name) for n, (j, name) in enumerate(named)] + [(i, j, t, "/") for i, j, t, _ in unnamed],
+        "id bigint, journal_id bigint, move_type string, name string",
+    )
+    props = spark.createDataFrame([(i, b) for i, _, _, b in unnamed], "id bigint, proposed string")
+    got = {r.id: r.name for r in R.resolve_names(docs, props).collect()}
+    want = brute_force_names(named, [u for u in unnamed if u[2] != "out_refund"])
+    assert {i: n for i, n in got.items() if i in want} == want
+    assert all(got[i] == "A-R" for i, _, t, _ in unnamed if t == "out_refund")
+
+
 def test_resolve_name_conflicts_job(spark):
     out = P.resolve_name_conflicts(spark, data_dir("sf0.001"))
     rows = out.collect()
