@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recordbridge.operators.ranking import row_number_in_group
+
 XW_COLUMNS = ["model", "src_id", "dst_id"]
 
 
@@ -213,16 +215,19 @@ def match_by_position(
 ) -> DataFrame:
     """Pair the n-th source line with the n-th target line of the mapped parent, by id.
 
-    Ranks are windows partitioned by parent, so each window task holds one
-    parent's lines. Returns ``(src_id, dst_id, parent_col, position)``.
+    Positions are running counts within each parent over range-partitioned
+    lines (``ranking.row_number_in_group``), so a parent with a huge number
+    of lines is numbered by many tasks. Source lines of unmapped parents
+    are dropped first. Returns ``(src_id, dst_id, parent_col, position)``.
     """
-    by_parent = Window.partitionBy(parent_col).orderBy("id")
-    src = src_lines.select(
-        F.col("id").alias("src_id"), parent_col, F.row_number().over(by_parent).alias("position")
-    ).join(parent_xw.select(F.col("src_id").alias(parent_col), F.col("dst_id").alias("_dst_parent")), parent_col)
-    dst = dst_lines.select(
-        F.col("id").alias("dst_id"), F.col(parent_col).alias("_dst_parent"),
-        F.row_number().over(by_parent).alias("position"),
+    parents = parent_xw.select(F.col("src_id").alias(parent_col), F.col("dst_id").alias("_dst_parent"))
+    src = row_number_in_group(
+        src_lines.select(F.col("id").alias("src_id"), parent_col).join(parents.select(parent_col), parent_col, "left_semi"),
+        [parent_col], ["src_id"], "position",
+    ).join(parents, parent_col)
+    dst = row_number_in_group(
+        dst_lines.select(F.col("id").alias("dst_id"), F.col(parent_col).alias("_dst_parent")),
+        ["_dst_parent"], ["dst_id"], "position",
     )
     return src.join(dst, ["_dst_parent", "position"]).select(
         "src_id", "dst_id", parent_col, F.col("position").cast("bigint")
