@@ -10,8 +10,9 @@ def test_running_sum_matches_a_loop(spark):
     # One group holds most rows, so it spans several range partitions; one group key is null.
     rows = [(i, "hot" if i % 3 else rnd.choice(["a", "b", None]), rnd.randint(0, 4)) for i in range(600)]
     df = spark.createDataFrame(rows, "id bigint, g string, v bigint")
+    # A low bound sends the crowded group through the sliced path; the others use a plain window.
     got = {r.id: (r.total, r.rn) for r in row_number_in_group(
-        running_sum(df, ["g"], ["id"], F.col("v"), "total", partitions=7), ["g"], ["id"], "rn", partitions=5
+        running_sum(df, ["g"], ["id"], F.col("v"), "total", partitions=7, hot_rows=100), ["g"], ["id"], "rn", partitions=5, hot_rows=50
     ).collect()}
     want, sums, counts = {}, {}, {}
     for i, g, v in sorted(rows):
@@ -24,6 +25,15 @@ def test_running_sum_matches_a_loop(spark):
 def test_running_sum_with_ties_and_two_keys(spark):
     rows = [(1, 1, "x", 5, 1), (2, 1, "x", 5, 1), (3, 1, "x", 7, 0), (4, 2, "x", 5, 1), (5, 1, "y", 1, 1)]
     df = spark.createDataFrame(rows, "id bigint, j bigint, b string, k bigint, gap int")
-    got = {r.id: r.below for r in running_sum(df, ["j", "b"], ["k", "gap"], F.col("gap"), "below", partitions=3).collect()}
-    # Rows 1 and 2 tie on (k, gap); row 3 sees both gaps below it.
-    assert got[3] == 2 and got[4] == 1 and got[5] == 1 and sorted([got[1], got[2]]) == [1, 2]
+    for hot_rows in (1, 1000):
+        got = {r.id: r.below for r in running_sum(df, ["j", "b"], ["k", "gap"], F.col("gap"), "below", partitions=3, hot_rows=hot_rows).collect()}
+        # Rows 1 and 2 tie on (k, gap); row 3 sees both gaps below it.
+        assert got[3] == 2 and got[4] == 1 and got[5] == 1 and sorted([got[1], got[2]]) == [1, 2]
+
+
+def test_plain_and_sliced_paths_agree(spark):
+    rows = [(i, i % 4 if i % 5 else None, (i * 7) % 11) for i in range(300)]
+    df = spark.createDataFrame(rows, "id bigint, g bigint, v bigint")
+    plain = {r.id: r.t for r in running_sum(df, ["g"], ["id"], F.col("v"), "t").collect()}
+    sliced = {r.id: r.t for r in running_sum(df, ["g"], ["id"], F.col("v"), "t", partitions=6, hot_rows=1).collect()}
+    assert plain == sliced
