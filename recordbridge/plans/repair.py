@@ -159,20 +159,22 @@ def repair_migrated_ledger(spark: SparkSession, folder: str) -> DataFrame:
     target_accounts = L.target_control_account_ids(accounts, xw).select(
         F.col("account_id").alias("id"), F.lit("receivable").alias("internal_type")
     )
+    # Stages 3 to 5 store only their narrow patches; the lines in between are
+    # the stored amounts with those patches applied, and the whole ledger is
+    # written once more at the end.
     residuals = L.recompute_residuals(lines, target_accounts, target_settle)
-    lines = persist(
-        sinks.apply_patch(lines, L.residual_patch(residuals), ["id"], ["amount_residual"], validate=False),
-        f"{path}/lines_residuals",
-    )
+    residual_patch = persist(L.residual_patch(residuals), f"{path}/residual_patch")
+    lines = sinks.apply_patch(lines, residual_patch, ["id"], ["amount_residual"], validate=False)
 
     # 4. reconciled flags
-    flags = L.derive_reconciled_flag(lines, target_settle)
-    lines = persist(sinks.apply_patch(lines, flags, ["id"], ["reconciled"], validate=False), f"{path}/lines_flags")
+    flags = persist(L.derive_reconciled_flag(lines, target_settle), f"{path}/flags")
+    lines = sinks.apply_patch(lines, flags, ["id"], ["reconciled"], validate=False)
 
     # 5. settlement groups
     group_xw = persist(derive_group_crosswalk(spark, folder), f"{path}/group_crosswalk")
     propagated = S.propagate_groups(read_table(spark, folder, "move_line"), lines, line_xw, group_xw)
-    lines = sinks.apply_patch(lines, propagated.filter("changed").drop("changed"), ["id"], ["full_reconcile_id"], validate=False)
+    group_patch = persist(propagated.filter("changed").drop("changed"), f"{path}/group_patch")
+    lines = sinks.apply_patch(lines, group_patch, ["id"], ["full_reconcile_id"], validate=False)
     start = _start_after(lines, "full_reconcile_id")
     new_groups, closed = S.close_groups(rebuilt, start)
     persist(new_groups, f"{path}/new_groups")
