@@ -32,6 +32,14 @@ DEFAULT_RULES = (
     ("bare_except", r"except\s*:", "medium"),
 )
 
+# A literal every match of each default pattern contains (pattern, literal).
+REQUIRED_LITERALS = {
+    r"\/\s*0(?![.\d])": "/",
+    r"open\s*\([^)]*\)(?![^{]*except)": "open",
+    r"\beval\s*\(": "eval",
+    r"except\s*:": "except",
+}
+
 _LINE_BREAK = re.compile("\n")
 
 # Penalty per finding by severity.
@@ -74,8 +82,20 @@ def _matcher(rules: Sequence[tuple[str, str, str]]):
 
 
 def scan_rules(docs: DataFrame, rules: Sequence[tuple[str, str, str]] = DEFAULT_RULES, text_col: str = "text") -> DataFrame:
-    """``(id, rule, severity, line, match)``: one row per match of each rule in each text."""
-    found = docs.select("id", _matcher(rules)(F.col(text_col)).alias("_m"))
+    """``(id, rule, severity, line, match)``: one row per match of each rule in each text.
+
+    When every rule has a literal that all its matches contain
+    (``REQUIRED_LITERALS``), texts holding none of them are dropped by a
+    JVM-side ``contains`` before any text is sent to Python.
+    """
+    t = F.col(text_col)
+    literals = [REQUIRED_LITERALS.get(pattern) for _, pattern, _ in rules]
+    if rules and all(literals):
+        maybe = None
+        for literal in literals:
+            maybe = t.contains(literal) if maybe is None else maybe | t.contains(literal)
+        docs = docs.filter(maybe)
+    found = docs.select("id", _matcher(rules)(t).alias("_m"))
     return found.select("id", F.inline("_m"))
 
 

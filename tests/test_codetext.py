@@ -175,3 +175,20 @@ def test_jaccard_self_join_reports_a_large_copy_group_once(spark):
     rows = C.jaccard_self_join(spark.createDataFrame(docs, "id bigint, text string"), 0.7).collect()
     got = sorted((r.left_id, r.right_id, round(r.similarity, 6), r.left_copies, r.right_copies) for r in rows)
     assert got == [(0, 0, 1.0, 50, 50), (0, 100, 0.75, 50, 1)]
+
+
+def test_required_literals_hold_for_default_rules():
+    # Every match of a default rule contains its literal, so texts without any literal can be skipped.
+    samples = ["x = 1 / 0", "y=2/ 0\n", "open('a')", "open (b)\nexcept:", "eval(s)", " eval (s)", "except :", "except:"]
+    for _, pattern, _ in C.DEFAULT_RULES:
+        literal = C.REQUIRED_LITERALS[pattern]
+        for text in samples:
+            for m in re.finditer(pattern, text):
+                assert literal in m.group()
+
+
+def test_scan_rules_with_a_rule_lacking_a_literal(spark, docs):
+    rules = list(C.DEFAULT_RULES) + [("todo", r"TODO|FIXME", "medium")]
+    extra = spark.createDataFrame([(9, "plain text FIXME here")], "id bigint, text string")
+    got = sorted(tuple(r) for r in C.scan_rules(docs.unionByName(extra), rules).collect())
+    assert (9, "todo", "medium", 1, "FIXME") in got
