@@ -2,7 +2,9 @@
 
 * ``scan_rules``: one row per rule match with rule, severity and line.
 * ``quality_score``: a 0-100 score from substring tests less penalties per finding.
-* ``jaccard_join``: pairs whose lower-cased word sets reach a Jaccard threshold.
+* ``jaccard_join``: pairs whose lower-cased word sets reach a Jaccard threshold;
+  ``jaccard_self_join`` finds near copies within one table, reporting texts
+  with identical word sets (``copy_groups``) as one group with its size.
 * ``shared_identifier_join``: pairs that share a function or assigned name;
   ``shared_identifier_counts`` counts them per text and name without pairs.
 * ``rank_patterns`` and ``corpus_insights``: frequency and score statistics.
