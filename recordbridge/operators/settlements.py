@@ -217,9 +217,11 @@ def _match_frame(pdf: pd.DataFrame) -> pd.DataFrame:
 def _match_partitions(batches):
     """Match over the Arrow batches of one partition sorted by group.
 
-    A group may straddle two batches: the rows of each batch's last group
-    are held back and prepended to the next batch, so only one group is
-    ever carried and memory stays at one batch.
+    A group may straddle batches: the rows of each batch's last group are
+    held back and prepended to the next batch, so memory holds one batch
+    plus the rows of at most one group. Greedy matching in id order is
+    sequential within a (move, account code) group, so one group is always
+    matched by one task; a group is the lines of one move on one account.
     """
     pending = None
     for pdf in batches:
