@@ -192,3 +192,22 @@ def test_scan_rules_with_a_rule_lacking_a_literal(spark, docs):
     extra = spark.createDataFrame([(9, "plain text FIXME here")], "id bigint, text string")
     got = sorted(tuple(r) for r in C.scan_rules(docs.unionByName(extra), rules).collect())
     assert (9, "todo", "medium", 1, "FIXME") in got
+
+
+def test_jaccard_self_join_on_random_word_sets(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    words = st.sampled_from(["a", "b", "c", "d", "e", "f", "g", "h", "Ä", "ä", "x_1", "42"])
+    texts = st.lists(st.lists(words, min_size=0, max_size=9).map(" ".join), min_size=2, max_size=25)
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(texts, st.sampled_from([0.3, 0.5, 0.6, 0.75, 0.9, 1.0]))
+    def check(batch, threshold):
+        docs = list(enumerate(batch))
+        df = spark.createDataFrame(docs, "id bigint, text string")
+        rows = C.jaccard_self_join(df, threshold).collect()
+        groups = [(r.id, r.set_id) for r in C.copy_groups(df).collect()]
+        assert expand_self_join(rows, groups) == brute_self_jaccard(docs, threshold)
+
+    check()
