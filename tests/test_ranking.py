@@ -37,3 +37,24 @@ def test_plain_and_sliced_paths_agree(spark):
     plain = {r.id: r.t for r in running_sum(df, ["g"], ["id"], F.col("v"), "t").collect()}
     sliced = {r.id: r.t for r in running_sum(df, ["g"], ["id"], F.col("v"), "t", partitions=6, hot_rows=1).collect()}
     assert plain == sliced
+
+
+def test_running_sum_on_random_groups(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    rows = st.lists(st.tuples(st.sampled_from(["p", "q", None]), st.integers(-3, 5)), min_size=1, max_size=60)
+
+    @settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+    @given(rows, st.integers(1, 80), st.integers(1, 9))
+    def check(data, hot_rows, partitions):
+        table = [(i, g, v) for i, (g, v) in enumerate(data)]
+        df = spark.createDataFrame(table, "id bigint, g string, v bigint")
+        got = {r.id: r.t for r in running_sum(df, ["g"], ["id"], F.col("v"), "t", partitions=partitions, hot_rows=hot_rows).collect()}
+        want, sums = {}, {}
+        for i, g, v in table:
+            sums[g] = sums.get(g, 0) + v
+            want[i] = sums[g]
+        assert got == want
+
+    check()
