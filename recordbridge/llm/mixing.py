@@ -51,7 +51,7 @@ def source_targets(sizes: DataFrame, share: float, most: float) -> DataFrame:
     )
     left = F.col("wanted") - F.sum(F.when(F.col("full"), F.col("most")).otherwise(0)).over(everything)
     open_weight = F.sum(F.when(~F.col("full"), F.col("weight")).otherwise(0)).over(everything)
-    target = F.when(F.col("full"), F.col("most")).otherwise(left * F.col("weight") / open_weight)
+    target = F.when(F.col("full"), F.col("most")).otherwise(F.try_divide(left * F.col("weight"), open_weight))
     return filled.select("source", "source_size", "weight", target.alias("target"))
 
 
@@ -65,7 +65,7 @@ def _placed(docs: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     The place is the logarithm of random odds over inclusion odds; documents without words have none.
     """
     random = (F.shiftrightunsigned(F.xxhash64("doc_id", "size", F.lit(seed)), 11) + F.lit(0.5)) / F.lit(2.0**53)
-    chance = F.log(F.col("part") / (1 - F.col("part"))) + F.log(F.col("size") / F.col("mean_size"))
+    chance = F.log(F.col("part") / (1 - F.col("part"))) + F.log(F.try_divide("size", "mean_size"))
     place = F.when((F.col("size") > 0) & (F.col("need") > 0), F.floor((F.log(random / (1 - random)) - chance) * ORDER_SCALE))
     placed = docs.join(bounded_broadcast(plan), _same("source", "of")).withColumn("place", place)
     return placed.withColumn("range", F.shiftright("place", RANGE_BITS))
@@ -80,9 +80,9 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: floa
     totals = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg(F.when(F.col("size") > 0, F.col("size"))).alias("mean_size"))
     sizes = totals.join(weights.withColumnRenamed("source", "of"), _same("source", "of")).drop("of")
     plan = source_targets(sizes, share, most).withColumnRenamed("source", "of").join(totals.drop("source_size"), _same("of", "source"))
-    plan = plan.withColumn("whole", F.floor(F.coalesce(F.col("target") / F.col("source_size"), F.lit(0.0)) + 1e-12))
+    plan = plan.withColumn("whole", F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)) + 1e-12))
     plan = plan.withColumn("need", F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0)))
-    part = F.greatest(F.least(F.col("need") / F.col("source_size"), F.lit(1 - 1e-9)), F.lit(1e-9))
+    part = F.greatest(F.least(F.try_divide("need", "source_size"), F.lit(1 - 1e-9)), F.lit(1e-9))
     plan = stored(plan.select("of", "source_size", "target", "mean_size", "whole", "need", part.alias("part")), "source-plan")
 
     placed = _placed(docs, plan, seed).where("place is not null").select("of", "need", "size", "place", "range")
