@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -91,13 +91,13 @@ def _estimate(a: Column, b: Column, keep: int) -> Column:
 def near_duplicates(
     docs: DataFrame, words: int = SHINGLE_WORDS, hundredths: int = SIMILARITY, keep: int = SKETCH, least: float = ESTIMATE
 ) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` for each row of ``docs (doc_id, text)``.
+    """``(doc_id, text_key, n_shingles, component_id, stays)`` for each row of ``docs (doc_id, text)``.
 
-    ``component_id`` is the smallest ``doc_id`` that links reach. A null text
-    counts as empty; texts without words have no shingles and stand alone. Repeated
-    rows are kept and linked with each other. Rows without a ``doc_id`` take part
-    in links but never name a component, unless all its rows lack one (null then).
-    Other columns are ignored.
+    ``component_id`` is the smallest ``doc_id`` that links reach. ``stays`` marks the row to keep of each
+    component, the one with that id. A null text counts as empty; texts without words have no shingles and
+    stand alone. Repeated rows are kept and linked with each other; they are marked alike. Rows without a ``doc_id``
+    take part in links but never name a component, unless all its rows lack one (null then). ``text_key`` is ``xxhash64`` of the
+    text and tells apart rows that share a ``doc_id``. Other columns are ignored.
     """
     plain = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     plain = plain.select("doc_id", F.xxhash64("text").alias("text_key"), F.encode("text", "UTF-8").alias("text"))
@@ -144,10 +144,18 @@ def near_duplicates(
     )
     roots = components(first.unionAll(confirmed(across)))
 
-    ids = signed.groupBy("node").agg(F.min("doc_id").alias("smallest")).where("node is not null")
-    ids = ids.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    names = ids.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    named = stored(ids.join(names, "root").select("node", "component_id"), "named-classes")
+    head = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("head")
+    heads = signed.where("node is not null").groupBy("node").agg(head)
+    placed = heads.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"), "head.*")
+    named = stored(placed.join(placed.groupBy("root").agg(head), "root").select("node", "head"), "named-classes")
+    alone = F.col("node").isNull()
     return signed.join(named, "node", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
+        "doc_id", "text_key", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("component_id"),
+        (alone | F.col("doc_id").eqNullSafe(F.col("head.doc_id")) & (F.col("text_key") == F.col("head.text_key"))).alias("stays"),
     )
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate components of a snapshot's documents: ``doc_id, n_shingles, component_id, kept``."""
+    found = near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"))
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
