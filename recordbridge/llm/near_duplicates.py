@@ -6,9 +6,10 @@ together texts that overlap, the sketch of the union estimates their similarity,
 and the full shingle sets decide.
 
 Texts with equal shingle sets form one class first, so exact copies cost one
-comparison however many they are. In each list every class meets the list's
-smallest class only; classes that are still in different components afterwards
-meet member by member. No list is turned into all its pairs, and no link is lost.
+comparison however many they are. In each list every class meets the list's most
+central class only, the one whose values are the most shared. That links most near copies of a text.
+Classes of one list that are still in different components then meet each other: in a short list pair by
+pair, in a long one in blocks, where the sets of two blocks are compared at once and only links come out.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,9 +35,14 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 #: Values kept of each text.
 SKETCH = 32
-#: Pairs whose estimate is below this share of the union's sketch are not compared in full. A pair at 0.75 falls
-#: below it with a probability of about one in 100,000.
-ESTIMATE = 0.4
+#: Share of the kept values that linked texts have in common at least. Each text may leave out so many of its most
+#: frequent values, less one, and still meets the other in a list. Of pairs at 0.75, less than one in 100,000 has fewer.
+COMMON = 0.6
+#: Pairs whose estimated similarity is lower are not compared in full; about one in 5,000 pairs at 0.75 is estimated so low.
+ESTIMATE = 0.45
+#: Longest list whose classes meet pair by pair, and classes in a block of a longer one.
+SHORT_LIST = 48
+BLOCK_CLASSES = 1024
 
 _SIGNED = T.StructType([
     T.StructField("doc_id", T.LongType()),
@@ -83,13 +90,53 @@ def _confirm(batches: Iterator[pa.RecordBatch], words: int, hundredths: int) ->
             yield pa.RecordBatch.from_arrays([part.column("a"), part.column("b")], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
 
+def _compare_block(rows: pd.DataFrame, words: int, hundredths: int) -> pd.DataFrame:
+    """Links between classes of two blocks of one list, except pairs that also meet in a list of a smaller value."""
+    part, side = pd.factorize(rows["part"])[0], rows["side"].to_numpy()
+    open_ = np.triu(part[:, None] != part, 1)
+    if side.min() != side.max():
+        open_ &= side[:, None] != side
+    value = rows["value"].iloc[0]
+    open_ &= _overlaps([v[v < value] for v in rows["values"]]) == 0
+    kept = np.flatnonzero(open_.any(0) | open_.any(1))
+    if len(kept):
+        tool = zstandard.ZstdDecompressor()
+        texts = pa.array([tool.decompress(x) for x in rows["packed"].iloc[kept]], pa.binary())
+        sets = list(shingle_sets(texts, words))
+        both, size = _overlaps(sets), np.array([len(s) for s in sets])
+        linked = open_[np.ix_(kept, kept)] & (100 * both >= hundredths * (size[:, None] + size - both))
+        a, b = (kept[x] for x in np.nonzero(linked))
+    else:
+        a = b = kept
+    nodes = rows["node"].to_numpy()
+    return pd.DataFrame({"a": nodes[a], "b": nodes[b]})
+
+
+def _overlaps(sets: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """Number of common elements of each two sets of distinct numbers."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = uses > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for at in range(0, int(shared.sum()), columns):
+        lo, hi = np.searchsorted(column, [at, at + columns])
+        held = np.zeros((len(sets), min(columns, int(shared.sum()) - at)), np.float32)
+        held[row[lo:hi], column[lo:hi] - at] = 1
+        common += held @ held.T
+    np.fill_diagonal(common, [len(s) for s in sets])
+    return common
+
+
 def _estimate(a: Column, b: Column, keep: int) -> Column:
     union = F.slice(F.array_sort(F.array_union(a, b)), 1, keep)
     return F.size(F.array_intersect(union, F.array_intersect(a, b))) / F.size(union)
 
 
 def near_duplicates(
-    docs: DataFrame, words: int = SHINGLE_WORDS, hundredths: int = SIMILARITY, keep: int = SKETCH, least: float = ESTIMATE
+    docs: DataFrame, words: int = SHINGLE_WORDS, hundredths: int = SIMILARITY, keep: int = SKETCH, common: float = COMMON, least: float = ESTIMATE
 ) -> DataFrame:
     """``(doc_id, text_key, n_shingles, component_id, stays)`` for each row of ``docs (doc_id, text)``.
 
@@ -107,13 +154,12 @@ def near_duplicates(
     )
     nodes = stored(nodes, "sketch-classes")
 
-    # Lists of retained values. A linked pair shares `least` of its values, so each side may leave out so many of its most
-    # frequent ones, less one, and the pair still meets in a list.
     values = nodes.select("node", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
     shared = stored(values.groupBy("value").agg(F.count("*").alias("uses")).where("uses > 1"), "shared-values")
     order = Window.partitionBy("node").orderBy(F.desc("uses"), "value")
     lists = values.join(shared, "value").withColumn("frequent", F.row_number().over(order))
-    lists = stored(lists.where(F.col("frequent") >= F.ceil(F.col("size") * least)).select("value", "node"), "value-lists")
+    lists = lists.withColumn("central", F.sum("uses").over(Window.partitionBy("node")))
+    lists = stored(lists.where(F.col("frequent") >= F.ceil(F.col("size") * common)).select("value", "node", "central"), "value-lists")
 
     members = lists.select("node").distinct().join(nodes, "node")
     texts = plain.mapInArrow(_pack, "doc_id long, text_key long, packed binary").join(
@@ -129,20 +175,27 @@ def near_duplicates(
         whole = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b")
         return stored(whole.mapInArrow(lambda b: _confirm(b, words, hundredths), "a binary, b binary"), "confirmed-links")
 
-    heads = lists.groupBy("value").agg(F.min("node").alias("a"))
-    first = confirmed(lists.join(heads, "value").where("a <> node").select("a", F.col("node").alias("b")))
+    centres = lists.groupBy("value").agg(F.max_by("node", F.struct("central", "node")).alias("a"), F.count("*").alias("members"))
+    centres = stored(centres.where("members > 1"), "list-centres")
+    first = confirmed(lists.join(centres, "value").where("a <> node").select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")))
     roots = components(first)
 
     placed = lists.join(roots, "node", "left").select("value", "node", F.coalesce("root", "node").alias("part"))
-    placed = stored(placed, "placed-lists")
-    parts = placed.select("value", "part").distinct()
-    split = parts.toDF("value", "part_a").join(parts.toDF("value", "part_b"), "value").where("part_a < part_b")
-    across = (
-        split.join(placed.toDF("value", "a", "part_a"), ["value", "part_a"])
-        .join(placed.toDF("value", "b", "part_b"), ["value", "part_b"])
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    )
-    roots = components(first.unionAll(confirmed(across)))
+    split = placed.groupBy("value").agg(F.count("*").alias("members"), F.min("part").alias("one"), F.max("part").alias("other"))
+    split = stored(split.where("one <> other").select("value", "members"), "split-lists")
+    placed = stored(placed.join(split, "value"), "placed-lists")
+
+    short = placed.where(F.col("members") <= SHORT_LIST)
+    met = short.toDF("value", "a", "part_a", "n").join(short.toDF("value", "b", "part_b", "m"), "value")
+    met = met.where("part_a <> part_b and a < b").select("a", "b")
+
+    long = placed.where(F.col("members") > SHORT_LIST).withColumn("blocks", F.ceil(F.col("members") / BLOCK_CLASSES).cast("int"))
+    long = long.withColumn("side", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    own = lists.join(long.select("node").distinct(), "node").groupBy("node").agg(F.collect_list("value").alias("values"))
+    cells = long.withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other")).join(own, "node").join(texts, "node")
+    cells = cells.select("value", "low", "high", "side", "node", "part", "values", "packed").groupBy("value", "low", "high")
+    apart = cells.applyInPandas(lambda rows: _compare_block(rows, words, hundredths), "a binary, b binary")
+    roots = components(first.unionAll(confirmed(met)).unionAll(apart))
 
     head = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("head")
     heads = signed.where("node is not null").groupBy("node").agg(head)
