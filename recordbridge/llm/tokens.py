@@ -29,10 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordbridge.llm.storage import stored
-
 #: Characters of text in a block; a longer single text forms a block of its own.
-BLOCK_CHARS = 16_000_000
+BLOCK_CHARS = 12_000_000
 #: Parts that a block's words are split into by hash, and so the most tasks that encode words.
 WORD_PARTS = 1024
 #: Encoded words that a task remembers. Beyond that it forgets the oldest, which costs time only.
@@ -72,7 +70,12 @@ def _pack(batches: Iterator[pa.RecordBatch], pattern: str, block_chars: int) ->
     ids, numbers, known, size = [], [], {}, 0
 
     def full() -> Iterator[pa.RecordBatch]:
-        words = [w.encode() for w in known]
+        # Frequent words get small numbers, which pack best.
+        by_use = np.argsort(-np.bincount(np.concatenate(numbers), minlength=len(known)), kind="stable")
+        rank = np.empty(len(known), np.uint32)
+        rank[by_use] = np.arange(len(known), dtype=np.uint32)
+        listed = list(known)
+        words = [listed[i].encode() for i in by_use.tolist()]
         part = np.array([zlib.crc32(w) % WORD_PARTS for w in words], np.int32)
         order = np.argsort(part, kind="stable")
         filled, starts = np.unique(part[order], return_index=True)
@@ -80,8 +83,8 @@ def _pack(batches: Iterator[pa.RecordBatch], pattern: str, block_chars: int) ->
         n, m = len(ids), len(groups)
         columns = [
             pa.array([block] * (n + m), pa.int64()), pa.array([None] * n + filled.tolist(), pa.int32()), pa.array(ids + [None] * m, pa.int64()),
-            pa.array(numbers + [squeeze(g) for g in groups], pa.binary()),
-            pa.array([None] * n + [_SEPARATOR.join([words[i] for i in g.tolist()]) for g in groups], pa.binary()),
+            pa.array([squeeze(rank[x]) for x in numbers] + [squeeze(g) for g in groups], pa.binary()),
+            pa.array([None] * n + [zstandard.compress(_SEPARATOR.join([words[i] for i in g.tolist()]), 3) for g in groups], pa.binary()),
         ]
         yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in _PACKED])
 
@@ -89,7 +92,7 @@ def _pack(batches: Iterator[pa.RecordBatch], pattern: str, block_chars: int) ->
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
             text = text.as_py() or ""
             ids.append(doc_id)
-            numbers.append(squeeze(np.array([known.setdefault(w, len(known)) for w in find(text)], np.uint32)))
+            numbers.append(np.array([known.setdefault(w, len(known)) for w in find(text)], np.uint32))
             size += len(text)
             if size >= block_chars:
                 yield from full()
@@ -98,11 +101,17 @@ def _pack(batches: Iterator[pa.RecordBatch], pattern: str, block_chars: int) ->
         yield from full()
 
 
+def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that hold words. In Python, so that Spark shuffles the packed texts once for both uses."""
+    for batch in batches:
+        yield batch.filter(batch.column("part").is_valid())
+
+
 def _encode(batches: Iterator[pa.RecordBatch], pattern: str, ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
     encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
     one = functools.lru_cache(REMEMBERED)(lambda word: encoding.encode_ordinary(word.decode()))
     for batch in batches:
-        found = [[one(w) for w in words.split(_SEPARATOR)] for words in batch.column("words").to_pylist()]
+        found = [[one(w) for w in words.split(_SEPARATOR)] for words in map(zstandard.decompress, batch.column("words").to_pylist())]
         sizes = pa.array([squeeze(np.array([len(x) for x in f])) for f in found], pa.binary())
         ids = pa.array([squeeze(np.array([i for x in f for i in x])) for f in found], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("numbers"), sizes, ids], names=["block", "numbers", "sizes", "ids"])
@@ -110,6 +119,7 @@ def _encode(batches: Iterator[pa.RecordBatch], pattern: str, ranks: dict[bytes,
 
 def _assemble(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
     none = [np.zeros(0, np.uint32)]
+    texts = texts[texts["part"].isna()]
     numbers, sizes, values = (np.concatenate([unsqueeze(x) for x in words[c]] or none) for c in ("numbers", "sizes", "ids"))
     starts, size_of = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
     starts[numbers], size_of[numbers] = np.cumsum(sizes, dtype=np.int64) - sizes, sizes
@@ -130,11 +140,11 @@ def encode(docs: DataFrame, ranks: DataFrame, pattern: str, block_chars: int = B
     ignored; no text is cut, and no string is read as a special token.
     """
     vocabulary = {bytes(r.bytes): r.id for r in ranks.select("id", "bytes").collect()}
-    packed = stored(docs.select("doc_id", "text").mapInArrow(lambda b: _pack(b, pattern, block_chars), _PACKED), "packed-texts")
-    words = packed.where("part is not null").select("block", "part", "numbers", "words").repartition("part")
-    ids = words.mapInArrow(lambda b: _encode(b, pattern, vocabulary), "block long, numbers binary, sizes binary, ids binary")
-    texts = packed.where("part is null").select("block", "doc_id", "numbers")
-    return texts.groupBy("block").cogroup(ids.groupBy("block")).applyInPandas(_assemble, "doc_id long, ids binary")
+    packed = docs.select("doc_id", "text").mapInArrow(lambda b: _pack(b, pattern, block_chars), _PACKED).repartition("block")
+    ids = packed.mapInArrow(_words, _PACKED).repartition("part").mapInArrow(
+        lambda b: _encode(b, pattern, vocabulary), "block long, numbers binary, sizes binary, ids binary"
+    )
+    return packed.groupBy("block").cogroup(ids.groupBy("block")).applyInPandas(_assemble, "doc_id long, ids binary")
 
 
 def decode(ids: DataFrame, ranks: DataFrame) -> DataFrame:
