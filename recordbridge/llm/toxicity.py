@@ -24,6 +24,8 @@ from recordbridge.llm.text import text_blocks, word_bounds
 
 #: Lengths of the word beginnings, in bytes.
 BEGINNINGS = range(3, 9)
+#: A beginning counts as often as it occurs, up to this; one chance match weighs less than several.
+MOST = 3
 #: Most confirmed toxic and most unlabelled texts that the classifier learns from.
 TRAIN_TOXIC = 2500
 TRAIN_UNLABELLED = 4000
@@ -70,20 +72,20 @@ class BeginningsModel:
         self.marked = np.zeros(_SLOTS, bool)
         self.marked[_slot(self.features)] = True
 
-    def find(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct ``(text, feature)`` pairs of a block of texts."""
+    def find(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Features of a block of texts: text, feature, and how often, counted up to MOST."""
         found, start = beginnings(data, offsets)
         hit = np.flatnonzero(self.marked[_slot(found)])
         feature = np.searchsorted(self.features, found[hit])
         feature[feature == len(self.features)] = 0
         true = self.features[feature] == found[hit] if len(self.features) else np.zeros(0, bool)
         text = np.searchsorted(offsets, start[hit][true], "right") - 1
-        pairs = np.unique(text * len(self.features) + feature[true])
-        return np.divmod(pairs, max(1, len(self.features)))
+        pairs, often = np.unique(text * len(self.features) + feature[true], return_counts=True)
+        return *np.divmod(pairs, max(1, len(self.features))), np.minimum(often, MOST)
 
     def score(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        text, feature = self.find(data, offsets)
-        total = np.bincount(text, self.weights[feature], len(offsets) - 1) + self.bias
+        text, feature, often = self.find(data, offsets)
+        total = np.bincount(text, self.weights[feature] * often, len(offsets) - 1) + self.bias
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
@@ -95,16 +97,13 @@ def learn(toxic: list[bytes], unlabelled: list[bytes], prior: float, least: int
     ones, and too often for chance (five standard deviations). They can only raise a
     score. The rest of a text does not move it, however long it is.
     """
-    def counted(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        parts = [np.unique(beginnings(np.frombuffer(t, np.uint8), np.array([0, len(t)]))[0]) for t in texts]
-        return np.unique(np.concatenate(parts), return_counts=True)
-
-    common, n = counted(toxic)
+    distinct = lambda text: np.unique(beginnings(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[0])
+    common, n = np.unique(np.concatenate([distinct(t) for t in toxic]), return_counts=True)
     often = n >= max(least, len(toxic) / 50)
     common, n = common[often], n[often]
-    other, m = counted(unlabelled)
-    at = np.minimum(np.searchsorted(other, common), max(len(other) - 1, 0))
-    there = np.where(other[at] == common, m[at], 0) if len(other) else np.zeros(len(common))
+    there = np.zeros(len(common))
+    for text in unlabelled:
+        there += np.isin(common, distinct(text), assume_unique=True)
     usual = (there + 0.5) / len(unlabelled) * len(toxic)
     keep = (n >= min(3, 0.5 / prior) * usual) & (n - usual >= 5 * np.sqrt(usual + 0.5))
     model = BeginningsModel(common[keep], np.zeros(int(keep.sum())), float(np.log(prior / (1 - prior))))
@@ -116,8 +115,8 @@ def learn(toxic: list[bytes], unlabelled: list[bytes], prior: float, least: int
     values = np.append(model.weights, model.bias)
     first, second = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
-        chance = [1 / (1 + np.exp(-np.clip(np.bincount(t, values[f], size) + values[-1], -30, 30))) for t, f, size in sides]
-        slope = lambda side, by_text: np.append(np.bincount(side[1], by_text[side[0]], len(values) - 1), by_text.sum()) / side[2]
+        chance = [1 / (1 + np.exp(-np.clip(np.bincount(t, values[f] * n, size) + values[-1], -30, 30))) for t, f, n, size in sides]
+        slope = lambda side, by_text: np.append(np.bincount(side[1], by_text[side[0]] * side[2], len(values) - 1), by_text.sum()) / side[3]
         clean = -np.log1p(-np.minimum(chance[1], 1 - 1e-12)).mean() + prior * np.log1p(-np.minimum(chance[0], 1 - 1e-12)).mean()
         change = slope(sides[1], chance[1]) - prior * slope(sides[0], chance[0])
         if clean >= 0:
@@ -143,7 +142,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, toxic: int = TRAIN_TOXIC, u
     texts = docs.select("doc_id", "text").where((F.length("text") <= max_chars) & (F.length("text") > 0))
     chosen = known.where("label = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxic)
     confirmed = texts.join(F.broadcast(chosen), "doc_id").select("text").collect()
-    others = texts.orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(unlabelled).select("text").collect()
+    # Choose by id first: ordering the texts themselves would send a full sample from every task.
+    drawn = texts.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(unlabelled)
+    others = texts.join(F.broadcast(drawn), "doc_id").select("text").collect()
     if not confirmed or not others or prior >= 1:
         return float(prior)
     return learn(sorted(r.text.encode() for r in confirmed), sorted(r.text.encode() for r in others), prior)
