@@ -101,7 +101,8 @@ def embedding_neighbours(spark: SparkSession, folder: str, k: int = 20, every: i
     """
     rows = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     rows = rows.where(finite(F.col("vector")) & F.exists("vector", lambda x: x != 0))
-    sample = [r.vector for r in rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("vector").collect()]
+    drawn = rows.where("vec_id is not null").select("vec_id").distinct().orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS)
+    sample = [r.vector for r in rows.join(F.broadcast(drawn), "vec_id").select("vector").collect()]
     by_length = {n: np.unique([v for v in sample if len(v) == n], axis=0) for n in {len(v) for v in sample}}
     models = {n: learn_codes(v, k) for n, v in by_length.items() if len(v) > 4 * k}
     return nearest(rows, F.col("vec_id") % every == 0, k, multi_index_search(models))
