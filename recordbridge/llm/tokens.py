@@ -34,7 +34,7 @@ BLOCK_CHARS = 12_000_000
 #: Parts that a block's words are split into by hash, and so the most tasks that encode words.
 WORD_PARTS = 1024
 #: Encoded words that a task remembers. Beyond that it forgets the oldest, which costs time only.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 
 _SEPARATOR = b"\xff"  # UTF-8 never uses it
 
@@ -109,11 +109,11 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _encode(batches: Iterator[pa.RecordBatch], pattern: str, ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
     encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    one = functools.lru_cache(REMEMBERED)(lambda word: encoding.encode_ordinary(word.decode()))
+    one = functools.lru_cache(REMEMBERED)(lambda word: np.array(encoding.encode_ordinary(word.decode()), np.uint32).tobytes())
     for batch in batches:
         found = [[one(w) for w in words.split(_SEPARATOR)] for words in map(zstandard.decompress, batch.column("words").to_pylist())]
-        sizes = pa.array([squeeze(np.array([len(x) for x in f])) for f in found], pa.binary())
-        ids = pa.array([squeeze(np.array([i for x in f for i in x])) for f in found], pa.binary())
+        sizes = pa.array([squeeze(np.array([len(x) // 4 for x in f])) for f in found], pa.binary())
+        ids = pa.array([squeeze(np.frombuffer(b"".join(f), np.uint32)) for f in found], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("numbers"), sizes, ids], names=["block", "numbers", "sizes", "ids"])
 
 
