@@ -107,7 +107,11 @@ def rebuild_settlements(
         .select(F.col("id").alias("src_id"), F.col("_o_dst").alias("dst_debit"), F.col("_a_dst").alias("dst_credit"),
                 "amount", "max_date", F.col("_a_dst").alias("invoice_line"))
     )
-    both = on_debit.unionByName(on_credit).dropDuplicates(["src_id"])
+    # With both ends aligned, the settlement belongs to the invoice with the smaller line id.
+    first = F.min(F.struct("invoice_line", "dst_debit", "dst_credit", "amount", "max_date")).alias("first")
+    both = on_debit.unionByName(on_credit).groupBy("src_id").agg(first).select(
+        "src_id", "first.dst_debit", "first.dst_credit", "first.amount", "first.max_date", "first.invoice_line"
+    )
     return with_pair_present(both, target_groups).filter(~F.col("_present")).drop("_present")
 
 

@@ -16,6 +16,7 @@ from recordbridge.operators import crosswalk as X
 from recordbridge.operators import ledger as L
 from recordbridge.operators import settlements as S
 from recordbridge.plans.crosswalk import derive_group_crosswalk
+from recordbridge.plans.ledger import find_unmapped_paid_invoices
 from recordbridge.plans.migration import persist
 from recordbridge.session import run_dir
 from recordbridge.sources import sinks
@@ -63,16 +64,18 @@ def _aligned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _rebuilt(spark: SparkSession, folder: str, aligned: DataFrame) -> DataFrame:
+    """Settlements of paid invoices whose control line has no mapping; all others are carried by the crosswalk or stay open."""
+    lost = find_unmapped_paid_invoices(spark, folder).select(F.col("line_id").alias("src_line_id"))
     return S.rebuild_settlements(
         read_table(spark, folder, "partial_reconcile"),
-        aligned,
+        aligned.join(lost, "src_line_id", "left_semi"),
         X.entries(read_table(spark, folder, "id_map"), "account.move.line"),
         S.line_groups(read_table(spark, folder, "target_move_line")),
     )
 
 
 def rebuild_settlements(spark: SparkSession, folder: str) -> DataFrame:
-    """Settlements re-created between aligned control lines and mapped payment lines."""
+    """Settlements of paid invoices re-created between their aligned control lines and mapped payment lines."""
     path = run_dir(spark, "rebuild_settlements")
     aligned = persist(_aligned(spark, folder), f"{path}/aligned")
     start = _start_after(read_table(spark, folder, "partial_reconcile"), "id")
@@ -115,7 +118,7 @@ def repair_migrated_ledger(spark: SparkSession, folder: str) -> DataFrame:
     1. control lines aligned with the source and other unmapped lines matched
        by move and account code; their amounts patched;
     2. target settlements: the mapped source settlements plus the ones
-       rebuilt for aligned control lines;
+       rebuilt for paid invoices whose control line lost its mapping;
     3. residuals recomputed from those settlements on target control lines;
     4. reconciled flags derived from residuals and settlements;
     5. settlement groups propagated from the source, new groups closed for
@@ -143,7 +146,7 @@ def repair_migrated_ledger(spark: SparkSession, folder: str) -> DataFrame:
     groups = S.line_groups(target)
     classed = S.map_settlements(settle, line_xw, groups).filter(F.col("status") != "unmappable")
     carried = classed.select("src_id", "dst_debit", "dst_credit", "amount", "max_date")
-    rebuilt = _rebuilt(spark, folder, aligned)
+    rebuilt = persist(_rebuilt(spark, folder, aligned), f"{path}/rebuilt")
     extra = rebuilt.join(carried.select("src_id"), "src_id", "left_anti").select(
         "src_id", "dst_debit", "dst_credit", "amount", "max_date"
     )

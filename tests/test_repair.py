@@ -79,3 +79,25 @@ def test_repair_end_to_end(spark):
     assert out.count() == target.count() == out.select("id").distinct().count()
     # Every line with a non-zero residual is not reconciled.
     assert out.filter((F.col("amount_residual") != 0) & F.col("reconciled")).count() == 0
+
+
+def test_part_paid_invoices_stay_open(spark):
+    folder = data_dir("sf0.01")
+    moves = read_table(spark, folder, "account_move").where("payment_state = 'partial'").select(F.col("id").alias("move_id"))
+    lines = read_table(spark, folder, "move_line").where("amount_residual <> 0 and not reconciled").join(moves, "move_id", "left_semi")
+    mapped = read_table(spark, folder, "id_map").where("model = 'account.move.line'").select(F.col("src_id").alias("line"), F.col("dst_id").alias("dst"))
+    open_lines = lines.join(mapped, F.col("id") == F.col("line")).select("dst")
+    repaired = P.repair_migrated_ledger(spark, folder).join(open_lines, F.col("id") == F.col("dst"))
+    assert repaired.count() > 20
+    assert repaired.where("reconciled or amount_residual = 0").count() == 0
+
+
+def test_only_paid_invoices_without_a_mapped_line_are_rebuilt(spark):
+    from recordbridge.plans.ledger import find_unmapped_paid_invoices
+
+    folder = data_dir("sf0.01")
+    rebuilt = P.rebuild_settlements(spark, folder)
+    lines = read_table(spark, folder, "target_move_line").select("id", "move_id")
+    ends = rebuilt.join(lines.toDF("debit_move_id", "a"), "debit_move_id").join(lines.toDF("credit_move_id", "b"), "credit_move_id")
+    invoices = [r.move_dst_id for r in find_unmapped_paid_invoices(spark, folder).collect()]
+    assert rebuilt.count() > 0 and ends.where(~F.col("a").isin(invoices) & ~F.col("b").isin(invoices)).count() == 0
