@@ -5,27 +5,18 @@ pairs are missing in the target, some target lines lost their amounts and
 settlement groups. The operators here classify and re-create settlements,
 match unmapped target lines to source lines, and rebuild settlement groups.
 
-Everything is joins and aggregates keyed by line or move id, except the
-greedy line matching, which is ordered and stateful within one move and
-account code. That step hash-partitions the lines on (move, code), sorts
-within partitions and walks each partition once in ``mapInPandas``; a
-group is one move's lines with one code, a handful of rows whatever the
-table size, so no task ever holds more than a batch plus one group.
+Everything is joins, aggregates and window functions keyed by line or move id.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from recordbridge.operators import crosswalk as X
 
 MONEY = "decimal(18,2)"
-TOLERANCE = 0.01
-ZERO = Decimal("0.00")
 
 
 def line_groups(lines: DataFrame) -> DataFrame:
@@ -158,90 +149,36 @@ def propagate_groups(src_lines: DataFrame, dst_lines: DataFrame, line_xw: DataFr
     )
 
 
-MATCH_SCHEMA = (
-    "dst_line_id bigint, src_line_id bigint, action string, "
-    "debit decimal(18,2), credit decimal(18,2), balance decimal(18,2)"
-)
-
+def pair_lines(sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """Pair target lines with source lines of the same ``dst_move`` and ``code``, each used once.
 
-def _match_rows(rows: list[tuple]) -> list[tuple]:
-    """Greedy matching inside one (target move, account code) group.
-
-    ``rows`` are ``(side, line_id, debit, credit, balance)``. Target lines
-    are taken in id order. Each takes the first unused source line (id
-    order) whose debit and credit are both within the tolerance
-    ('matched', amounts kept); failing that the first unused source line
-    ('copied', source amounts); failing that it is an extra line and its
-    amounts become 0 ('zeroed', or 'kept' when already 0).
-    """
-    pool = sorted((r for r in rows if r[0] == "s"), key=lambda r: r[1])
-    out = []
-    for _, line_id, debit, credit, balance in sorted((r for r in rows if r[0] == "t"), key=lambda r: r[1]):
-        pick = None
-        for i, s in enumerate(pool):
-            if abs(s[2] - debit) < TOLERANCE and abs(s[3] - credit) < TOLERANCE:
-                pick = i
-                break
-        if pick is not None:
-            s = pool.pop(pick)
-            out.append((line_id, s[1], "matched", debit, credit, balance))
-        elif pool:
-            s = pool.pop(0)
-            out.append((line_id, s[1], "copied", s[2], s[3], s[4]))
-        elif debit != 0 or credit != 0:
-            out.append((line_id, None, "zeroed", ZERO, ZERO, ZERO))
-        else:
-            out.append((line_id, None, "kept", debit, credit, balance))
-    return out
-
-
-MATCH_COLUMNS = ["dst_line_id", "src_line_id", "action", "debit", "credit", "balance"]
-
-
-def _match_frame(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Match every group of a frame sorted by ``(dst_move, code)``; groups are consecutive rows."""
-    out: list[tuple] = []
-    cols = [pdf[c].tolist() for c in ("dst_move", "code", "side", "line_id", "debit", "credit", "balance")]
-    cols[1] = [None if pd.isna(c) else c for c in cols[1]]
-    group: list[tuple] = []
-    key = None
-    for move, code, side, line_id, debit, credit, balance in zip(*cols):
-        k = (move, code)
-        if k != key and group:
-            out.extend(_match_rows(group))
-            group = []
-        key = k
-        group.append((side, line_id, debit, credit, balance))
-    if group:
-        out.extend(_match_rows(group))
-    frame = pd.DataFrame(out, columns=MATCH_COLUMNS)
-    return frame.astype({"dst_line_id": "int64", "src_line_id": "Int64"})
-
-
-def _match_partitions(batches):
-    """Match over the Arrow batches of one partition sorted by group.
-
-    A group may straddle batches: the rows of each batch's last group are
-    held back and prepended to the next batch, so memory holds one batch
-    plus the rows of at most one group. Greedy matching in id order is
-    sequential within a (move, account code) group, so one group is always
-    matched by one task; a group is the lines of one move on one account.
+    Both sides hold ``(dst_move, code, line_id, debit, credit, balance)``. Lines with equal debit and
+    credit are paired first, the n-th target line by id with the n-th source line ('matched'). The target lines left over take
+    the source lines left over in the same way, with their amounts ('copied'). Further target lines are set to 0
+    ('zeroed', or 'kept' when they are 0 already), also those without a code.
     """
-    pending = None
-    for pdf in batches:
-        if pending is not None:
-            pdf = pd.concat([pending, pdf], ignore_index=True)
-        if pdf.empty:
-            continue
-        last_move, last_code = pdf["dst_move"].iloc[-1], pdf["code"].iloc[-1]
-        same_code = pdf["code"].isna() if pd.isna(last_code) else (pdf["code"] == last_code)
-        tail = (pdf["dst_move"] == last_move) & same_code
-        pending = pdf[tail]
-        ready = pdf[~tail]
-        if not ready.empty:
-            yield _match_frame(ready)
-    if pending is not None and not pending.empty:
-        yield _match_frame(pending)
+    side = lambda df, name: df.select("dst_move", "code", F.lit(name).alias("side"), "line_id", "debit", "credit", "balance")
+    lines = side(sources, "s").unionByName(side(targets, "t")).repartition("dst_move", "code")
+    group = ["dst_move", "code"]
+    source = F.when(F.col("side") == "s", F.struct("line_id", "debit", "credit", "balance"))
+
+    same = [*group, "debit", "credit"]
+    lines = lines.withColumn("place", F.row_number().over(Window.partitionBy(*same, "side").orderBy("line_id")))
+    equal = Window.partitionBy(*same, "place")
+    lines = lines.withColumn("equal", F.max(source).over(equal)).withColumn("paired", F.count("*").over(equal) == 2)
+
+    lines = lines.withColumn("place", F.row_number().over(Window.partitionBy(*group, "paired", "side").orderBy("line_id")))
+    lines = lines.withColumn("next", F.max(source).over(Window.partitionBy(*group, "paired", "place")))
+    taken = F.when(F.col("paired"), F.col("equal")).otherwise(F.col("next"))
+    empty = (F.col("debit") == 0) & (F.col("credit") == 0)
+    action = (
+        F.when(F.col("paired"), "matched").when(F.col("next").isNotNull(), "copied").when(empty, "kept").otherwise("zeroed")
+    )
+    amounts = [
+        F.when(action == "zeroed", F.lit(0)).when(action == "copied", F.col("next")[c]).otherwise(F.col(c)).cast(MONEY).alias(c)
+        for c in ("debit", "credit", "balance")
+    ]
+    return lines.where("side = 't'").select(F.col("line_id").alias("dst_line_id"), taken.line_id.alias("src_line_id"), action.alias("action"), *amounts)
 
 
 def match_ledger_lines(
@@ -273,18 +210,9 @@ def match_ledger_lines(
             F.col("dst_id").alias("account_id")
         )
         dst = dst.join(skip_dst, "account_id", "left_anti")
-    s = (
-        src.join(move_xw.select(F.col("src_id").alias("move_id"), F.col("dst_id").alias("dst_move")), "move_id")
-        .join(codes, "account_id")
-        .select("dst_move", "code", F.lit("s").alias("side"), F.col("id").alias("line_id"), "debit", "credit", "balance")
-    )
-    t = (
-        dst.join(move_xw.select(F.col("dst_id").alias("move_id")).distinct(), "move_id", "left_semi")
-        .join(dst_codes, "account_id", "left")
-        .select(F.col("move_id").alias("dst_move"), "code", F.lit("t").alias("side"), F.col("id").alias("line_id"),
-                "debit", "credit", "balance")
-    )
-    both = s.unionByName(t)
-    parts = int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    clustered = both.repartition(parts, "dst_move", "code").sortWithinPartitions("dst_move", "code", "side", "line_id")
-    return clustered.mapInPandas(_match_partitions, MATCH_SCHEMA)
+    amounts = ["debit", "credit", "balance"]
+    moves = move_xw.select(F.col("src_id").alias("move_id"), F.col("dst_id").alias("dst_move"))
+    sources = src.join(moves, "move_id").join(codes, "account_id").select("dst_move", "code", F.col("id").alias("line_id"), *amounts)
+    mapped = dst.join(moves.select(F.col("dst_move").alias("move_id")).distinct(), "move_id", "left_semi")
+    targets = mapped.join(dst_codes, "account_id", "left").select(F.col("move_id").alias("dst_move"), "code", F.col("id").alias("line_id"), *amounts)
+    return pair_lines(sources, targets)

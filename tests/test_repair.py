@@ -1,3 +1,4 @@
+import random
 from decimal import Decimal as D
 
 from helpers import data_dir
@@ -8,40 +9,31 @@ from recordbridge.plans import repair as P
 from recordbridge.sources.snapshot import read_table
 
 
-def test_greedy_match_in_id_order():
-    rows = [
-        # side, line_id, debit, credit, balance
-        ("s", 1, D("10.00"), D("0"), D("10.00")),
-        ("s", 2, D("20.00"), D("0"), D("20.00")),
-        ("s", 3, D("5.00"), D("0"), D("5.00")),
-        ("t", 11, D("20.005"), D("0"), D("20.00")),
-        ("t", 12, D("7.00"), D("0"), D("7.00")),
-        ("t", 13, D("9.00"), D("0"), D("9.00")),
-        ("t", 14, D("3.00"), D("0"), D("3.00")),
-        ("t", 15, D("0"), D("0"), D("0")),
-    ]
-    out = S._match_rows(rows)
-    got = [(r[0], r[1], r[2], float(r[3])) for r in out]
-    assert got == [
-        (11, 2, "matched", 20.005),
-        (12, 1, "copied", 10.0),
-        (13, 3, "copied", 5.0),
-        (14, None, "zeroed", 0.0),
-        (15, None, "kept", 0.0),
-    ]
-
-
-def test_batches_split_inside_a_group():
-    import pandas as pd
-    cols = ["dst_move", "code", "side", "line_id", "debit", "credit", "balance"]
-    rows = [(1, "a", "s", 1, D(5), D(0), D(5)), (1, "a", "t", 2, D(5), D(0), D(5)),
-            (1, None, "t", 3, D(1), D(0), D(1)), (2, "a", "s", 4, D(9), D(0), D(9)), (2, "a", "t", 5, D(7), D(0), D(7))]
-    whole = pd.concat(list(S._match_partitions(iter([pd.DataFrame(rows, columns=cols)]))))
-    for cut in range(1, len(rows)):
-        pieces = [pd.DataFrame(rows[:cut], columns=cols), pd.DataFrame(rows[cut:], columns=cols)]
-        split = pd.concat(list(S._match_partitions(iter(pieces))))
-        assert split.sort_values("dst_line_id").values.tolist() == whole.sort_values("dst_line_id").values.tolist()
-    assert sorted(whole["action"].tolist()) == ["copied", "matched", "zeroed"]
+LINE = "dst_move long, code string, line_id long, debit decimal(18,2), credit decimal(18,2), balance decimal(18,2)"
+
+
+def test_lines_pair_by_amount_then_by_id(spark):
+    line = lambda i, amount: (1, "a", i, D(amount), D(0), D(amount))
+    sources = spark.createDataFrame([line(1, "10"), line(2, "20"), line(3, "5")], LINE)
+    targets = spark.createDataFrame([line(11, "20"), line(12, "7"), line(13, "9"), line(14, "3"), line(15, "0")], LINE)
+    got = sorted((r.dst_line_id, r.src_line_id, r.action, r.debit) for r in S.pair_lines(sources, targets).collect())
+    assert got == [(11, 2, "matched", 20), (12, 1, "copied", 10), (13, 3, "copied", 5), (14, None, "zeroed", 0), (15, None, "kept", 0)]
+
+
+def test_pairs_on_random_groups(spark):
+    rng = random.Random(8)
+    draw = lambda first: [(m, rng.choice(["a", "b"]), first + i, D(rng.randint(0, 4)), D(0), D(0)) for i, m in enumerate(rng.choices(range(12), k=200))]
+    sources, targets = draw(0), draw(1000) + [(3, None, 5000, D(1), D(0), D(1))]
+    want, free = {}, {s[2]: s for s in sources}
+    for exact in (True, False):
+        for t in targets:
+            fits = [s for s in free.values() if s[:2] == t[:2] and (not exact or s[3] == t[3])]
+            if t[2] not in want and fits:
+                want[t[2]] = (min(fits, key=lambda s: s[2])[2], "matched" if exact else "copied")
+                del free[want[t[2]][0]]
+    want |= {t[2]: (None, "zeroed" if t[3] else "kept") for t in targets if t[2] not in want}
+    found = S.pair_lines(spark.createDataFrame(sources, LINE), spark.createDataFrame(targets, LINE)).collect()
+    assert {r.dst_line_id: (r.src_line_id, r.action) for r in found} == want
 
 
 def test_match_ledger_lines_covers_unmapped_target_lines(spark):
