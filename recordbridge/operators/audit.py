@@ -284,17 +284,21 @@ def spot_check(
 ) -> DataFrame:
     """Per key and column: expected and actual values and whether they agree within ``tolerance``.
 
-    Numeric columns agree within the tolerance, others by null-safe
-    equality. A key absent from ``actual`` is a mismatch with NULL actual.
+    Numeric columns agree within the tolerance, exactly where both sides are
+    decimals or integers; others by null-safe equality. A key absent from ``actual`` is a mismatch with NULL actual.
     """
     e = expected.select(key, *[F.col(c).alias(f"_e_{c}") for c in columns])
     a = actual.select(key, *[F.col(c).alias(f"_a_{c}") for c in columns]).withColumn("_present", F.lit(True))
     joined = e.join(a, key, "left")
-    numeric = {f.name for f in expected.schema.fields if f.dataType.typeName() in ("decimal", "double", "float", "long", "integer")}
+    kinds = {c: {df.schema[c].dataType.typeName() for df in (expected, actual)} for c in columns}
+    exact = {"decimal", "long", "integer"}
+    most = F.lit(str(tolerance)).cast("decimal(18,6)")
     parts = []
     for c in columns:
         ev, av = F.col(f"_e_{c}"), F.col(f"_a_{c}")
-        if c in numeric:
+        if kinds[c] <= exact:
+            same = (ev.isNull() & av.isNull()) | (F.abs(ev - av) <= most)
+        elif kinds[c] <= exact | {"double", "float"}:
             same = (ev.isNull() & av.isNull()) | (F.abs(ev.cast("double") - av.cast("double")) <= F.lit(tolerance))
         else:
             same = ev.eqNullSafe(av)

@@ -113,7 +113,6 @@ def migrate_messages(
     xw: DataFrame,
     start_id: int,
     default_subtype: int = 1,
-    record_models: Sequence[str] = ("sale.order", "account.move", "res.partner"),
 ) -> Migration:
     """Chatter of mapped records, remapped; new ids from ``start_id`` in source-id order.
 
@@ -123,9 +122,7 @@ def migrate_messages(
     ``default_subtype`` and a NULL ``create_date`` falls back to ``date``.
     """
     msgs = dedupe_exact(messages)
-    records = xw.filter(F.col("model").isin(*record_models)).groupBy("model", "src_id").agg(
-        F.max("dst_id").alias("_res_dst")
-    )
+    records = xw.groupBy("model", "src_id").agg(F.max("dst_id").alias("_res_dst"))
     kept = msgs.join(
         records.withColumnRenamed("model", "_rm").withColumnRenamed("src_id", "_rs"),
         (F.col("model") == F.col("_rm")) & (F.col("res_id") == F.col("_rs")),

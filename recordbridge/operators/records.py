@@ -33,8 +33,8 @@ def reattribute_messages(
     A message by ``admin_uid`` created at or after ``cutoff`` takes the
     ``create_uid`` and ``create_date`` of its record; ``owners`` maps a
     model name to its table, which must have ``id`` and ``create_date`` and
-    may have ``create_uid`` (else the creator stays). Other messages keep
-    their values. The owner rows of all models are unioned into one
+    may have ``create_uid``; messages of records without a known creator are left
+    as they are. Other messages keep their values. The owner rows of all models are unioned into one
     ``(model, id)`` lookup, joined once.
     """
     parts = []
@@ -51,7 +51,7 @@ def reattribute_messages(
     picked = (F.col("create_uid") == F.lit(admin_uid)) & (F.col("create_date") >= cutoff)
     cond = (F.col("model") == F.col("_om")) & (F.col("res_id") == F.col("_oid"))
     joined = messages.select("id", "model", "res_id", "create_uid", "create_date").join(lookup, cond, "left")
-    hit = picked & F.col("_oid").isNotNull()
+    hit = picked & F.col("_ouid").isNotNull()
     return joined.select(
         "id",
         F.when(hit, F.coalesce(F.col("_ouid"), F.col("create_uid"))).otherwise(F.col("create_uid")).alias("create_uid"),

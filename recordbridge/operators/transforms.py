@@ -78,14 +78,14 @@ def search_records(
     """
     matches = df.filter(where)
     total = matches.agg(F.count(F.lit(1)).alias("total"))
-    page = matches.select(*columns).orderBy(*order_columns(order))
+    # The total is one row; it rides along on a constant key of a broadcast hash join. Sorting comes last: a join keeps no order.
+    one = F.lit(1).alias("_one")
+    page = matches.select("*", one).join(F.broadcast(total.select("*", one)), "_one").orderBy(*order_columns(order))
     if offset:
         page = page.offset(offset)
     if limit:
         page = page.limit(limit)
-    # The total is one row; it rides along on a constant key of a broadcast hash join.
-    one = F.lit(1).alias("_one")
-    return page.select("*", one).join(F.broadcast(total.select("*", one)), "_one").drop("_one")
+    return page.select(*columns, "total")
 
 
 def filter_related(df: DataFrame, fk: str, related: DataFrame, where: Column, related_id: str = "id") -> DataFrame:

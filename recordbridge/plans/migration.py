@@ -208,8 +208,7 @@ WITH msgs AS (SELECT DISTINCT * FROM mail_message),
 xw AS (SELECT model, src_id, MAX(dst_id) AS dst_id FROM id_map GROUP BY model, src_id),
 kept AS (
   SELECT m.*, r.dst_id AS res_dst FROM msgs m
-  JOIN xw r ON r.model = m.model AND r.src_id = m.res_id
-  WHERE m.model IN ('sale.order', 'account.move', 'res.partner'))
+  JOIN xw r ON r.model = m.model AND r.src_id = m.res_id)
 SELECT k.id AS src_id, CAST(ROW_NUMBER() OVER (ORDER BY k.id) AS BIGINT) AS dst_id, k.model, k.res_dst AS res_id,
        COALESCE(a.dst_id, k.author_id) AS author_id, COALESCE(u.dst_id, k.create_uid) AS create_uid,
        CAST(COALESCE(k.subtype_id, 1) AS BIGINT) AS subtype_id, k.date, COALESCE(k.create_date, k.date) AS create_date,

@@ -76,3 +76,11 @@ def test_spot_check_tolerance(spark):
     a = spark.createDataFrame([(1, D("10.01"), "a"), (2, D("5.02"), "x")], "id bigint, amt decimal(18,2), s string")
     got = sorted((r.id, r.column, r.match) for r in A.spot_check(e, a, "id", ["amt", "s"]).collect())
     assert got == [(1, "amt", True), (1, "s", True), (2, "amt", False), (2, "s", False), (3, "amt", False), (3, "s", False)]
+
+
+def test_spot_check_tolerance_on_large_amounts(spark):
+    from decimal import Decimal as D
+    schema = "id bigint, amt decimal(18,2)"
+    e = spark.createDataFrame([(1, D("123456789.01")), (2, D("123456789.02"))], schema)
+    a = spark.createDataFrame([(1, D("123456789.00")), (2, D("123456789.00"))], schema)
+    assert sorted((r.id, r.match) for r in A.spot_check(e, a, "id", ["amt"]).collect()) == [(1, True), (2, False)]

@@ -57,3 +57,12 @@ def test_new_ids_never_collide(spark):
     xw = read_table(spark, folder, "id_map").filter(F.col("model") == "res.partner")
     new = P.allocate_partner_ids(spark, folder)
     assert new.join(xw, new["new_id"] == xw["dst_id"]).count() == 0
+
+
+def test_messages_of_any_mapped_model_migrate(spark):
+    from recordbridge.operators.migrate import migrate_messages
+
+    schema = "id bigint, model string, res_id bigint, author_id bigint, create_uid bigint, subtype_id bigint, date timestamp, create_date timestamp, body string, message_type string"
+    messages = spark.createDataFrame([(1, "stock.picking", 7, None, None, None, None, None, "x", "comment"), (2, "stock.picking", 8, None, None, None, None, None, "y", "comment")], schema)
+    xw = spark.createDataFrame([("stock.picking", 7, 70)], "model string, src_id bigint, dst_id bigint")
+    assert [(r.src_id, r.res_id) for r in migrate_messages(messages, xw, 1).rows.collect()] == [(1, 70)]

@@ -80,7 +80,7 @@ def test_reattribute_messages(spark):
     got = sorted(tuple(r) for r in out.collect())
     assert got == [
         (1, 11, dt.datetime(2021, 1, 1), True), (2, 7, dt.datetime(2025, 3, 1), False),
-        (3, 2, dt.datetime(2022, 2, 2), True), (4, 2, dt.datetime(2024, 3, 1), False),
+        (3, 2, dt.datetime(2025, 3, 1), False), (4, 2, dt.datetime(2024, 3, 1), False),
         (5, 2, dt.datetime(2025, 3, 1), False),
     ]
 

@@ -121,3 +121,13 @@ def test_export_json_round_trip(spark):
     assert parsed.exceptAll(moves).count() == 0 and moves.exceptAll(parsed).count() == 0
     sample = json.loads(out.first()["json"])
     assert set(sample) == set(moves.columns)
+
+
+def test_search_without_a_limit_keeps_the_order(spark):
+    from pyspark.sql import functions as F
+    from recordbridge.operators.transforms import search_records
+
+    rows = spark.range(5000).select("id", F.xxhash64("id").alias("key")).repartition(8)
+    found = search_records(rows, F.col("id") >= 0, ["id"], [("key", "desc")], limit=0).collect()
+    assert [r.id for r in found] == [r.id for r in sorted(rows.collect(), key=lambda r: -r.key)]
+    assert {r.total for r in found} == {5000}
