@@ -432,10 +432,11 @@ def material_consumption(
 
 
 def bom_overview(
-    boms: DataFrame, lines: DataFrame, products: DataFrame, name: str | None = None, n: int = 10
+    boms: DataFrame, lines: DataFrame, products: DataFrame, name: str | None = None, n: int = 10, components: DataFrame | None = None
 ) -> DataFrame:
     """The ``n`` highest-id BOMs whose product name matches, each with its components.
 
+    ``components (id, name)`` names the component variants; without it ``products`` does.
     Only ``n`` BOM ids survive the first step, so the component join and the
     per-BOM ``collect_list`` handle ``n`` small groups.
     """
@@ -444,7 +445,7 @@ def bom_overview(
     if name:
         picked = picked.filter(F.lower(F.col("product")).contains(name.lower()))
     picked = picked.orderBy(F.col("id").desc()).limit(n)
-    comp_names = products.select(F.col("id").alias("product_id"), F.col("name").alias("component"))
+    comp_names = (products if components is None else components).select(F.col("id").alias("product_id"), F.col("name").alias("component"))
     comps = (
         lines.join(picked.select(F.col("id").alias("bom_id")), "bom_id", "left_semi")
         .join(comp_names, "product_id", "left")

@@ -95,9 +95,12 @@ def test_restore_workflow_state(spark):
                                   "id bigint, state string, product_uom_qty double, date timestamp")
     dxw = spark.createDataFrame([(1, 101), (2, 102), (3, 103)], "src_id bigint, dst_id bigint")
     mxw = spark.createDataFrame([(11, 111), (12, 112), (13, 113)], "src_id bigint, dst_id bigint")
-    d, m = M.restore_workflow_state(docs, spark.range(100, 110), dxw, moves, spark.range(110, 120), mxw)
-    assert rows(d, "id", "state", "date_done") == [(101, "done", t), (103, "assigned", None)]
-    assert rows(m, "id", "state", "quantity", "picked") == [(111, "done", 5.0, True), (112, "done", None, False)]
+    there = dt.datetime(2023, 1, 1)
+    dst_docs = spark.createDataFrame([(101, None), (102, None), (103, there)], "id bigint, date_done timestamp")
+    dst_moves = spark.createDataFrame([(111, None, None), (112, 4.0, there), (113, None, None)], "id bigint, quantity double, date timestamp")
+    d, m = M.restore_workflow_state(docs, dst_docs, dxw, moves, dst_moves, mxw)
+    assert rows(d, "id", "state", "date_done") == [(101, "done", t), (103, "assigned", there)]
+    assert rows(m, "id", "state", "quantity", "picked") == [(111, "done", 5.0, True), (112, "done", 4.0, False)]
 
 
 def test_sync_links(spark):
