@@ -1,6 +1,6 @@
-"""Code-text analysis jobs over the text table of a snapshot folder.
+"""Code-text analysis jobs over the code snippets of a snapshot folder.
 
-The texts are the ``documents`` table ``(doc_id, text, ...)``, read whole.
+The texts are the ``code_history`` records, read whole.
 Each job applies one operator of ``recordbridge.operators.codetext`` to all
 of them:
 
@@ -23,17 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordbridge.operators import codetext as C
+from recordbridge.plans.operations import records
 from recordbridge.session import run_dir
-from recordbridge.sources.snapshot import read_table
 
-TEXTS = "documents"
 SIMILARITY_THRESHOLD = 0.7
 TOP_PATTERNS = 10
 
 
 def texts(spark: SparkSession, folder: str) -> DataFrame:
-    """``(id, text)`` of every text in the snapshot."""
-    return read_table(spark, folder, TEXTS).select(F.col("doc_id").alias("id"), "text")
+    """``(id, text)`` of every snippet in the snapshot."""
+    return records(spark, folder, "code_history").select("id", "text")
 
 
 def scan_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,8 +14,8 @@ FOLDERS = ["sf0.001", "odd"]
 
 
 def read_texts(folder):
-    t = pq.read_table(f"{data_dir(folder)}/documents.parquet", columns=["doc_id", "text"]).to_pylist()
-    return [(r["doc_id"], r["text"]) for r in t]
+    t = pq.read_table(f"{data_dir(folder)}/further_record.parquet", columns=["id", "text"], filters=[("kind", "=", "code_history")])
+    return [(r["id"], r["text"]) for r in t.to_pylist()]
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
