@@ -36,9 +36,10 @@ SIMILARITY = 75
 #: Values kept of each text.
 SKETCH = 32
 #: Share of the kept values that linked texts have in common at least. Each text may leave out so many of its most
-#: frequent values, less one, and still meets the other in a list. Of pairs at 0.75, less than one in 100,000 has fewer.
-COMMON = 0.6
-#: Pairs whose estimated similarity is lower are not compared in full; about one in 5,000 pairs at 0.75 is estimated so low.
+#: frequent values, less one, and still meets the other in a list. In simulated pairs at 0.75, also where one text holds all of
+#: the other, one in 30,000 has fewer.
+COMMON = 0.45
+#: Pairs whose estimated similarity is lower are not compared in full; about one in 12,000 pairs at 0.75 is estimated so low.
 ESTIMATE = 0.45
 #: Longest list whose classes meet pair by pair, and classes in a block of a longer one.
 SHORT_LIST = 48
