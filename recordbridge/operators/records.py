@@ -11,8 +11,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,45 +61,67 @@ def reattribute_messages(
     )
 
 
-_SUFFIX = r"^(.*)-([0-9]{1,9})$"
+#: A name that a clash can produce: another name followed by ``-R`` or a number from 2 on.
+_SUFFIXED = r"(?s)^(.*)-(R|[2-9]|[1-9][0-9]{1,8})\z"
+#: All such endings of a name.
+_SUFFIXES = r"(-(R|[2-9]|[1-9][0-9]{1,8}))+\z"
 
 
 def resolve_names(documents: DataFrame, proposals: DataFrame, group_col: str = "journal_id") -> DataFrame:
-    """``(id, name, conflict)`` for each document with a proposed name.
+    """``(id, name, clash, unresolved)`` for each document with a proposed name.
 
     ``documents`` holds ``(id, group_col, move_type, name)``; named rows are
-    the names already taken in their journal. ``proposals`` holds
-    ``(id, proposed)``. Within a journal and proposed name, documents are
-    taken in id order: the first takes the name if it is free; later
-    refunds take ``name-R``; later others take the free numeric suffixes
-    from 2 upwards, in order. The n-th free suffix is found from the taken
-    ones with a running count over a sort, not by trying numbers one by
-    one.
+    the names already taken in their journal (documents without a journal
+    share one). ``proposals`` holds ``(id, proposed)``. Documents are named in
+    id order: each takes its proposal if that is free; otherwise refunds take
+    ``name-R``, others the first free one of ``name-2``, ``name-3``, ...
+    ``clash`` tells that the proposal was taken, ``unresolved`` that a
+    refund's ``-R`` name was taken too.
+
+    A proposal can only meet names made from another one where one of the two
+    is the other with a suffix. Such documents are named one by one; all
+    others are ranked per proposal, spread over many tasks.
     """
-    taken = documents.filter(F.col("name").isNotNull() & ~F.col("name").isin("/", "")).select(group_col, "name")
+    group = [group_col, "base"]
+    documents = documents.withColumn(group_col, F.coalesce(F.col(group_col).cast("string"), F.lit("")))
+    taken = documents.filter(F.col("name").isNotNull() & ~F.col("name").isin("/", "")).select(group_col, "name").distinct()
+    taken = taken.withColumn("parent", F.regexp_extract("name", _SUFFIXED, 1)).withColumn("suffix", F.regexp_extract("name", _SUFFIXED, 2))
     rows = documents.select("id", group_col, "move_type").join(proposals, "id").select(
         "id", group_col, "move_type", F.col("proposed").alias("base")
     )
-    keys = rows.select(group_col, "base").distinct()
-    base_taken = taken.select(group_col, F.col("name").alias("base")).distinct().withColumn("_base_taken", F.lit(True))
-    suffixed = taken.select(
-        group_col,
-        F.regexp_extract("name", _SUFFIX, 1).alias("base"),
-        F.regexp_extract("name", _SUFFIX, 2).alias("_k"),
-    ).filter(F.col("_k") != "").select(group_col, "base", F.col("_k").cast("bigint").alias("k")).filter(F.col("k") >= 2)
-    suffixed = suffixed.join(keys, [group_col, "base"], "left_semi").distinct()
+    bases = rows.select(*group).distinct()
+    parents = bases.filter(F.col("base").rlike(_SUFFIXED)).withColumn("parent", F.regexp_extract("base", _SUFFIXED, 1))
+    pairs = parents.join(bases.withColumnRenamed("base", "parent"), [group_col, "parent"])
+    linked = pairs.select(group_col, F.explode(F.array("base", "parent")).alias("base")).distinct()
+    ranked = _names_by_rank(rows.join(linked, group, "left_anti"), taken, group)
+    return ranked.unionByName(_names_one_by_one(rows.join(linked, group, "left_semi"), taken, linked, group))
+
+
+def _names_by_rank(rows: DataFrame, taken: DataFrame, group: list[str]) -> DataFrame:
+    """Names where proposals do not meet each other.
+
+    The n-th free suffix is found from the taken ones with a running count
+    over a sort, not by trying numbers one by one.
+    """
+    keys = rows.select(*group).distinct()
+    base_taken = taken.select(group[0], F.col("name").alias("base")).withColumn("_base_taken", F.lit(True))
+    suffixed = taken.filter(F.col("suffix") != "").select(group[0], F.col("parent").alias("base"), "suffix")
+    suffixed = suffixed.join(keys, group, "left_semi")
+    refund_taken = suffixed.filter(F.col("suffix") == "R").select(*group).withColumn("_refund_taken", F.lit(True))
+    numbers = suffixed.filter(F.col("suffix") != "R").select(*group, F.col("suffix").cast("bigint").alias("k"))
 
     # Ranks within (journal, base) use range-partitioned running counts, so a
     # base shared by very many documents is spread over many tasks.
-    group = [group_col, "base"]
-    firsts = rows.groupBy(*group).agg(F.min("id").alias("_first_id"))
-    ranked = rows.join(base_taken, group, "left").join(firsts, group)
+    is_refund = F.coalesce(F.col("move_type").isin(*REFUND_TYPES), F.lit(False))
+    firsts = rows.groupBy(*group).agg(F.min("id").alias("_first_id")).join(base_taken, group, "left").join(refund_taken, group, "left")
     takes_base = (F.col("id") == F.col("_first_id")) & F.col("_base_taken").isNull()
-    ranked = ranked.withColumn("_takes_base", takes_base)
-    is_refund = F.col("move_type").isin(*REFUND_TYPES)
+    ranked = rows.join(firsts, group).withColumn("_takes_base", takes_base)
+    first_refunds = ranked.filter(~F.col("_takes_base") & is_refund & F.col("_refund_taken").isNull()).groupBy(*group).agg(
+        F.min("id").alias("id")
+    ).select("id", F.lit(True).alias("_takes_refund"))
     others = row_number_in_group(ranked.filter(~F.col("_takes_base") & ~is_refund).select(*group, "id"), group, ["id"], "r")
     # Free suffix number r is r + 1 + #{taken k whose gap (k - rank_k - 1) is below r}.
-    gaps = row_number_in_group(suffixed, group, ["k"], "_j").select(
+    gaps = row_number_in_group(numbers, group, ["k"], "_j").select(
         *group, (F.col("k") - F.col("_j") - 1).alias("_v"), F.lit(1).alias("_is_gap"), F.lit(None).cast("bigint").alias("id")
     )
     asks = others.select(*group, F.col("r").alias("_v"), F.lit(0).alias("_is_gap"), "id")
@@ -106,13 +129,53 @@ def resolve_names(documents: DataFrame, proposals: DataFrame, group_col: str = "
     numbered = running.filter(F.col("_is_gap") == 0).select(
         "id", (F.col("_v") + 1 + F.col("_below")).alias("_suffix")
     )
-    out = ranked.join(numbered, "id", "left")
+    out = ranked.join(numbered, "id", "left").join(first_refunds, "id", "left")
     name = (
         F.when(F.col("_takes_base"), F.col("base"))
         .when(is_refund, F.concat(F.col("base"), F.lit("-R")))
         .otherwise(F.concat(F.col("base"), F.lit("-"), F.col("_suffix").cast("string")))
     )
-    return out.select("id", name.alias("name"), (~F.col("_takes_base")).alias("conflict"))
+    clash = ~F.col("_takes_base")
+    return out.select("id", name.alias("name"), clash.alias("clash"), (clash & is_refund & F.col("_takes_refund").isNull()).alias("unresolved"))
+
+
+def _names_one_by_one(rows: DataFrame, taken: DataFrame, linked: DataFrame, group: list[str]) -> DataFrame:
+    """Names where proposals meet each other: one pass in id order per family of names.
+
+    A family is a journal's names that are equal without their suffixes. Its
+    taken names come first; Spark sorts, so only the names of one family are held.
+    """
+    near = taken.select(group[0], "name", F.explode(F.array("name", "parent")).alias("base")).join(linked, group, "left_semi")
+    known = near.select(group[0], F.lit(None).cast("bigint").alias("id"), F.lit(None).cast("string").alias("move_type"), F.col("name").alias("base"))
+    both = known.distinct().unionByName(rows.select(group[0], "id", "move_type", "base"))
+    both = both.select(F.col(group[0]).alias("journal"), F.regexp_replace("base", _SUFFIXES, "").alias("family"), "id", "move_type", "base")
+
+    def name_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        family, names, following = None, set(), {}
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                if family != (row["journal"], row["family"]):
+                    family, names, following = (row["journal"], row["family"]), set(), {}
+                base = name = row["base"]
+                if row["id"] is not None:
+                    clash, unresolved = base in names, False
+                    if clash and row["move_type"] in REFUND_TYPES:
+                        name = f"{base}-R"
+                        unresolved = name in names
+                    elif clash:
+                        k = following.get(base, 2)
+                        while f"{base}-{k}" in names:
+                            k += 1
+                        name, following[base] = f"{base}-{k}", k + 1
+                    out.append((row["id"], name, clash, unresolved))
+                names.add(name)
+            columns = list(zip(*out)) or [()] * 4
+            types = [pa.int64(), pa.string(), pa.bool_(), pa.bool_()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["id", "name", "clash", "unresolved"])
+
+    ordered = both.repartition("journal", "family").sortWithinPartitions("journal", "family", "id")
+    return ordered.mapInArrow(name_all, "id bigint, name string, clash boolean, unresolved boolean")
 
 
 def get_or_create(

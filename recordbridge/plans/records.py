@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from recordbridge.operators import ledger as L
 from recordbridge.operators import records as R
+from recordbridge.plans.migration import persist
+from recordbridge.session import run_dir
 from recordbridge.sources.snapshot import read_table
 
 ADMIN_UID = 2
@@ -24,24 +26,28 @@ def reattribute_messages(spark: SparkSession, folder: str, cutoff: dt.datetime =
     )
 
 
-JOURNAL_PREFIX = {1: "INV", 2: "BILL"}
+def proposed_names(targets: DataFrame, moves: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """``(id, proposed)``: the source move's name for each unnamed target invoice, bill or refund.
 
-
-def proposed_names(moves: DataFrame) -> DataFrame:
-    """``(id, proposed)`` for unnamed invoices and refunds with an origin: journal prefix and origin."""
-    prefix = F.lit("MISC")
-    for journal, code in JOURNAL_PREFIX.items():
-        prefix = F.when(F.col("journal_id") == journal, F.lit(code)).otherwise(prefix)
-    unnamed = moves.filter(
-        F.col("move_type").isin(*L.INVOICE_TYPES)
-        & (F.col("name").isNull() | F.col("name").isin("/", ""))
-        & F.col("invoice_origin").isNotNull()
-    )
-    return unnamed.select("id", F.concat(prefix, F.lit("/"), F.col("invoice_origin")).alias("proposed"))
+    Of several source moves the one with the highest id counts; without a name there, there is no proposal.
+    """
+    unnamed = targets.filter(
+        F.col("move_type").isin(*L.INVOICE_TYPES) & (F.col("name").isNull() | F.col("name").isin("/", ""))
+    ).select("id")
+    entries = crosswalk.filter(F.col("model") == "account.move").select("src_id", F.col("dst_id").alias("id"))
+    sources = entries.join(unnamed, "id", "left_semi").join(moves.select(F.col("id").alias("src_id"), "name"), "src_id")
+    named = sources.groupBy("id").agg(F.max_by("name", "src_id").alias("proposed"))
+    return named.filter(F.col("proposed").isNotNull() & ~F.col("proposed").isin("/", ""))
 
 
 def resolve_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Names for unnamed invoices and refunds, made unique within their journal."""
-    moves = read_table(spark, folder, "account_move")
-    documents = moves.select("id", "journal_id", "move_type", "name")
-    return R.resolve_names(documents, proposed_names(moves))
+    """Unnamed target invoices, bills and refunds get their source move's name, made unique within the journal.
+
+    Writes the named moves to the run folder, and apart from them those whose name still clashes.
+    """
+    targets = read_table(spark, folder, "target_account_move").select("id", "journal_id", "move_type", "name")
+    path = run_dir(spark, "resolve_name_conflicts")
+    proposals = proposed_names(targets, read_table(spark, folder, "account_move"), read_table(spark, folder, "id_map"))
+    named = persist(R.resolve_names(targets, persist(proposals, f"{path}/proposals")), f"{path}/named")
+    named.filter("unresolved").write.parquet(f"{path}/still_clashing")
+    return named

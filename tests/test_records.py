@@ -1,7 +1,8 @@
 import datetime as dt
 import random
 
-from helpers import data_dir
+import pytest
+from helpers import data_dir, duck_rows
 from pyspark.sql import functions as F
 
 from recordbridge.operators import records as R
@@ -67,6 +68,41 @@ def test_resolve_name_conflicts_job(spark):
     assert all(r.name and r.name != "/" for r in rows)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_unnamed_target_moves_take_their_source_names(spark, scale):
+    folder = data_dir(scale)
+    _, moves = duck_rows(folder, """
+        WITH s AS (SELECT m.dst_id, arg_max(a.name, a.id) AS name FROM id_map m JOIN account_move a ON a.id = m.src_id
+                   WHERE m.model = 'account.move' GROUP BY m.dst_id)
+        SELECT t.id, t.journal_id, t.move_type, t.name, s.name FROM target_account_move t LEFT JOIN s ON s.dst_id = t.id
+    """)
+    free = (None, "", "/")
+    named = [(j, n) for _, j, _, n, _ in moves if n not in free]
+    types = ("out_invoice", "in_invoice", "out_refund", "in_refund")
+    want = brute_force_names(named, [(i, j, t, s) for i, j, t, n, s in moves if n in free and s not in free and t in types])
+    assert {r.id: r.name for r in P.resolve_name_conflicts(spark, folder).collect()} == want
+    assert want
+
+
+def test_proposals_that_meet_each_other(spark):
+    rnd = random.Random(5)
+    named = [(1, "A-02"), (1, "A-3"), (1, "B"), (None, "A")]
+    names = ["A", "A-2", "A-2-2", "A-R", "B", "B-3", "C-4"]
+    unnamed = [(i, rnd.choice([1, None]), rnd.choice(["out_invoice", "in_refund"]), rnd.choice(names)) for i in range(100, 180)]
+    docs = spark.createDataFrame(
+        [(10 + n, j, "out_invoice", name) for n, (j, name) in enumerate(named)] + [(i, j, t, None) for i, j, t, _ in unnamed],
+        "id bigint, journal_id bigint, move_type string, name string",
+    )
+    props = spark.createDataFrame([(i, b) for i, _, _, b in unnamed], "id bigint, proposed string")
+    got = {r.id: r for r in R.resolve_names(docs, props).collect()}
+    assert {i: r.name for i, r in got.items()} == brute_force_names(named, [(i, j, t, b) for i, j, t, b in unnamed])
+    taken = set(named)
+    for i, j, _, base in unnamed:
+        assert got[i].clash == ((j, base) in taken)
+        assert got[i].unresolved == ((j, got[i].name) in taken)
+        taken.add((j, got[i].name))
+
+
 def test_reattribute_messages(spark):
     msgs = spark.createDataFrame(
         [(1, "account.move", 5, 2, dt.datetime(2025, 3, 1)), (2, "account.move", 5, 7, dt.datetime(2025, 3, 1)),
