@@ -7,6 +7,8 @@ the same results in plain SQL.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from recordbridge.functions import text as T
 from recordbridge.operators import crosswalk as X
 from recordbridge.operators import dedupe as D
 from recordbridge.plans.migration import persist
+from recordbridge.plans.operations import records
 from recordbridge.session import run_dir
 from recordbridge.sources.snapshot import read_table
 
@@ -260,21 +263,62 @@ def merge_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return persist(merged, f"{path}/product")
 
 
+#: The tables with a name for the records of each model: (table, kind of ``further_record``, label column).
+SOURCE_LABELS = {
+    "res.partner": ("partner", None, "name"),
+    "product.template": ("product", None, "name"),
+    "sale.order": ("sale_order", None, "name"),
+    "account.move": ("account_move", None, "name"),
+    "account.move.line": ("move_line", None, "name"),
+    "account.account": ("account_account", None, "name"),
+    "account.tax": ("account_tax", None, "name"),
+    "res.users": ("further_record", "res_users", "login"),
+}
+TARGET_LABELS = {
+    "account.move": ("target_account_move", None, "name"),
+    "account.move.line": ("target_move_line", None, "name"),
+    "res.users": ("further_record", "target_res_users", "login"),
+}
+
+
+def _labels(spark: SparkSession, folder: str, tables: dict[str, tuple[str, str | None, str]], side: str) -> DataFrame:
+    """``(model, <side>_id, <side>_label)`` of every record in ``tables``."""
+    parts = []
+    for model, (table, kind, label) in tables.items():
+        rows = records(spark, folder, kind) if kind else read_table(spark, folder, table)
+        parts.append(rows.select(F.lit(model).alias("model"), F.col("id").alias(f"{side}_id"), F.col(label).alias(f"{side}_label")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def mapping_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ledger-line mapping with the source and target labels; 'OK' when equal, else 'MAPPED'."""
-    entries = X.entries(_xw(spark, folder), "account.move.line")
-    src = read_table(spark, folder, "move_line").select(F.col("id").alias("src_id"), F.col("name").alias("src_label"))
-    dst = read_table(spark, folder, "target_move_line").select(F.col("id").alias("dst_id"), F.col("name").alias("dst_label"))
-    joined = entries.join(src, "src_id", "left").join(dst, "dst_id", "left")
+    """Each mapping of every model with the source and target labels; 'OK' when equal, else 'MAPPED'.
+
+    A label is NULL where the snapshot has no such record or no table of that model.
+    """
+    mappings = _xw(spark, folder).select("model", "src_id", "dst_id").distinct()
+    joined = mappings.join(_labels(spark, folder, SOURCE_LABELS, "src"), ["model", "src_id"], "left")
+    joined = joined.join(_labels(spark, folder, TARGET_LABELS, "dst"), ["model", "dst_id"], "left")
     status = F.when(F.col("src_label").eqNullSafe(F.col("dst_label")), F.lit("OK")).otherwise(F.lit("MAPPED"))
-    return joined.select(
-        F.lit("account.move.line").alias("model"), "src_id", "dst_id", "src_label", "dst_label", status.alias("status")
-    )
+    return joined.select("model", "src_id", "dst_id", "src_label", "dst_label", status.alias("status"))
 
 
 MAPPING_REPORT_SQL = """
-WITH e AS (SELECT src_id, MAX(dst_id) AS dst_id FROM id_map WHERE model = 'account.move.line' GROUP BY src_id)
-SELECT 'account.move.line' AS model, e.src_id, e.dst_id, s.name AS src_label, t.name AS dst_label,
+WITH s AS (
+  SELECT 'res.partner' AS model, id, name FROM partner
+  UNION ALL SELECT 'product.template', id, name FROM product
+  UNION ALL SELECT 'sale.order', id, name FROM sale_order
+  UNION ALL SELECT 'account.move', id, name FROM account_move
+  UNION ALL SELECT 'account.move.line', id, name FROM move_line
+  UNION ALL SELECT 'account.account', id, name FROM account_account
+  UNION ALL SELECT 'account.tax', id, name FROM account_tax
+  UNION ALL SELECT 'res.users', id, login FROM further_record WHERE kind = 'res_users'
+), t AS (
+  SELECT 'account.move' AS model, id, name FROM target_account_move
+  UNION ALL SELECT 'account.move.line', id, name FROM target_move_line
+  UNION ALL SELECT 'res.users', id, login FROM further_record WHERE kind = 'target_res_users'
+)
+SELECT e.model, e.src_id, e.dst_id, s.name AS src_label, t.name AS dst_label,
        CASE WHEN s.name IS NOT DISTINCT FROM t.name THEN 'OK' ELSE 'MAPPED' END AS status
-FROM e LEFT JOIN move_line s ON s.id = e.src_id LEFT JOIN target_move_line t ON t.id = e.dst_id
+FROM (SELECT DISTINCT model, src_id, dst_id FROM id_map) e
+LEFT JOIN s ON s.model = e.model AND s.id = e.src_id LEFT JOIN t ON t.model = e.model AND t.id = e.dst_id
 """

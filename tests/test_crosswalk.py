@@ -74,3 +74,11 @@ def test_hot_key_group(spark):
     groups = D.find_product_duplicates(rows)
     stats = groups.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("survivor_id").alias("s")).collect()
     assert [(r.key, r.n, r.s) for r in stats] == [("HOT", 1334, 1)]
+
+
+def test_mapping_report_covers_every_model(spark):
+    folder = data_dir("sf0.001")
+    crosswalk = spark.read.parquet(f"{folder}/id_map.parquet")
+    report = P.mapping_report(spark, folder)
+    assert {tuple(r) for r in report.groupBy("model").count().collect()} == {tuple(r) for r in crosswalk.groupBy("model").count().collect()}
+    assert report.filter("src_label is not null").select("model").distinct().count() == 8
