@@ -179,24 +179,14 @@ SELECT k.id, k.kind, k.key, g.survivor_id, CAST(g.group_size AS BIGINT) AS group
 
 
 def find_variant_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Products that become variants of one target template and carry the same trimmed code.
-
-    Each mapped product turns into a variant of the template it maps to;
-    where the crosswalk merged several products into one template, two of
-    them with one code are duplicate variants in the new version.
-    """
-    templates = X.entries(_xw(spark, folder), "product.template").select(
-        F.col("src_id").alias("id"), F.col("dst_id").alias("product_tmpl_id")
-    )
-    variants = read_table(spark, folder, "product").select("id", "default_code").join(templates, "id")
-    return D.find_variant_duplicates(variants)
+    """Variants of one template that carry the same trimmed code, archived ones included."""
+    return D.find_variant_duplicates(records(spark, folder, "product_product"))
 
 
 FIND_VARIANT_DUPLICATES_SQL = r"""
-WITH t AS (SELECT src_id, MAX(dst_id) AS product_tmpl_id FROM id_map WHERE model = 'product.template' GROUP BY src_id),
-k AS (
-  SELECT p.id, t.product_tmpl_id, trim(p.default_code) AS code FROM product p JOIN t ON t.src_id = p.id
-  WHERE NOT regexp_full_match(COALESCE(p.default_code, ''), '\s*')
+WITH k AS (
+  SELECT id, product_tmpl_id, regexp_replace(default_code, '^\s+|\s+$', '', 'g') AS code FROM further_record
+  WHERE kind = 'product_product' AND product_tmpl_id IS NOT NULL AND NOT regexp_full_match(COALESCE(default_code, ''), '\s*')
 ), g AS (
   SELECT product_tmpl_id, code, MIN(id) AS survivor_id, COUNT(*) AS group_size FROM k
   GROUP BY product_tmpl_id, code HAVING COUNT(*) > 1

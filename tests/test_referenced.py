@@ -14,6 +14,10 @@ def test_find_variant_duplicates(spark, scale):
     assert_same_rows(crosswalk.find_variant_duplicates(spark, folder), folder, crosswalk.FIND_VARIANT_DUPLICATES_SQL)
 
 
+def test_variants_sharing_a_code_are_found(spark):
+    assert crosswalk.find_variant_duplicates(spark, data_dir("odd")).count() > 0
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_backfill_referenced(spark, scale):
     folder = data_dir(scale)
@@ -25,8 +29,8 @@ def test_variant_duplicates_by_hand(spark):
     from recordbridge.operators import dedupe as D
 
     variants = spark.createDataFrame(
-        [(1, 10, "A1"), (2, 10, "A1 "), (3, 10, " "), (4, 10, None), (5, 11, "A1"), (6, None, "A1"), (7, 10, "a1"), (8, 10, "A1")],
+        [(1, 10, "A1"), (2, 10, "A1 "), (3, 10, " "), (4, 10, None), (5, 11, "A1"), (6, None, "A1"), (7, 10, "a1"), (8, 10, "A1"), (9, 12, "B\t"), (10, 12, "B")],
         "id bigint, product_tmpl_id bigint, default_code string",
     )
     got = sorted(tuple(r) for r in D.find_variant_duplicates(variants).collect())
-    assert got == [(1, 10, "A1", 1, 3), (2, 10, "A1", 1, 3), (8, 10, "A1", 1, 3)]
+    assert got == [(1, 10, "A1", 1, 3), (2, 10, "A1", 1, 3), (8, 10, "A1", 1, 3), (9, 12, "B", 9, 2), (10, 12, "B", 9, 2)]
