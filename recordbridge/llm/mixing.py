@@ -4,16 +4,18 @@ Each source gets a share of the wanted words by weight, but no more than its
 texts may be repeated. Every document is first taken as many whole times as its
 source's target surely asks for. The rest of the target is drawn from the source's
 documents in Pareto order: random odds divided by inclusion odds, smallest first,
-where inclusion odds rise with a document's length. The order is cut where the
-words reach the target, so the sample's size is fixed although chances differ; long
-documents tend to come first, and short ones close the gap.
+where inclusion odds rise with a document's length. A document longer than the words
+still needed is left out and the next ones are tried, so the sample's size is fixed although
+chances differ; long documents tend to come first, and short ones close the gap.
 
-A source of any size is cut by sums over narrow ranges of the order, never by
-sorting the whole source in one task.
+Where the words get near the target is found by sums over narrow ranges of the order, and only
+documents from there on are tried one by one, never a whole source in one task.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -25,6 +27,11 @@ from recordbridge.operators.joins import bounded_broadcast
 ORDER_SCALE = 2.0**30
 #: Bits of the order within a range; an e-fold has 256 ranges.
 RANGE_BITS = 22
+#: Documents are tried one by one in batches of so many times the words still needed, or of so many documents if that is more.
+BATCH_GAPS = 4
+BATCH_DOCS = 200
+
+_STEPS = "array<struct<after: bigint, until: bigint, most: double>>"
 
 
 def word_count(text: Column) -> Column:
@@ -87,17 +94,23 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: floa
 
     placed = _placed(docs, plan, seed).where("place is not null").select("of", "need", "size", "place", "range")
     running = Window.partitionBy("of").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = placed.groupBy("of", "need", "range").agg(F.sum("size").alias("words"))
-    ranges = ranges.withColumn("before", F.coalesce(F.sum("words").over(running), F.lit(0)))
-    last = stored(ranges.where("before <= need and before + words > need").select("of", "range", "before"), "last-ranges")
-
-    # Only the range that the target falls into is looked at document by document.
-    edge = placed.join(bounded_broadcast(last.withColumnRenamed("of", "at")), ["range"]).where(_same("of", "at"))
-    edge = edge.withColumn("until", F.col("before") + F.sum("size").over(Window.partitionBy("of").orderBy("place")))
-    cut = edge.groupBy("of").agg(
-        F.max("range").alias("last_range"), F.max(F.when(F.col("until") <= F.col("need"), F.col("place"))).alias("last_place"),
-        (F.first("need") - F.coalesce(F.max(F.when(F.col("until") <= F.col("need"), F.col("until"))), F.first("before"))).alias("gap"),
-    )
+    before = lambda c: F.coalesce(F.sum(c).over(running), F.lit(0))
+    ranges = placed.groupBy("of", "need", "range").agg(F.sum("size").alias("words")).withColumn("before", before("words"))
+    last = ranges.where("before <= need and before + words > need").select("of", F.col("range").alias("last_range"), (F.col("need") - F.col("before")).alias("gap"))
+    last = stored(last, "last-ranges")
+
+    # From that range on, documents are tried in order, until none is left that fits.
+    tries = [last.select("of", (F.shiftleft("last_range", RANGE_BITS) - 1).alias("after"), "gap", F.array().cast(_STEPS).alias("steps"))]
+    while not tries[-1].isEmpty():
+        at = tries[-1].select(F.col("of").alias("at"), "after", "gap")
+        fits = placed.join(bounded_broadcast(at), _same("of", "at")).where("place > after and size <= gap")
+        ranges = fits.groupBy("of", "gap", "range").agg(F.sum("size").alias("words"), F.count("*").alias("docs"))
+        near = (before("words") <= BATCH_GAPS * F.col("gap")) | (before("docs") < BATCH_DOCS)
+        near = ranges.withColumn("near", near).where("near").groupBy(F.col("of").alias("in")).agg(F.max("range").alias("until"))
+        batch = fits.join(bounded_broadcast(near), _same("of", "in")).where("range <= until")
+        tries.append(stored(_fill(batch), "filled-gaps"))
+    steps = reduce(DataFrame.unionByName, tries).groupBy(F.col("of").alias("at")).agg(F.flatten(F.collect_list("steps")).alias("steps"), F.min("gap").alias("gap"))
+    cut = last.select("of", "last_range").join(steps, _same("of", "at")).drop("at")
     plan = stored(plan.join(cut.withColumnRenamed("of", "at"), _same("of", "at"), "left").drop("at"), "source-cuts")
 
     left = _placed(docs, plan, seed).where("place is not null and gap is not null").where(~_drawn())
@@ -106,17 +119,43 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: floa
     return stored(plan.join(extra.withColumnRenamed("of", "at"), _same("of", "at"), "left").drop("at"), "mix-plan")
 
 
+def _fill(batch: DataFrame) -> DataFrame:
+    """Try the documents of ``batch (of, place, size, after, gap)`` in order and take each that fits the gap left by those before.
+
+    ``steps`` says which ones were taken: those with a place above ``after`` up to ``until`` and at most ``most`` words.
+    """
+    units = batch.groupBy("of", "after", "gap", "place").agg(F.max("size").alias("size"), F.sum("size").alias("words"))
+    tried = units.groupBy("of", "after", "gap").agg(F.array_sort(F.collect_list(F.struct("place", "size", "words"))).alias("docs"))
+    step = lambda s, until: F.array(F.struct(s["after"].alias("after"), until.alias("until"), s["most"].alias("most")))
+    start = F.struct("after", F.col("gap").alias("most"), "gap", F.array().cast(_STEPS).alias("steps"))
+
+    def each(s: Column, doc: Column) -> Column:
+        fits = doc["words"] <= s["gap"]
+        split = ~fits & (doc["size"] <= s["most"])
+        return F.struct(
+            F.when(split, doc["place"]).otherwise(s["after"]).alias("after"),
+            F.when(split, s["gap"]).otherwise(s["most"]).alias("most"),
+            F.when(fits, s["gap"] - doc["words"]).otherwise(s["gap"]).alias("gap"),
+            F.when(split, F.concat(s["steps"], step(s, doc["place"] - 1))).otherwise(s["steps"]).alias("steps"),
+        )
+
+    end = F.element_at("docs", -1)["place"]
+    filled = tried.select("of", end.alias("end"), F.aggregate("docs", start, each).alias("s"))
+    return filled.select("of", F.col("end").alias("after"), "s.gap", F.concat("s.steps", step(F.col("s"), F.col("end"))).alias("steps"))
+
+
 def _drawn() -> Column:
-    """Documents before the cut; a source without a cut is drawn in full."""
+    """Documents before the last range and those taken from there on; a source without a last range is drawn in full."""
     before = F.col("last_range").isNull() | (F.col("range") < F.col("last_range"))
-    return before | F.coalesce(F.col("place") <= F.col("last_place"), F.lit(False)) & (F.col("range") == F.col("last_range"))
+    taken = lambda s: (F.col("place") > s["after"]) & (F.col("place") <= s["until"]) & (F.col("size") <= s["most"])
+    return before | F.coalesce(F.exists("steps", taken), F.lit(False))
 
 
 def mix_sources(docs: DataFrame, plan: DataFrame, seed: int = 17) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies`` to ``docs (doc_id, source, size, ...)`` by a plan of ``plan_mix``.
 
-    The words taken from a source, ``copies * size`` summed, come close to its target: after the cut the
-    document that fits the gap best is added. The choice depends on ids, sizes and ``seed`` only, so reruns
+    The words taken from a source, ``copies * size`` summed, come close to its target: when no document fits into the
+    gap any more, the one that comes nearest to it is added if that helps. The choice depends on ids, sizes and ``seed`` only, so reruns
     agree, and repeated rows are taken alike. A document without words adds nothing; it is taken
     only as often as its whole source is. Further columns pass through.
     """

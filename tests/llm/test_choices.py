@@ -32,6 +32,14 @@ def test_mix_reaches_targets(spark):
     assert mixed.sort_values(order)["copies"].tolist() == again.sort_values(order)["copies"].tolist()
 
 
+def test_mix_goes_on_after_a_long_document(spark):
+    # Made-up sizes: one document is as long as all others together.
+    docs = spark.createDataFrame([(0, "a", 500_000), *((i, "a", 400) for i in range(1, 1251))], "doc_id long, source string, size long")
+    for seed in range(4):
+        mixed = mix_sources(docs, plan_mix(docs, repeating_weights(docs, [1]), share=0.45, seed=seed), seed).toPandas()
+        assert abs((mixed["copies"] * mixed["size"]).sum() - 450_000) <= 200
+
+
 def test_mix_of_empty_texts(spark, no_docs, docs):
     sizes = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     assert sizes.where("doc_id in (12, 13)").agg(F.sum("size")).first()[0] == 0
