@@ -43,6 +43,8 @@ SMALL_SHARD_BYTES = 1 << 20
 PART_KEYS = 1 << 16
 #: Encoded words that a Python worker remembers; beyond that it starts afresh, which costs time only.
 REMEMBERED = 500_000
+#: Marks that end a word without being part of it.
+SENTENCE_MARKS = {b".", b",", b";", b":", b"!", b"?"}
 #: Bytes of ids in one batch of results.
 BATCH_BYTES = 1 << 23
 
@@ -61,8 +63,8 @@ class _Numbers(dict):
 class WordEncoder:
     """Encodes texts word by word, each new word once.
 
-    This fits vocabularies that drop white space and never join what it parts. Words are cut at ASCII white space and
-    written in lower case when the vocabulary ignores case.
+    This fits vocabularies that drop white space, never join what it parts, and encode a sentence mark apart from the letter before
+    it. Words are cut at ASCII white space and written in lower case when the vocabulary ignores case.
     """
 
     def __init__(self, vocabulary: str, remembered: int = REMEMBERED):
@@ -70,20 +72,52 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.folds = self.tokenizer.encode("A").ids == self.tokenizer.encode("a").ids
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         self.remembered = remembered
         self._forget()
 
     def _forget(self) -> None:
-        self.known, self.ids, self.sizes = _Numbers(), [np.zeros(0, self.dtype)], [np.zeros(0, np.int64)]
+        # Word n has the ids from starts[n] on, sizes[n] of them.
+        self.known, self.ids = _Numbers(), np.zeros(0, self.dtype)
+        self.starts = self.sizes = np.zeros(0, np.int64)
+
+    def _ids_of(self, numbers: np.ndarray) -> np.ndarray:
+        n = self.sizes[numbers]
+        ends = np.cumsum(n)
+        return self.ids[np.repeat(self.starts[numbers] - ends + n, n) + np.arange(ends[-1] if len(n) else 0)]
+
+    def _add(self, numbers: list[int], ids: np.ndarray, sizes: np.ndarray) -> None:
+        self.starts[numbers], self.sizes[numbers] = len(self.ids) + np.cumsum(sizes) - sizes, sizes
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and how many each has."""
+        found = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return np.array(found.ids, self.dtype), np.bincount(np.array(found.word_ids, np.int64), minlength=len(words))
+
+    def _encode_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of plain letters, in one text if the vocabulary marks where words end."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, self.dtype)
+        ends = np.flatnonzero(self.ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._encode_words(words)
 
     def _learn(self) -> None:
-        done = sum(map(len, self.sizes))
-        new = [w.decode() for w in list(self.known)[done:]]
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            found = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            self.ids.append(np.array(found.ids, self.dtype))
-            self.sizes.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
+        known, done = self.known, len(self.starts)
+        marked, letters, others = [], [], []
+        for n, w in enumerate(list(known)[done:], done):
+            (letters if w.isalpha() else marked if w[-1:] in SENTENCE_MARKS and w[-2:-1].isalpha() else others).append((n, w))
+        known_before = len(known)
+        halves = np.array([(known[w[:-1]], known[w[-1:]]) for _, w in marked], np.int64).reshape(-1, 2)
+        for n, w in enumerate(list(known)[known_before:], known_before):
+            (letters if w.isalpha() else others).append((n, w))
+        self.starts, self.sizes = (np.append(x, np.zeros(len(known) - done, np.int64)) for x in (self.starts, self.sizes))
+        for words, encoded in ((letters, self._encode_letters), (others, self._encode_words)):
+            for at in range(0, len(words), 10_000):
+                some = words[at : at + 10_000]
+                self._add([n for n, _ in some], *encoded([w.decode() for _, w in some]))
+        self._add([n for n, _ in marked], self._ids_of(halves.ravel()), self.sizes[halves].sum(1))
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         if len(self.known) > self.remembered:
@@ -91,15 +125,7 @@ class WordEncoder:
         number = self.known.__getitem__
         numbers = [np.fromiter(map(number, (t.lower() if self.folds else t).split()), np.int64) for t in texts]
         self._learn()
-        self.ids, self.sizes = [np.concatenate(self.ids)], [np.concatenate(self.sizes)]
-        [ids], [sizes] = self.ids, self.sizes
-        starts = np.cumsum(sizes) - sizes
-        out = []
-        for at in numbers:
-            n = sizes[at]
-            ends = np.cumsum(n)
-            out.append(ids[np.repeat(starts[at] - ends + n, n) + np.arange(ends[-1] if len(n) else 0)])
-        return out
+        return [self._ids_of(n) for n in numbers]
 
 
 #: One encoder for each Python worker, which Spark uses for many tasks.
