@@ -10,7 +10,9 @@ rounds. What patterns of high confidence lead to is added as personal data, alth
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +34,8 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 # Looser forms that only context can confirm.
-_NUMBER = re.compile(r"(?<!\w)[0-9(][0-9().\x20/-]{5,}[0-9](?!\w)")
+_NUMBER_RUN = re.compile(r"[0-9().\x20/-]{7,}")
+_NUMBER_START = re.compile(r"(?<!\w)[0-9(]")
 _SPELLED = re.compile(r"[A-Za-z0-9._%+-]{1,64}\x20?(?:@|[\[(]at[\])])\x20?[A-Za-z0-9-]{1,64}(?:\x20?(?:\.|[\[(]dot[\])])\x20?[A-Za-z0-9-]{1,64})*", re.I)
 _WORD = re.compile(r"[^\W\d_]+")
 
@@ -74,16 +77,30 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
     return found
 
 
+def numbers(text: str) -> Iterator[tuple[int, int]]:
+    """Runs of digits and the marks between them, from a digit or bracket to a digit, not within a word. Each run is read once."""
+    for run in _NUMBER_RUN.finditer(text):
+        first = _NUMBER_START.search(text, *run.span())
+        end = run.end()
+        if text[end - 1].isdigit() and (text[end : end + 1].isalnum() or text[end : end + 1] == "_"):
+            end = run.start() + len(run[0].rstrip("0123456789"))
+        end = run.start() + len(text[run.start() : end].rstrip("(). /-"))
+        if first and end - first.start() >= 7:
+            yield first.start(), end
+
+
 def _looser(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
     """Spans of similar shape that the fixed patterns leave out."""
     spans = [(0, *m.span()) for m in _SPELLED.finditer(text)] if "@" in text or re.search(r"[\[(]at[\])]", text, re.I) else []
     if _DIGIT.search(text):
-        for m in _NUMBER.finditer(text):
-            n = sum(c.isdigit() for c in m[0])
+        for start, end in numbers(text):
+            n = sum(c.isdigit() for c in text[start:end])
             if n >= 7:
-                spans.append((1 if m[0].count(".") == 3 and n <= 12 else 3 if n <= 12 else 2, *m.span()))
+                spans.append((1 if text.count(".", start, end) == 3 and n <= 12 else 3 if n <= 12 else 2, start, end))
+    taken = sorted((a, b) for _, a, b in found)
+    reach = [0, *accumulate((b for _, b in taken), max)]  # the furthest end of the first n taken spans
     for kind, start, end in spans:
-        if all(end <= a or start >= b for _, a, b in found):
+        if reach[bisect_left(taken, (end,))] <= start:
             yield kind, start, end
 
 

@@ -7,8 +7,8 @@ unlabelled ones less the prior times the risk on the toxic ones. That estimate i
 kept from going below zero, which would reward overfitting.
 
 A text is described by how its words begin: their first three to eight bytes,
-A-Z read as a-z. So inflected and compound words share features and no language
-is special.
+A-Z read as a-z. So inflected and compound words share features. Scripts that put no spaces between words, such as
+Chinese, Japanese and Thai, write three bytes for a character; there, a beginning is taken from every character on.
 """
 
 from __future__ import annotations
@@ -45,7 +45,9 @@ _SLOTS = 1 << 22
 def beginnings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All word beginnings of a block of texts, each as one number, and where each word starts."""
     starts, ends, _ = word_bounds(data, offsets, _OTHER)
-    size = ends - starts
+    inner = np.setdiff1d(np.flatnonzero((data[1:] >= 0xE0) & (data[:-1] >= 0x80)) + 1, starts, assume_unique=True)
+    size = np.concatenate([ends - starts, ends[np.searchsorted(starts, inner, "right") - 1] - inner])
+    starts = np.concatenate([starts, inner])
     folded = _FOLD[np.concatenate([data, np.zeros(8, np.uint8)])]
     whole = np.zeros(len(starts), np.uint64)
     for k in range(8):

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -11,9 +12,10 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from recordbridge.llm.near_duplicates import _compare_block, near_duplicates
-from recordbridge.llm.personal_data import KINDS, emails, fixed_spans, masked, personal_data
+from recordbridge.llm.personal_data import KINDS, emails, fixed_spans, masked, numbers, personal_data
 from recordbridge.llm.repeated_passages import remove_repeats
 from recordbridge.llm.tokenizing import PATTERN, RANK_FILE, rank_path
+from recordbridge.llm.toxicity import beginnings
 from recordbridge.llm.tokens import decode, encode, read_ranks
 
 
@@ -110,3 +112,24 @@ def test_empty_tables(job, no_docs):
 
 def test_tokens_of_an_empty_table(spark, no_docs):
     assert encode(no_docs, read_ranks(spark, rank_path()), PATTERN).collect() == []
+
+
+def test_numbers_against_their_pattern():
+    pattern = re.compile(r"(?<!\w)[0-9(][0-9().\x20/-]{5,}[0-9](?!\w)")
+    rng = random.Random(1)
+    for _ in range(20_000):
+        text = "".join(rng.choice("0123456789()..  /-a_é") for _ in range(rng.randint(5, 40)))
+        assert list(numbers(text)) == [m.span() for m in pattern.finditer(text)], text
+
+
+def test_long_runs_take_linear_time():
+    start = time.perf_counter()
+    for text in ("1" + "(" * 1_000_000, "(1" * 500_000):
+        list(numbers(text))
+    assert time.perf_counter() - start < 5
+
+
+def test_beginnings_in_text_without_spaces():
+    text = "今日は良い天気".encode()
+    found = set(beginnings(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[1].tolist())
+    assert found == set(range(0, len(text), 3))
