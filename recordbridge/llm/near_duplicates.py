@@ -27,7 +27,7 @@ from pyspark.sql.window import Window
 
 from recordbridge.llm.components import components
 from recordbridge.llm.storage import stored
-from recordbridge.llm.text import mix, shingle_sets
+from recordbridge.llm.text import give_back_memory, mix, shingle_sets
 
 #: Words in a shingle.
 SHINGLE_WORDS = 5
@@ -39,8 +39,8 @@ SKETCH = 32
 #: frequent values, less one, and still meets the other in a list. In simulated pairs at 0.75, also where one text holds all of
 #: the other, one in 30,000 has fewer.
 COMMON = 0.45
-#: Pairs whose estimated similarity is lower are not compared in full; about one in 12,000 pairs at 0.75 is estimated so low.
-ESTIMATE = 0.45
+#: Pairs whose estimated similarity is lower are not compared in full; about one in four million pairs at 0.75 is estimated so low.
+ESTIMATE = 0.34
 #: Longest list whose classes meet pair by pair, and classes in a block of a longer one.
 SHORT_LIST = 48
 BLOCK_CLASSES = 1024
@@ -76,6 +76,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         packed = pa.array([tool.compress(x.as_buffer()) for x in batch.column("text")], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), packed], names=["doc_id", "text_key", "packed"])
+        give_back_memory()
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], words: int, hundredths: int) -> Iterator[pa.RecordBatch]:

@@ -7,6 +7,7 @@ works on a block of texts at once, so no word becomes a Python object.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,6 +47,16 @@ _UP = _powers(_BASE, BLOCK_BYTES)
 _DOWN = _powers(_BASE_INVERSE, BLOCK_BYTES)
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system; Spark reuses its Python workers, whatever they hold."""
+    pa.default_memory_pool().release_unused()
+    if _trim:  # only the GNU library has it
+        _trim(0)
+
+
 def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Split a binary column without nulls into ``(first row, end row, bytes, offsets)``."""
     if not len(column):
@@ -59,7 +70,7 @@ def text_blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tupl
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + max_bytes, "right")) - 1)
         yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
-    pa.default_memory_pool().release_unused()  # Spark reuses its Python workers, whatever they hold
+    give_back_memory()
 
 
 def word_bounds(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

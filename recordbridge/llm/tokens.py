@@ -29,6 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordbridge.llm.text import give_back_memory
+
 #: Characters of text in a block; a longer single text forms a block of its own.
 BLOCK_CHARS = 12_000_000
 #: Parts that a block's words are split into by hash, and so the most tasks that encode words.
@@ -96,6 +98,7 @@ def _pack(batches: Iterator[pa.RecordBatch], pattern: str, block_chars: int) ->
             size += len(text)
             if size >= block_chars:
                 yield from full()
+                give_back_memory()
                 block, ids, numbers, known, size = block + 1, [], [], {}, 0
     if ids:
         yield from full()
@@ -129,6 +132,7 @@ def _assemble(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
         n = size_of[at]
         ends = np.cumsum(n)
         out.append(values[np.repeat(starts[at] - ends + n, n) + np.arange(ends[-1] if len(n) else 0)].astype("<i4").tobytes())
+    give_back_memory()
     return pd.DataFrame({"doc_id": texts["doc_id"].astype("Int64"), "ids": out})
 
 
