@@ -239,9 +239,9 @@ def derive_group_crosswalk(src_edges: DataFrame, dst_edges: DataFrame, line_xw:
 
     An edge is a settlement ``(id, debit_move_id, credit_move_id,
     full_reconcile_id)``. Both endpoints are mapped through the line
-    crosswalk; the target edge with the same pair supplies the target group.
-    Per source group the highest source edge id decides. Returns
-    ``(src_id, dst_id)`` group pairs.
+    crosswalk; the target edge with the same pair, the one with the highest id
+    of several, supplies the target group. Per source group the highest source
+    edge id decides. Returns ``(src_group_id, dst_group_id)``.
     """
     lx = line_xw.select("src_id", "dst_id")
     mapped = (
@@ -253,13 +253,12 @@ def derive_group_crosswalk(src_edges: DataFrame, dst_edges: DataFrame, line_xw:
     target = (
         dst_edges.filter(F.col("full_reconcile_id").isNotNull())
         .groupBy(F.col("debit_move_id").alias("_d"), F.col("credit_move_id").alias("_c"))
-        .agg(F.max("full_reconcile_id").alias("dst_group"))
+        .agg(F.max_by("full_reconcile_id", "id").alias("dst_group"))
     )
     return (
         mapped.join(target, ["_d", "_c"])
-        .groupBy("src_group")
-        .agg(F.max_by("dst_group", "id").alias("dst_id"))
-        .select(F.col("src_group").alias("src_id"), "dst_id")
+        .groupBy(F.col("src_group").alias("src_group_id"))
+        .agg(F.max_by("dst_group", "id").alias("dst_group_id"))
     )
 
 

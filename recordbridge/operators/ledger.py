@@ -166,19 +166,26 @@ def _lowest_per_move(lines: DataFrame) -> DataFrame:
     )
 
 
+def posted_invoices(moves: DataFrame) -> DataFrame:
+    """``(move_id)`` of posted invoices, bills and refunds; payments and other entries are left out."""
+    return moves.filter((F.col("state") == "posted") & F.col("move_type").isin(*INVOICE_TYPES)).select(F.col("id").alias("move_id"))
+
+
 def align_control_lines(
-    src_lines: DataFrame, dst_lines: DataFrame, accounts: DataFrame, xw: DataFrame
+    src_lines: DataFrame, dst_lines: DataFrame, accounts: DataFrame, xw: DataFrame, moves: DataFrame
 ) -> DataFrame:
-    """Pair the lowest-id control line of each mapped posted move on both sides.
+    """Pair the lowest-id control line of each mapped posted invoice on both sides.
 
     ``copied`` marks pairs whose debit or credit differ by more than the
-    tolerance; those take the source amounts, the rest keep the target's.
+    tolerance; those take the source amounts, the rest keep the target's. Of
+    several invoices that map to one target move, the highest id counts.
     """
-    src_ctrl = control_lines(src_lines.filter(F.col("parent_state") == "posted"), accounts)
+    src_ctrl = control_lines(src_lines, accounts).join(posted_invoices(moves), "move_id", "left_semi")
     dst_accounts = bounded_broadcast(target_control_account_ids(accounts, xw))
     dst_ctrl = dst_lines.join(dst_accounts, "account_id", "left_semi")
     move_xw = X.entries(xw, "account.move").select(F.col("src_id").alias("move_id"), F.col("dst_id").alias("_dst_move"))
     s = _lowest_per_move(src_ctrl).join(move_xw, "move_id")
+    s = s.groupBy("_dst_move").agg(F.max_by(F.struct("id", "debit", "credit", "balance"), "move_id").alias("s")).select("_dst_move", "s.*")
     t = _lowest_per_move(dst_ctrl).select(
         F.col("move_id").alias("_dst_move"),
         F.col("id").alias("dst_line_id"),

@@ -5,54 +5,41 @@ pairs are missing in the target, some target lines lost their amounts and
 settlement groups. The operators here classify and re-create settlements,
 match unmapped target lines to source lines, and rebuild settlement groups.
 
-Everything is joins, aggregates and window functions keyed by line or move id.
+Everything is joins and aggregates keyed by line or move id; only the matching of an invoice's lines, where each choice
+depends on those before it, runs line by line.
 """
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from recordbridge.operators import crosswalk as X
 
 MONEY = "decimal(18,2)"
 
 
-def line_groups(lines: DataFrame) -> DataFrame:
-    """``(line_id, group_id)`` for lines that carry a settlement group."""
-    return lines.filter(F.col("full_reconcile_id").isNotNull()).select(
-        F.col("id").alias("line_id"), F.col("full_reconcile_id").alias("group_id")
-    )
-
-
-def with_pair_present(df: DataFrame, groups: DataFrame, debit: str = "dst_debit", credit: str = "dst_credit") -> DataFrame:
-    """Add ``_present``: both ends of the pair carry the same settlement group in the target.
-
-    Where the target has no settlement table, lines settled together are
-    known by their shared group. This is two lookups by line id, so no
-    pairs within a group are ever enumerated.
-    """
-    g = groups.select("line_id", "group_id")
-    out = df.join(g.select(F.col("line_id").alias(debit), F.col("group_id").alias("_gd")), debit, "left").join(
-        g.select(F.col("line_id").alias(credit), F.col("group_id").alias("_gc")), credit, "left"
-    )
-    present = F.coalesce(F.col("_gd") == F.col("_gc"), F.lit(False))
-    return out.withColumn("_present", present).drop("_gd", "_gc")
+def settled_pairs(settlements: DataFrame) -> DataFrame:
+    """``(dst_debit, dst_credit)`` of every line pair that is settled in the target; a pair settled in steps counts once."""
+    return settlements.select(F.col("debit_move_id").alias("dst_debit"), F.col("credit_move_id").alias("dst_credit")).distinct()
 
 
-def map_settlements(settlements: DataFrame, line_xw: DataFrame, target_groups: DataFrame) -> DataFrame:
+def map_settlements(settlements: DataFrame, line_xw: DataFrame, present: DataFrame) -> DataFrame:
     """Each source settlement with its mapped line pair and a status.
 
     'unmappable' when an end has no line mapping, 'present' when the mapped
-    pair is already settled in the target, else 'missing'.
-    ``target_groups`` holds ``(line_id, group_id)`` of the target.
+    pair is already settled in the target, else 'missing'. ``present`` holds
+    the target's ``settled_pairs``.
     """
     lx = line_xw.select("src_id", "dst_id")
     mapped = settlements.join(
         lx.select(F.col("src_id").alias("debit_move_id"), F.col("dst_id").alias("dst_debit")), "debit_move_id", "left"
     ).join(lx.select(F.col("src_id").alias("credit_move_id"), F.col("dst_id").alias("dst_credit")), "credit_move_id", "left")
-    joined = with_pair_present(mapped, target_groups)
+    joined = mapped.join(present.withColumn("_present", F.lit(True)), ["dst_debit", "dst_credit"], "left")
     status = (
         F.when(F.col("dst_debit").isNull() | F.col("dst_credit").isNull(), F.lit("unmappable"))
         .when(F.col("_present"), F.lit("present"))
@@ -73,14 +60,14 @@ def new_settlements(candidates: DataFrame, start: int) -> DataFrame:
 
 
 def rebuild_settlements(
-    settlements: DataFrame, aligned: DataFrame, line_xw: DataFrame, target_groups: DataFrame
+    settlements: DataFrame, aligned: DataFrame, line_xw: DataFrame, present: DataFrame
 ) -> DataFrame:
     """Target settlements between aligned control lines and mapped counterpart lines.
 
     ``aligned`` holds ``(src_line_id, dst_line_id)`` control-line pairs. A
     source settlement touching an aligned source control line is re-created
     with that end on the aligned target line and the other end through the
-    line crosswalk; pairs already settled in the target and pairs whose
+    line crosswalk; pairs already settled in the target (``present``) and pairs whose
     other end does not map are skipped. Returns ``(src_id, dst_debit,
     dst_credit, amount, max_date, invoice_line)``.
     """
@@ -103,7 +90,9 @@ def rebuild_settlements(
     both = on_debit.unionByName(on_credit).groupBy("src_id").agg(first).select(
         "src_id", "first.dst_debit", "first.dst_credit", "first.amount", "first.max_date", "first.invoice_line"
     )
-    return with_pair_present(both, target_groups).filter(~F.col("_present")).drop("_present")
+    return both.join(present, ["dst_debit", "dst_credit"], "left_anti").select(
+        "src_id", "dst_debit", "dst_credit", "amount", "max_date", "invoice_line"
+    )
 
 
 def close_groups(rebuilt: DataFrame, start: int) -> tuple[DataFrame, DataFrame]:
@@ -149,36 +138,70 @@ def propagate_groups(src_lines: DataFrame, dst_lines: DataFrame, line_xw: DataFr
     )
 
 
+class _Pool:
+    """Unused source lines of one invoice and account code, in order of their ids and by their amounts."""
+
+    def __init__(self) -> None:
+        self.lines, self.used, self.first, self.by_amount = [], [], 0, {}
+
+    def add(self, line: tuple, amounts: tuple) -> None:
+        self.by_amount.setdefault(amounts, deque()).append(len(self.lines))
+        self.lines.append(line)
+        self.used.append(False)
+
+    def take(self, amounts: tuple) -> tuple[str, tuple | None]:
+        """The first unused line with these amounts, else the first unused one at all."""
+        equal = self.by_amount.get(amounts, ())
+        while equal and self.used[equal[0]]:
+            equal.popleft()
+        while self.first < len(self.lines) and self.used[self.first]:
+            self.first += 1
+        at = equal[0] if equal else self.first
+        if at == len(self.lines):
+            return "zeroed", None
+        self.used[at] = True
+        return "matched" if equal else "copied", self.lines[at]
+
+
+def _match_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Match lines that come by move, code, side and id, source lines first. Amounts are in cents."""
+    group, pool = None, _Pool()
+    for batch in batches:
+        found = []
+        for move, code, side, line, *amounts in zip(*(c.to_pylist() for c in batch.columns)):
+            if (move, code) != group:
+                group, pool = (move, code), _Pool()
+            if side == "s":
+                pool.add((line, *amounts), tuple(amounts[:2]))
+                continue
+            action, source = ("zeroed", None) if code is None else pool.take(tuple(amounts[:2]))
+            if action == "zeroed" and not amounts[0] and not amounts[1]:
+                action = "kept"
+            taken = source[1:] if action == "copied" else [0, 0, 0] if action == "zeroed" else amounts
+            found.append((line, source and source[0], action, *taken))
+        columns = list(zip(*found)) or [()] * 6
+        types = [pa.int64(), pa.int64(), pa.string(), *[pa.int64()] * 3]
+        names = ["dst_line_id", "src_line_id", "action", "debit", "credit", "balance"]
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
+
 def pair_lines(sources: DataFrame, targets: DataFrame) -> DataFrame:
-    """Pair target lines with source lines of the same ``dst_move`` and ``code``, each used once.
+    """Match target lines with source lines of the same ``dst_move`` and ``code``, each used once, in order of the target ids.
+
+    Both sides hold ``(dst_move, code, line_id, debit, credit, balance)``. A target line takes the first unused source line
+    with the same debit and credit ('matched'); if there is none, the first unused one, with its amounts
+    ('copied'). When all are used it is set to 0 ('zeroed', or 'kept' when it is 0 already), as are lines without a code.
 
-    Both sides hold ``(dst_move, code, line_id, debit, credit, balance)``. Lines with equal debit and
-    credit are paired first, the n-th target line by id with the n-th source line ('matched'). The target lines left over take
-    the source lines left over in the same way, with their amounts ('copied'). Further target lines are set to 0
-    ('zeroed', or 'kept' when they are 0 already), also those without a code.
+    Each choice depends on those before it, so the lines of one move and code are handled by one task, as a stream that keeps
+    only the source lines in memory.
     """
-    side = lambda df, name: df.select("dst_move", "code", F.lit(name).alias("side"), "line_id", "debit", "credit", "balance")
+    cents = lambda c: (F.col(c) * 100).cast("long").alias(c)
+    side = lambda df, name: df.select("dst_move", "code", F.lit(name).alias("side"), "line_id", *map(cents, ("debit", "credit", "balance")))
     lines = side(sources, "s").unionByName(side(targets, "t")).repartition("dst_move", "code")
-    group = ["dst_move", "code"]
-    source = F.when(F.col("side") == "s", F.struct("line_id", "debit", "credit", "balance"))
-
-    same = [*group, "debit", "credit"]
-    lines = lines.withColumn("place", F.row_number().over(Window.partitionBy(*same, "side").orderBy("line_id")))
-    equal = Window.partitionBy(*same, "place")
-    lines = lines.withColumn("equal", F.max(source).over(equal)).withColumn("paired", F.count("*").over(equal) == 2)
-
-    lines = lines.withColumn("place", F.row_number().over(Window.partitionBy(*group, "paired", "side").orderBy("line_id")))
-    lines = lines.withColumn("next", F.max(source).over(Window.partitionBy(*group, "paired", "place")))
-    taken = F.when(F.col("paired"), F.col("equal")).otherwise(F.col("next"))
-    empty = (F.col("debit") == 0) & (F.col("credit") == 0)
-    action = (
-        F.when(F.col("paired"), "matched").when(F.col("next").isNotNull(), "copied").when(empty, "kept").otherwise("zeroed")
-    )
-    amounts = [
-        F.when(action == "zeroed", F.lit(0)).when(action == "copied", F.col("next")[c]).otherwise(F.col(c)).cast(MONEY).alias(c)
-        for c in ("debit", "credit", "balance")
-    ]
-    return lines.where("side = 't'").select(F.col("line_id").alias("dst_line_id"), taken.line_id.alias("src_line_id"), action.alias("action"), *amounts)
+    lines = lines.sortWithinPartitions("dst_move", "code", "side", "line_id")
+    schema = "dst_line_id long, src_line_id long, action string, debit long, credit long, balance long"
+    money = [(F.col(c).cast("decimal(20,0)") / 100).cast(MONEY).alias(c) for c in ("debit", "credit", "balance")]
+    return lines.mapInArrow(_match_in_order, schema).select("dst_line_id", "src_line_id", "action", *money)
 
 
 def match_ledger_lines(
@@ -186,9 +209,10 @@ def match_ledger_lines(
     dst_lines: DataFrame,
     accounts: DataFrame,
     xw: DataFrame,
+    invoices: DataFrame,
     skip_account_ids: DataFrame | None = None,
 ) -> DataFrame:
-    """Match unmapped target lines of mapped moves to unmapped source lines by account code.
+    """Match unmapped target lines of mapped ``invoices (move_id)`` to unmapped source lines by account code.
 
     Lines in ``skip_account_ids`` (``account_id`` of the source side, e.g.
     control accounts) are left out on both sides. The target account's
@@ -196,7 +220,7 @@ def match_ledger_lines(
     unmapped target line with the action taken and the resulting amounts.
     """
     line_xw = X.entries(xw, "account.move.line")
-    move_xw = X.entries(xw, "account.move")
+    move_xw = X.entries(xw, "account.move").join(invoices.select(F.col("move_id").alias("src_id")), "src_id", "left_semi")
     acct_xw = X.entries(xw, "account.account")
     codes = accounts.select(F.col("id").alias("account_id"), "code")
     dst_codes = acct_xw.join(codes.withColumnRenamed("account_id", "src_id"), "src_id").groupBy(

@@ -97,39 +97,24 @@ FROM s JOIN mm ON mm.src_id = s.move_id JOIN t ON t.move_id = mm.dst_id AND t.po
 
 
 def derive_group_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
-    """Settlement group pairs: a source group maps where its settled line pair is settled together in the target.
-
-    The target has no settlement table of its own here; two mapped target
-    lines form a settlement when they carry the same settlement group id,
-    which is then the target group of the pair.
-    """
-    xw = _xw(spark, folder)
-    line_xw = X.entries(xw, "account.move.line")
-    target = read_table(spark, folder, "target_move_line").filter(F.col("full_reconcile_id").isNotNull())
-    settle = read_table(spark, folder, "partial_reconcile")
-    # Target edges: the (debit, credit) pairs of mapped source settlements whose two target lines share a group.
-    ends = settle.select("id", "debit_move_id", "credit_move_id", "full_reconcile_id")
-    grp = target.select(F.col("id").alias("_tl"), F.col("full_reconcile_id").alias("_g"))
-    pairs = (
-        ends.join(line_xw.select(F.col("src_id").alias("debit_move_id"), F.col("dst_id").alias("_d")), "debit_move_id")
-        .join(line_xw.select(F.col("src_id").alias("credit_move_id"), F.col("dst_id").alias("_c")), "credit_move_id")
-        .join(grp.select(F.col("_tl").alias("_d"), F.col("_g").alias("_gd")), "_d")
-        .join(grp.select(F.col("_tl").alias("_c"), F.col("_g").alias("_gc")), "_c")
-        .filter(F.col("_gd") == F.col("_gc"))
-        .select(F.col("id"), F.col("_d").alias("debit_move_id"), F.col("_c").alias("credit_move_id"), F.col("_gd").alias("full_reconcile_id"))
+    """Settlement group pairs: a source group maps where its mapped line pair is settled in the target too."""
+    return X.derive_group_crosswalk(
+        read_table(spark, folder, "partial_reconcile"),
+        read_table(spark, folder, "target_partial_reconcile"),
+        X.entries(_xw(spark, folder), "account.move.line"),
     )
-    return X.derive_group_crosswalk(settle, pairs, line_xw)
 
 
 DERIVE_GROUP_CROSSWALK_SQL = """
 WITH lm AS (SELECT src_id, MAX(dst_id) AS dst_id FROM id_map WHERE model = 'account.move.line' GROUP BY src_id),
-e AS (
-  SELECT p.id, p.full_reconcile_id AS sg, d.dst_id AS td, c.dst_id AS tc, gd.full_reconcile_id AS g
-  FROM partial_reconcile p JOIN lm d ON d.src_id = p.debit_move_id JOIN lm c ON c.src_id = p.credit_move_id
-  JOIN target_move_line gd ON gd.id = d.dst_id JOIN target_move_line gc ON gc.id = c.dst_id
-  WHERE p.full_reconcile_id IS NOT NULL AND gd.full_reconcile_id IS NOT NULL AND gd.full_reconcile_id = gc.full_reconcile_id
-), t AS (SELECT td, tc, MAX(g) AS g FROM e GROUP BY td, tc)
-SELECT e.sg AS src_id, arg_max(t.g, e.id) AS dst_id FROM e JOIN t ON t.td = e.td AND t.tc = e.tc GROUP BY e.sg
+t AS (
+  SELECT debit_move_id, credit_move_id, arg_max(full_reconcile_id, id) AS g FROM target_partial_reconcile
+  WHERE full_reconcile_id IS NOT NULL GROUP BY ALL
+)
+SELECT p.full_reconcile_id AS src_group_id, arg_max(t.g, p.id) AS dst_group_id
+FROM partial_reconcile p JOIN lm d ON d.src_id = p.debit_move_id JOIN lm c ON c.src_id = p.credit_move_id
+JOIN t ON t.debit_move_id = d.dst_id AND t.credit_move_id = c.dst_id
+WHERE p.full_reconcile_id IS NOT NULL GROUP BY p.full_reconcile_id
 """
 
 

@@ -1,8 +1,7 @@
 """Settlement repair jobs and the end-to-end repair of the migrated ledger.
 
-The target ledger (``target_move_line``) has no settlement table of its
-own here, so settlements already present in the target are known by both
-lines carrying the same settlement group. Every job writes what it would
+Settlements that the target already has (``target_partial_reconcile``) are
+never created again. Every job writes what it would
 load into the target (new settlements, groups, line patches) to a fresh
 run folder and returns its per-row result read back from storage.
 """
@@ -31,25 +30,26 @@ def _start_after(df: DataFrame, column: str) -> int:
 def missing_settlements(spark: SparkSession, folder: str) -> DataFrame:
     """Class every source settlement as unmappable, present or missing; insert the missing ones."""
     settle = read_table(spark, folder, "partial_reconcile")
-    target = read_table(spark, folder, "target_move_line")
+    target = read_table(spark, folder, "target_partial_reconcile")
     line_xw = X.entries(read_table(spark, folder, "id_map"), "account.move.line")
     path = run_dir(spark, "missing_settlements")
-    classed = persist(S.map_settlements(settle, line_xw, S.line_groups(target)), f"{path}/classified")
+    classed = persist(S.map_settlements(settle, line_xw, S.settled_pairs(target)), f"{path}/classified")
     missing = classed.filter(F.col("status") == "missing").select("src_id", "dst_debit", "dst_credit", "amount", "max_date")
-    inserted = persist(S.new_settlements(missing, _start_after(settle, "id")), f"{path}/inserted")
+    inserted = persist(S.new_settlements(missing, _start_after(target, "id")), f"{path}/inserted")
     return classed.join(inserted.select("src_id", F.col("id").alias("new_id")), "src_id", "left").select(
         "src_id", "status", "dst_debit", "dst_credit", "new_id"
     )
 
 
 def match_ledger_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Unmapped non-control target lines matched to unmapped source lines of the same move and code."""
+    """Unmapped non-control target lines of posted invoices matched to unmapped source lines of the same invoice and code."""
     accounts = read_table(spark, folder, "account_account")
     return S.match_ledger_lines(
         read_table(spark, folder, "move_line"),
         read_table(spark, folder, "target_move_line"),
         accounts,
         read_table(spark, folder, "id_map"),
+        L.posted_invoices(read_table(spark, folder, "account_move")),
         skip_account_ids=L.control_account_ids(accounts),
     )
 
@@ -60,6 +60,7 @@ def _aligned(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "target_move_line"),
         read_table(spark, folder, "account_account"),
         read_table(spark, folder, "id_map"),
+        read_table(spark, folder, "account_move"),
     )
 
 
@@ -70,7 +71,7 @@ def _rebuilt(spark: SparkSession, folder: str, aligned: DataFrame) -> DataFrame:
         read_table(spark, folder, "partial_reconcile"),
         aligned.join(lost, "src_line_id", "left_semi"),
         X.entries(read_table(spark, folder, "id_map"), "account.move.line"),
-        S.line_groups(read_table(spark, folder, "target_move_line")),
+        S.settled_pairs(read_table(spark, folder, "target_partial_reconcile")),
     )
 
 
@@ -78,7 +79,7 @@ def rebuild_settlements(spark: SparkSession, folder: str) -> DataFrame:
     """Settlements of paid invoices re-created between their aligned control lines and mapped payment lines."""
     path = run_dir(spark, "rebuild_settlements")
     aligned = persist(_aligned(spark, folder), f"{path}/aligned")
-    start = _start_after(read_table(spark, folder, "partial_reconcile"), "id")
+    start = _start_after(read_table(spark, folder, "target_partial_reconcile"), "id")
     rebuilt = S.new_settlements(_rebuilt(spark, folder, aligned), start)
     return persist(rebuilt, f"{path}/settlements")
 
@@ -88,7 +89,8 @@ def close_settlement_groups(spark: SparkSession, folder: str) -> DataFrame:
     path = run_dir(spark, "close_settlement_groups")
     aligned = persist(_aligned(spark, folder), f"{path}/aligned")
     rebuilt = persist(_rebuilt(spark, folder, aligned), f"{path}/rebuilt")
-    start = _start_after(read_table(spark, folder, "target_move_line"), "full_reconcile_id")
+    groups_of = [read_table(spark, folder, t).select("full_reconcile_id") for t in ("target_move_line", "target_partial_reconcile")]
+    start = _start_after(groups_of[0].unionAll(groups_of[1]), "full_reconcile_id")
     groups, updates = S.close_groups(rebuilt, start)
     persist(groups, f"{path}/groups")
     return persist(updates, f"{path}/line_updates")
@@ -102,7 +104,7 @@ def propagate_settlement_groups(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "move_line"),
         read_table(spark, folder, "target_move_line"),
         X.entries(read_table(spark, folder, "id_map"), "account.move.line"),
-        group_xw,
+        group_xw.toDF("src_id", "dst_id"),
     )
     return persist(out, f"{path}/lines")
 
@@ -117,7 +119,7 @@ def repair_migrated_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
     1. control lines aligned with the source and other unmapped lines matched
        by move and account code; their amounts patched;
-    2. target settlements: the mapped source settlements plus the ones
+    2. target settlements: those that exist, the mapped source settlements that are missing, and the ones
        rebuilt for paid invoices whose control line lost its mapping;
     3. residuals recomputed from those settlements on target control lines;
     4. reconciled flags derived from residuals and settlements;
@@ -143,20 +145,14 @@ def repair_migrated_ledger(spark: SparkSession, folder: str) -> DataFrame:
     lines = persist(sinks.apply_patch(target, amount_patch, ["id"], ["debit", "credit", "balance"]), f"{path}/lines_amounts")
 
     # 2. settlements in the target id space
-    groups = S.line_groups(target)
-    classed = S.map_settlements(settle, line_xw, groups).filter(F.col("status") != "unmappable")
-    carried = classed.select("src_id", "dst_debit", "dst_credit", "amount", "max_date")
+    existing = read_table(spark, folder, "target_partial_reconcile")
+    classed = S.map_settlements(settle, line_xw, S.settled_pairs(existing))
+    added = classed.filter(F.col("status") == "missing").select("src_id", "dst_debit", "dst_credit", "amount", "max_date")
     rebuilt = persist(_rebuilt(spark, folder, aligned), f"{path}/rebuilt")
-    extra = rebuilt.join(carried.select("src_id"), "src_id", "left_anti").select(
-        "src_id", "dst_debit", "dst_credit", "amount", "max_date"
-    )
-    target_settle = persist(
-        carried.unionByName(extra).select(
-            F.col("src_id").alias("id"), F.col("dst_debit").alias("debit_move_id"),
-            F.col("dst_credit").alias("credit_move_id"), "amount", "max_date",
-        ),
-        f"{path}/settlements",
-    )
+    extra = rebuilt.join(added.select("src_id"), "src_id", "left_anti").select(added.columns)
+    new_settle = persist(S.new_settlements(added.unionByName(extra), _start_after(existing, "id")), f"{path}/new_settlements")
+    ends = ["debit_move_id", "credit_move_id", "amount"]
+    target_settle = existing.select(ends).unionByName(new_settle.select(ends))
 
     # 3. residuals on target control accounts
     target_accounts = L.target_control_account_ids(accounts, xw).select(
@@ -175,10 +171,11 @@ def repair_migrated_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
     # 5. settlement groups
     group_xw = persist(derive_group_crosswalk(spark, folder), f"{path}/group_crosswalk")
-    propagated = S.propagate_groups(read_table(spark, folder, "move_line"), lines, line_xw, group_xw)
+    propagated = S.propagate_groups(read_table(spark, folder, "move_line"), lines, line_xw, group_xw.toDF("src_id", "dst_id"))
     group_patch = persist(propagated.filter("changed").drop("changed"), f"{path}/group_patch")
     lines = sinks.apply_patch(lines, group_patch, ["id"], ["full_reconcile_id"], validate=False)
-    start = _start_after(lines, "full_reconcile_id")
+    groups_of = [df.select("full_reconcile_id") for df in (target, existing, group_patch)]
+    start = _start_after(groups_of[0].unionAll(groups_of[1]).unionAll(groups_of[2]), "full_reconcile_id")
     new_groups, closed = S.close_groups(rebuilt, start)
     persist(new_groups, f"{path}/new_groups")
     lines = persist(

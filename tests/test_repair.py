@@ -12,7 +12,7 @@ from recordbridge.sources.snapshot import read_table
 LINE = "dst_move long, code string, line_id long, debit decimal(18,2), credit decimal(18,2), balance decimal(18,2)"
 
 
-def test_lines_pair_by_amount_then_by_id(spark):
+def test_lines_match_in_id_order(spark):
     line = lambda i, amount: (1, "a", i, D(amount), D(0), D(amount))
     sources = spark.createDataFrame([line(1, "10"), line(2, "20"), line(3, "5")], LINE)
     targets = spark.createDataFrame([line(11, "20"), line(12, "7"), line(13, "9"), line(14, "3"), line(15, "0")], LINE)
@@ -25,12 +25,11 @@ def test_pairs_on_random_groups(spark):
     draw = lambda first: [(m, rng.choice(["a", "b"]), first + i, D(rng.randint(0, 4)), D(0), D(0)) for i, m in enumerate(rng.choices(range(12), k=200))]
     sources, targets = draw(0), draw(1000) + [(3, None, 5000, D(1), D(0), D(1))]
     want, free = {}, {s[2]: s for s in sources}
-    for exact in (True, False):
-        for t in targets:
-            fits = [s for s in free.values() if s[:2] == t[:2] and (not exact or s[3] == t[3])]
-            if t[2] not in want and fits:
-                want[t[2]] = (min(fits, key=lambda s: s[2])[2], "matched" if exact else "copied")
-                del free[want[t[2]][0]]
+    for t in sorted(targets, key=lambda t: t[2]):
+        fits = sorted((s[3] != t[3], s[2]) for s in free.values() if s[:2] == t[:2])
+        if fits:
+            want[t[2]] = (fits[0][1], "copied" if fits[0][0] else "matched")
+            del free[fits[0][1]]
     want |= {t[2]: (None, "zeroed" if t[3] else "kept") for t in targets if t[2] not in want}
     found = S.pair_lines(spark.createDataFrame(sources, LINE), spark.createDataFrame(targets, LINE)).collect()
     assert {r.dst_line_id: (r.src_line_id, r.action) for r in found} == want
@@ -54,6 +53,16 @@ def test_missing_settlements_classes_every_settlement(spark):
     assert missing.select("new_id").distinct().count() == missing.count()
 
 
+def test_settled_pairs_are_not_inserted_again(spark):
+    folder = data_dir("sf0.01")
+    out = P.missing_settlements(spark, folder)
+    pairs = read_table(spark, folder, "target_partial_reconcile").select(F.col("debit_move_id").alias("dst_debit"), F.col("credit_move_id").alias("dst_credit"))
+    known = out.where("status <> 'unmappable'").join(pairs.distinct(), ["dst_debit", "dst_credit"], "left_semi")
+    assert known.count() > 50 and known.where("status <> 'present'").count() == 0
+    assert out.where("status = 'present'").count() == known.count()
+    assert P.rebuild_settlements(spark, folder).join(pairs.toDF("debit_move_id", "credit_move_id"), ["debit_move_id", "credit_move_id"]).count() == 0
+
+
 def test_close_groups_one_per_invoice(spark):
     rebuilt = spark.createDataFrame(
         [(100, 200, 100), (100, 201, 100), (300, 301, 301)], "dst_debit bigint, dst_credit bigint, invoice_line bigint"
