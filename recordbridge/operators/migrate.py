@@ -10,13 +10,14 @@ one outcome, and a rerun against the extended crosswalk creates nothing.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordbridge.operators.crosswalk import allocate_ids, entries, next_id, remap_foreign_key
+from recordbridge.operators.joins import bounded_broadcast
 
 
 @dataclass
@@ -103,6 +104,51 @@ def migrate_table(
     return Migration(rows=rows, created=created_rows, new_entries=new_entries)
 
 
+@dataclass
+class LinedMigration:
+    """Outcomes of records that migrate with their lines, or not at all.
+
+    ``moves`` and ``lines`` hold the source columns, ``src_id``, ``outcome`` ('created' or 'rejected'), ``dst_id`` and the new references;
+    ``moves`` also has the ``reason``.
+    """
+
+    moves: DataFrame
+    lines: DataFrame
+
+
+def migrate_with_lines(
+    moves: DataFrame, lines: DataFrame, xw: DataFrame, first_line_id: int, store: Callable[[DataFrame, str], DataFrame]
+) -> LinedMigration:
+    """Migrate the ``moves`` that have no ``account.move`` entry, each with all its ``lines`` or not at all.
+
+    One line on an account without an entry rejects its move, and so every line of it. The others get consecutive ids,
+    moves after the highest mapped one and lines from ``first_line_id`` on, in order of their source ids. A partner without an entry
+    becomes null. ``store(df, name)`` writes a table and reads it back, which keeps the new ids fixed.
+    """
+    mapped = entries(xw, "account.move")
+    todo = moves.withColumnRenamed("id", "src_id").join(mapped.select("src_id"), "src_id", "left_anti")
+    partners = entries(xw, "res.partner")
+    own = lines.withColumnsRenamed({"id": "src_id", "move_id": "move_src_id"})
+    own = own.join(todo.select(F.col("src_id").alias("move_src_id")), "move_src_id", "left_semi")
+    own = remap_foreign_key(own, "account_id", bounded_broadcast(entries(xw, "account.account")), out_col="account_dst_id")
+    own = store(remap_foreign_key(own, "partner_id", partners, out_col="partner_dst_id"), "lines_to_do")
+
+    unfit = own.groupBy(F.col("move_src_id").alias("src_id")).agg(F.count_if(F.col("account_dst_id").isNull()).alias("unfit")).where("unfit > 0")
+    checked = remap_foreign_key(todo, "partner_id", partners, out_col="partner_dst_id").join(unfit, "src_id", "left")
+    reason = F.when(F.col("unfit").isNotNull(), F.concat(F.col("unfit"), F.lit(" lines on accounts without a counterpart")))
+    checked = checked.withColumn("reason", reason).drop("unfit")
+    no_id = F.lit(None).cast("bigint")
+    outcome = lambda df, name: df.withColumn("outcome", F.lit(name))
+    created = allocate_ids(checked.where("reason is null"), next_id(mapped), "src_id", "dst_id")
+    done = store(outcome(created, "created").unionByName(outcome(checked.where("reason is not null").withColumn("dst_id", no_id), "rejected")), "moves_done")
+
+    lost = done.where("outcome = 'rejected'").select(F.col("src_id").alias("move_src_id"))
+    fit = own.join(lost, "move_src_id", "left_anti").join(done.select(F.col("src_id").alias("move_src_id"), F.col("dst_id").alias("move_dst_id")), "move_src_id")
+    fit = outcome(allocate_ids(fit, first_line_id, "src_id", "dst_id"), "created")
+    unfit = outcome(own.join(lost, "move_src_id", "left_semi").withColumns({"move_dst_id": no_id, "dst_id": no_id}), "rejected")
+    return LinedMigration(done, store(fit.unionByName(unfit), "lines_done"))
+
+
 def dedupe_exact(df: DataFrame) -> DataFrame:
     """Rows equal in every column collapse to one."""
     return df.dropDuplicates()

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from recordbridge.operators import crosswalk as X
 from recordbridge.operators import migrate_more as M
+from recordbridge.operators.hierarchy import hierarchy_levels
 from recordbridge.operators.migrate import Migration, Reference, migrate_messages as _migrate_messages
-from recordbridge.operators.migrate import migrate_table
+from recordbridge.operators.migrate import migrate_table, migrate_with_lines
 from recordbridge.session import run_dir
-from recordbridge.sources.crosswalk_io import read_crosswalk_table, write_crosswalk_table
+from recordbridge.sources.crosswalk_io import extend_crosswalk, write_crosswalk_table
 from recordbridge.sources.snapshot import read_table, scan_after
 
 
@@ -26,19 +27,22 @@ def persist(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def save_migration(result: Migration, xw: DataFrame, path: str, rows_name: str) -> tuple[DataFrame, DataFrame]:
-    """Write created rows, the new crosswalk entries and the outcomes; return (outcomes, crosswalk).
+def save_migration(
+    result: Migration, xw: DataFrame, path: str, model: str, remapped: dict[str, str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Write outcomes, created rows and the extended crosswalk; return (outcomes, crosswalk).
 
-    Only the entries this run adds are written, partitioned by model; the
-    returned crosswalk is the given one plus those entries read back. A run
-    thus writes what it creates, never a copy of the whole crosswalk.
+    The outcomes are stored first and the rest is taken from them, so the migration runs once. ``remapped`` names, for
+    columns of the created rows, the outcome column that holds the new reference. Of the crosswalk only the entries that this run adds are
+    written (see ``extend_crosswalk``).
     """
-    spark = xw.sparkSession
-    result.created.write.mode("overwrite").parquet(f"{path}/{rows_name}")
-    write_crosswalk_table(result.new_entries, f"{path}/crosswalk")
+    remapped = remapped or {}
     outcomes = persist(result.rows, f"{path}/outcomes")
-    added = read_crosswalk_table(spark, f"{path}/crosswalk")
-    return outcomes, xw.select(*added.columns).unionByName(added)
+    created = outcomes.filter(F.col("outcome") == "created")
+    columns = [c for c in result.created.columns if c != "id" and c not in remapped.values()]
+    values = [F.col(remapped.get(c, c)).alias(c) for c in columns]
+    created.select(F.col("dst_id").alias("id"), *values).write.parquet(f"{path}/{model.replace('.', '_')}")
+    return outcomes, extend_crosswalk(xw, created.select(F.lit(model).alias("model"), "src_id", "dst_id"), f"{path}/crosswalk")
 
 
 # ---------------------------------------------------------------- partners
@@ -61,8 +65,7 @@ def migrate_partners(spark: SparkSession, folder: str) -> DataFrame:
     partners = read_table(spark, folder, "partner")
     xw = read_table(spark, folder, "id_map")
     result = migrate_partner_rows(partners, xw)
-    result.created = result.created.withColumn("parent_id", F.col("parent_dst_id")).drop("parent_dst_id")
-    outcomes, _ = save_migration(result, xw, run_dir(spark, "migrate_partners"), "res_partner")
+    outcomes, _ = save_migration(result, xw, run_dir(spark, "migrate_partners"), "res.partner", {"parent_id": "parent_dst_id"})
     return outcomes.select(*PARTNER_OUTCOME_COLUMNS)
 
 
@@ -97,12 +100,12 @@ def resume_partner_migration(spark: SparkSession, folder: str, stop_id: int | No
     base = run_dir(spark, "resume_partner_migration")
 
     first = migrate_partner_rows(partners.filter(F.col("id") <= stop_id), xw)
-    out1, xw1 = save_migration(first, xw, f"{base}/run1", "res_partner")
+    out1, xw1 = save_migration(first, xw, f"{base}/run1", "res.partner", {"parent_id": "parent_dst_id"})
 
     # Run two starts from the snapshot's crosswalk plus the entries run one saved.
     saved = xw1
     second = migrate_partner_rows(scan_after(partners, stop_id), saved)
-    out2, xw2 = save_migration(second, saved, f"{base}/run2", "res_partner")
+    out2, xw2 = save_migration(second, saved, f"{base}/run2", "res.partner", {"parent_id": "parent_dst_id"})
 
     final_xw = X.entries(xw2, "res.partner")
     rows = out1.select("src_id", "outcome", "dst_id", "parent_id").unionByName(
@@ -159,12 +162,8 @@ def migrate_orders(spark: SparkSession, folder: str) -> DataFrame:
     orders = read_table(spark, folder, "sale_order")
     xw = read_table(spark, folder, "id_map")
     result = migrate_order_rows(orders, xw)
-    result.created = (
-        result.created.withColumn("partner_id", F.col("partner_dst_id"))
-        .withColumn("user_id", F.col("user_dst_id"))
-        .drop("partner_dst_id", "user_dst_id")
-    )
-    outcomes, _ = save_migration(result, xw, run_dir(spark, "migrate_orders"), "sale_order")
+    remapped = {"partner_id": "partner_dst_id", "user_id": "user_dst_id"}
+    outcomes, _ = save_migration(result, xw, run_dir(spark, "migrate_orders"), "sale.order", remapped)
     return outcomes.select(*ORDER_OUTCOME_COLUMNS)
 
 
@@ -184,6 +183,78 @@ LEFT JOIN xw u ON u.model = 'res.users' AND u.src_id = b.user_id
 """
 
 
+# ---------------------------------------------------------------- invoices
+
+INVOICE_LINE_COLUMNS = ["src_id", "move_src_id", "outcome", "dst_id", "move_dst_id", "account_dst_id", "partner_dst_id", "balance"]
+
+
+def migrate_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Migrate unmapped invoices, bills and entries with their lines; one outcome row per line.
+
+    Writes the created moves and lines, the crosswalk extended by both, and the rejected moves with their reason.
+    """
+    xw = read_table(spark, folder, "id_map")
+    last_line = read_table(spark, folder, "target_move_line").agg(F.max("id")).first()[0] or 0
+    path = run_dir(spark, "migrate_invoices")
+    found = migrate_with_lines(
+        read_table(spark, folder, "account_move"), read_table(spark, folder, "move_line"), xw, last_line + 1, lambda df, name: persist(df, f"{path}/{name}")
+    )
+    added = [df.where("outcome = 'created'").select(F.lit(m).alias("model"), "src_id", "dst_id") for m, df in (("account.move", found.moves), ("account.move.line", found.lines))]
+    extend_crosswalk(xw, added[0].unionByName(added[1]), f"{path}/crosswalk")
+    found.moves.where("outcome = 'rejected'").select("src_id", "reason").write.parquet(f"{path}/rejected")
+    new_lines = {"id": "dst_id", "move_id": "move_dst_id", "account_id": "account_dst_id", "partner_id": "partner_dst_id"}
+    for df, name, renamed in ((found.moves, "account_move", {"id": "dst_id", "partner_id": "partner_dst_id"}), (found.lines, "account_move_line", new_lines)):
+        kept = [c for c in df.columns if c not in ("src_id", "move_src_id", "outcome", "reason", *renamed, *renamed.values())]
+        df.where("outcome = 'created'").select(*[F.col(v).alias(k) for k, v in renamed.items()], *kept).write.parquet(f"{path}/{name}")
+    return found.lines.select(*INVOICE_LINE_COLUMNS)
+
+
+MIGRATE_INVOICES_SQL = """
+WITH xw AS (SELECT model, src_id, MAX(dst_id) AS dst_id FROM id_map GROUP BY model, src_id),
+todo AS (SELECT id FROM account_move WHERE id NOT IN (SELECT src_id FROM xw WHERE model = 'account.move')),
+l AS (
+  SELECT m.id AS src_id, m.move_id, a.dst_id AS account_dst_id, p.dst_id AS partner_dst_id, m.balance
+  FROM move_line m JOIN todo ON todo.id = m.move_id
+  LEFT JOIN xw a ON a.model = 'account.account' AND a.src_id = m.account_id
+  LEFT JOIN xw p ON p.model = 'res.partner' AND p.src_id = m.partner_id
+), bad AS (SELECT DISTINCT move_id FROM l WHERE account_dst_id IS NULL),
+moves AS (
+  SELECT id, (SELECT COALESCE(MAX(dst_id), 0) FROM xw WHERE model = 'account.move') + ROW_NUMBER() OVER (ORDER BY id) AS dst_id
+  FROM todo WHERE id NOT IN (SELECT move_id FROM bad)
+), ids AS (
+  SELECT src_id, (SELECT COALESCE(MAX(id), 0) FROM target_move_line) + ROW_NUMBER() OVER (ORDER BY src_id) AS dst_id
+  FROM l WHERE move_id NOT IN (SELECT move_id FROM bad)
+)
+SELECT l.src_id, l.move_id AS move_src_id, CASE WHEN m.id IS NULL THEN 'rejected' ELSE 'created' END AS outcome,
+       CAST(ids.dst_id AS BIGINT) AS dst_id, CAST(m.dst_id AS BIGINT) AS move_dst_id, l.account_dst_id, l.partner_dst_id, l.balance
+FROM l LEFT JOIN moves m ON m.id = l.move_id LEFT JOIN ids ON ids.src_id = l.src_id
+"""
+
+
+# ---------------------------------------------------------------- order of creation
+
+def migrate_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """Level and root of every partner, so that parents can be created before their children; writes those in circles apart."""
+    path = run_dir(spark, "migrate_hierarchy")
+    found = persist(hierarchy_levels(read_table(spark, folder, "partner"), "parent_id"), f"{path}/partners")
+    found.where("status <> 'ok'").write.parquet(f"{path}/quarantine")
+    return found
+
+
+MIGRATE_HIERARCHY_SQL = """
+WITH RECURSIVE tree AS (
+  SELECT id, CAST(0 AS BIGINT) AS level, id AS root_id FROM partner WHERE parent_id IS NULL OR parent_id NOT IN (SELECT id FROM partner)
+  UNION ALL SELECT p.id, t.level + 1, t.root_id FROM partner p JOIN tree t ON p.parent_id = t.id
+), above AS (
+  SELECT id, parent_id FROM partner WHERE id NOT IN (SELECT id FROM tree)
+  UNION SELECT a.id, p.parent_id FROM above a JOIN partner p ON p.id = a.parent_id
+)
+SELECT p.id, t.level, t.root_id,
+       CASE WHEN t.id IS NOT NULL THEN 'ok' WHEN p.id IN (SELECT id FROM above WHERE id = parent_id) THEN 'cycle' ELSE 'blocked' END AS status
+FROM partner p LEFT JOIN tree t ON t.id = p.id
+"""
+
+
 # ---------------------------------------------------------------- messages
 
 MESSAGE_COLUMNS = [

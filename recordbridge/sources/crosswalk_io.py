@@ -31,6 +31,37 @@ def read_crosswalk_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("src_id bigint, dst_id bigint, model string").parquet(path).select(*XW_COLUMNS)
 
 
+#: Files of a crosswalk from which on the next addition merges them.
+MERGE_FILES = 256
+_SCHEMA = "model string, src_id bigint, dst_id bigint"
+
+
+def extend_crosswalk(xw: DataFrame, entries: DataFrame, path: str, merge_files: int = MERGE_FILES) -> DataFrame:
+    """Add ``entries`` to the stored crosswalk ``xw`` and return the whole, as it is read from storage.
+
+    Only the additions are written. A list of the valid files, kept in ``{path}/files``, makes them one table with the files that
+    were there before, so a run does not copy what earlier runs wrote; ``read_crosswalk_files`` opens it again. Once there are
+    ``merge_files`` files, or when ``xw`` is not read from plain files, all entries are written anew.
+    """
+    spark = xw.sparkSession
+    before = xw.select(*XW_COLUMNS).inputFiles()
+    entries = entries.select(F.col("model").cast("string"), F.col("src_id").cast("bigint"), F.col("dst_id").cast("bigint"))
+    if before and len(before) < merge_files:
+        entries.write.parquet(f"{path}/added")
+        files = [*before, *spark.read.schema(_SCHEMA).parquet(f"{path}/added").inputFiles()]
+    else:
+        xw.select(*XW_COLUMNS).unionByName(entries).write.parquet(f"{path}/merged")
+        files = spark.read.schema(_SCHEMA).parquet(f"{path}/merged").inputFiles()
+    spark.createDataFrame([(f,) for f in files], "file string").coalesce(1).write.parquet(f"{path}/files")
+    return read_crosswalk_files(spark, path)
+
+
+def read_crosswalk_files(spark: SparkSession, path: str) -> DataFrame:
+    """The crosswalk that ``extend_crosswalk`` left at ``path``."""
+    files = [r.file for r in spark.read.parquet(f"{path}/files").collect()]
+    return spark.read.schema(_SCHEMA).parquet(*files)
+
+
 def write_crosswalk_json(xw: DataFrame, path: str, chunk: int = DEFAULT_CHUNK) -> None:
     """Nested JSON lines ``{model: {"src": dst}}``, one object per model chunk.
 

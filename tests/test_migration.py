@@ -10,6 +10,7 @@ CASES = [
     ("migrate_partners", P.migrate_partners, P.MIGRATE_PARTNERS_SQL),
     ("allocate_ids", P.allocate_partner_ids, P.ALLOCATE_IDS_SQL),
     ("migrate_orders", P.migrate_orders, P.MIGRATE_ORDERS_SQL),
+    ("migrate_invoices", P.migrate_invoices, P.MIGRATE_INVOICES_SQL),
     ("migrate_messages", P.migrate_messages, P.MIGRATE_MESSAGES_SQL),
     ("resume_partner_migration", P.resume_partner_migration, P.MIGRATE_PARTNERS_SQL),
 ]
@@ -66,3 +67,33 @@ def test_messages_of_any_mapped_model_migrate(spark):
     messages = spark.createDataFrame([(1, "stock.picking", 7, None, None, None, None, None, "x", "comment"), (2, "stock.picking", 8, None, None, None, None, None, "y", "comment")], schema)
     xw = spark.createDataFrame([("stock.picking", 7, 70)], "model string, src_id bigint, dst_id bigint")
     assert [(r.src_id, r.res_id) for r in migrate_messages(messages, xw, 1).rows.collect()] == [(1, 70)]
+
+
+@pytest.mark.parametrize("merge_files", [1, 256])
+def test_extended_crosswalk_reads_as_one_table(spark, tmp_path, merge_files):
+    from recordbridge.sources.crosswalk_io import extend_crosswalk, read_crosswalk_files
+
+    xw = read_table(spark, data_dir("sf0.001"), "id_map")
+    whole, entries = xw, []
+    for run in range(3):
+        entries.append(spark.createDataFrame([("res.partner", 10**9 + run, run)], xw.schema))
+        whole = extend_crosswalk(whole, entries[-1], f"{tmp_path}/{run}", merge_files)
+    assert (set(xw.inputFiles()) <= set(whole.inputFiles())) == (merge_files > 1)
+    want = xw.unionAll(entries[0]).unionAll(entries[1]).unionAll(entries[2])
+    again = read_crosswalk_files(spark, f"{tmp_path}/2")
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
+
+
+def test_moves_migrate_whole_or_not_at_all(spark):
+    folder = data_dir("sf0.01")
+    rows = P.migrate_invoices(spark, folder)
+    assert rows.groupBy("move_src_id").agg(F.countDistinct("outcome").alias("n")).where("n > 1").count() == 0
+    moves = read_table(spark, folder, "account_move")
+    line_ids = read_table(spark, folder, "move_line").join(rows.select(F.col("move_src_id").alias("move_id")).distinct(), "move_id", "left_semi")
+    assert line_ids.count() == rows.count()
+    # A second run against the extended crosswalk creates nothing that was created before.
+    xw = read_table(spark, folder, "id_map")
+    made = rows.where("outcome = 'created'")
+    added = made.select(F.lit("account.move").alias("model"), F.col("move_src_id").alias("src_id"), F.col("move_dst_id").alias("dst_id")).distinct()
+    again = P.migrate_with_lines(moves, read_table(spark, folder, "move_line"), xw.unionByName(added), 1, lambda df, name: df)
+    assert again.lines.where("outcome = 'created'").count() == 0
