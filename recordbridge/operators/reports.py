@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordbridge.functions.periods import in_period
+from recordbridge.operators import crosswalk as X
 from recordbridge.operators.joins import bounded_broadcast
+from recordbridge.operators.ranking import running_sum
 
 MONEY = "decimal(18,2)"
 QTY = "decimal(18,4)"
@@ -522,3 +524,82 @@ def kpi_dashboard(
     for p in parts[1:]:
         out = out.crossJoin(p)
     return out
+
+
+# ---------------------------------------------------------------- breakdowns and statements
+
+
+def revenue_breakdown(orders: DataFrame, lines: DataFrame, products: DataFrame, period: str, as_of: str | dt.date) -> DataFrame:
+    """Revenue, orders and average of confirmed orders per product category, per month and in total.
+
+    Categories sum the lines' subtotals and count each order once per category; months and the total sum the orders'
+    totals. Lines are summed per order and product before they meet the categories, so a product that sells in most orders sends few rows.
+    """
+    confirmed = confirmed_orders(orders, period, as_of).select("id", "date_order", "amount_total")
+    sold = lines.select(F.col("order_id").alias("id"), "product_id", "price_subtotal").join(confirmed.select("id"), "id", "left_semi")
+    sold = sold.groupBy("id", "product_id").agg(F.sum("price_subtotal").alias("revenue"))
+    of_category = products.select(F.col("id").alias("product_id"), "categ_id")
+    per_order = sold.join(of_category, "product_id", "left").groupBy("id", "categ_id").agg(F.sum("revenue").alias("revenue"))
+    counted = lambda df, *by: df.groupBy(*by).agg(F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue"))
+    months = counted(confirmed.select(month_of("date_order").alias("month"), F.col("amount_total").alias("revenue")), "month")
+    total = months.agg(F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"), F.sum("revenue").alias("revenue"))
+    levels = [("category", counted(per_order, "categ_id")), ("month", months), ("total", total)]
+    out = None
+    for level, df in levels:
+        key = lambda c, kind: (F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c)
+        revenue = F.coalesce("revenue", F.lit(0))
+        average = F.when(F.col("orders") > 0, F.bround(revenue / F.col("orders"), 0)).otherwise(0)
+        part = df.select(
+            F.lit(level).alias("level"), key("categ_id", "bigint"), key("month", "date"), F.col("orders").cast("bigint").alias("orders"),
+            revenue.cast(MONEY).alias("revenue"), average.cast(MONEY).alias("average"),
+        )
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def profit_and_loss_by_account(lines: DataFrame, accounts: DataFrame, period: str, as_of: str | dt.date) -> DataFrame:
+    """Posted balance of every income and expense account in the period, with its section of the profit and loss."""
+    code, group = F.col("code"), F.col("internal_group")
+    section = (
+        F.when(code.startswith("632"), "cogs").when(code.startswith("821"), "tax").when(group == "income", "revenue").when(group == "expense", "opex")
+    )
+    joined = _posted_lines_with_accounts(lines, accounts, period, as_of).withColumn("section", section).where("section is not null")
+    sums = joined.groupBy("account_id", "code", F.col("account_name").alias("name"), "section").agg(money_sum(F.col("balance")).alias("balance"))
+    amount = F.when(F.col("section") == "revenue", F.abs("balance")).otherwise(F.col("balance"))
+    return sums.withColumn("amount", amount.cast(MONEY))
+
+
+def customer_statements(lines: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every posted receivable line with what its partner owes after it, by date and id.
+
+    A partner with a large share of all lines is summed in slices by several tasks (``ranking.running_sum``).
+    """
+    receivable = accounts.where("internal_type = 'receivable'").select(F.col("id").alias("account_id"))
+    own = lines.where("parent_state = 'posted'").join(bounded_broadcast(receivable), "account_id", "left_semi")
+    own = own.select(F.col("id").alias("line_id"), "partner_id", "date", F.col("balance").alias("amount"))
+    summed = running_sum(own, ["partner_id"], ["date", "line_id"], F.col("amount"), "running_balance")
+    return summed.withColumn("running_balance", F.col("running_balance").cast("decimal(28,2)"))
+
+
+def ledger_bridge(lines: DataFrame, target_lines: DataFrame, xw: DataFrame) -> DataFrame:
+    """Old and new posted balance of each target account, and what explains the difference.
+
+    ``not_migrated`` is missing because the move was not migrated, ``changed`` comes from other amounts or accounts in migrated moves and
+    ``added`` from moves that only the new version has. Lines are summed per move and account before the moves are looked up.
+    """
+    moves = X.entries(xw, "account.move")
+    per_move = lambda df: df.where("parent_state = 'posted'").groupBy("move_id", "account_id").agg(F.sum("balance").alias("balance"))
+    known = lambda ids: ids.toDF("move_id").distinct().withColumn("known", F.lit(True))
+    old = per_move(lines).join(known(moves.select("src_id")), "move_id", "left")
+    old = X.remap_foreign_key(old, "account_id", bounded_broadcast(X.entries(xw, "account.account")))
+    new = per_move(target_lines).join(known(moves.select("dst_id")), "move_id", "left")
+    sides = old.select("account_id", "balance", "known", F.lit(True).alias("old")).unionByName(new.select("account_id", "balance", "known", F.lit(False).alias("old")))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast("decimal(28,2)")
+    was, is_known, amount = F.col("old"), F.col("known").isNotNull(), F.col("balance")
+    return sides.groupBy("account_id").agg(
+        total(F.when(was, amount)).alias("old_balance"),
+        total(F.when(~was, amount)).alias("new_balance"),
+        total(F.when(was & ~is_known, -amount)).alias("not_migrated"),
+        total(F.when(is_known, F.when(was, -amount).otherwise(amount))).alias("changed"),
+        total(F.when(~was & ~is_known, amount)).alias("added"),
+    )

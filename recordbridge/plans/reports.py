@@ -197,3 +197,76 @@ SELECT revenue, orders,
        receivables
 FROM o, r
 """
+
+
+def revenue_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return R.revenue_breakdown(
+        read_table(spark, folder, "sale_order"), read_table(spark, folder, "sale_order_line"), read_table(spark, folder, "product"), PERIOD, AS_OF
+    )
+
+
+REVENUE_BREAKDOWN_SQL = """
+WITH o AS (
+  SELECT id, CAST(date_trunc('month', date_order) AS DATE) AS month, amount_total FROM sale_order
+  WHERE state IN ('sale', 'done') AND date_order >= TIMESTAMP '2025-01-01' AND date_order < TIMESTAMP '2026-01-01'
+), levels AS (
+  SELECT 'category' AS level, p.categ_id, CAST(NULL AS DATE) AS month, COUNT(DISTINCT o.id) AS orders, SUM(l.price_subtotal) AS revenue
+  FROM sale_order_line l JOIN o ON o.id = l.order_id LEFT JOIN product p ON p.id = l.product_id GROUP BY p.categ_id
+  UNION ALL SELECT 'month', NULL, month, COUNT(*), SUM(amount_total) FROM o GROUP BY month
+  UNION ALL SELECT 'total', NULL, NULL, COUNT(*), COALESCE(SUM(amount_total), 0) FROM o
+)
+SELECT level, categ_id, month, orders, CAST(revenue AS DECIMAL(18,2)) AS revenue,
+       CAST(CASE WHEN orders = 0 THEN 0 ELSE round_even(revenue / orders, 0) END AS DECIMAL(18,2)) AS average
+FROM levels
+"""
+
+
+def profit_and_loss_by_account(spark: SparkSession, folder: str) -> DataFrame:
+    return R.profit_and_loss_by_account(read_table(spark, folder, "move_line"), read_table(spark, folder, "account_account"), PERIOD, AS_OF)
+
+
+PROFIT_AND_LOSS_BY_ACCOUNT_SQL = """
+WITH a AS (
+  SELECT *, CASE WHEN code LIKE '632%' THEN 'cogs' WHEN code LIKE '821%' THEN 'tax' WHEN internal_group = 'income' THEN 'revenue'
+                 WHEN internal_group = 'expense' THEN 'opex' END AS section
+  FROM account_account
+)
+SELECT a.id AS account_id, a.code, a.name, a.section, CAST(SUM(l.balance) AS DECIMAL(18,2)) AS balance,
+       CAST(CASE WHEN a.section = 'revenue' THEN ABS(SUM(l.balance)) ELSE SUM(l.balance) END AS DECIMAL(18,2)) AS amount
+FROM move_line l JOIN a ON a.id = l.account_id
+WHERE a.section IS NOT NULL AND l.parent_state = 'posted' AND l.date >= DATE '2025-01-01' AND l.date < DATE '2026-01-01'
+GROUP BY a.id, a.code, a.name, a.section
+"""
+
+
+def customer_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return R.customer_statements(read_table(spark, folder, "move_line"), read_table(spark, folder, "account_account"))
+
+
+CUSTOMER_STATEMENTS_SQL = """
+SELECT l.id AS line_id, l.partner_id, l.date, l.balance AS amount,
+       CAST(SUM(l.balance) OVER (PARTITION BY l.partner_id ORDER BY l.date NULLS FIRST, l.id) AS DECIMAL(28,2)) AS running_balance
+FROM move_line l JOIN account_account a ON a.id = l.account_id
+WHERE a.internal_type = 'receivable' AND l.parent_state = 'posted'
+"""
+
+
+def ledger_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return R.ledger_bridge(read_table(spark, folder, "move_line"), read_table(spark, folder, "target_move_line"), read_table(spark, folder, "id_map"))
+
+
+LEDGER_BRIDGE_SQL = """
+WITH ax AS (SELECT src_id, MAX(dst_id) AS dst_id FROM id_map WHERE model = 'account.account' GROUP BY src_id),
+mx AS (SELECT src_id, MAX(dst_id) AS dst_id FROM id_map WHERE model = 'account.move' GROUP BY src_id),
+lines AS (
+  SELECT ax.dst_id AS account_id, l.balance, TRUE AS old, l.move_id IN (SELECT src_id FROM mx) AS known
+  FROM move_line l LEFT JOIN ax ON ax.src_id = l.account_id WHERE l.parent_state = 'posted'
+  UNION ALL SELECT account_id, balance, FALSE, move_id IN (SELECT dst_id FROM mx) FROM target_move_line WHERE parent_state = 'posted'
+)
+SELECT account_id, CAST(COALESCE(SUM(balance) FILTER (WHERE old), 0) AS DECIMAL(28,2)) AS old_balance,
+       CAST(COALESCE(SUM(balance) FILTER (WHERE NOT old), 0) AS DECIMAL(28,2)) AS new_balance,
+       CAST(COALESCE(-SUM(balance) FILTER (WHERE old AND NOT known), 0) AS DECIMAL(28,2)) AS not_migrated,
+       CAST(COALESCE(SUM(CASE WHEN old THEN -balance ELSE balance END) FILTER (WHERE known), 0) AS DECIMAL(28,2)) AS changed,
+       CAST(COALESCE(SUM(balance) FILTER (WHERE NOT old AND NOT known), 0) AS DECIMAL(28,2)) AS added
+FROM lines GROUP BY account_id
+"""

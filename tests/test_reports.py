@@ -13,6 +13,10 @@ CASES = [
     ("expense_breakdown", P.expense_breakdown, P.EXPENSE_BREAKDOWN_SQL),
     ("kpi_dashboard", P.kpi_dashboard, P.KPI_DASHBOARD_SQL),
     ("payables_aging", P.payables_aging, P.PAYABLES_AGING_SQL),
+    ("revenue_breakdown", P.revenue_breakdown, P.REVENUE_BREAKDOWN_SQL),
+    ("profit_and_loss_by_account", P.profit_and_loss_by_account, P.PROFIT_AND_LOSS_BY_ACCOUNT_SQL),
+    ("customer_statements", P.customer_statements, P.CUSTOMER_STATEMENTS_SQL),
+    ("ledger_bridge", P.ledger_bridge, P.LEDGER_BRIDGE_SQL),
     ("receivables_detail", P.receivables_detail, P.RECEIVABLES_DETAIL_SQL),
 ]
 
@@ -38,3 +42,8 @@ def test_aging_buckets_sum_to_total(spark):
     )
     summed = aging.agg(F.sum("residual"), F.sum("invoices")).first()
     assert summed[0] == total[0] and summed[1] == total[1]
+
+
+def test_bridge_explains_the_whole_difference(spark):
+    found = P.ledger_bridge(spark, data_dir("sf0.01"))
+    assert found.count() > 5 and found.where("new_balance <> old_balance + not_migrated + changed + added").count() == 0
