@@ -229,11 +229,11 @@ def restore_workflow_state(
     """Copy non-draft states from source documents and moves onto their migrated rows.
 
     Done documents also get their completion date. Done moves with a
-    positive quantity get that quantity as done and their date. Where the source
+    positive done quantity get that quantity and their date. Where the source
     has nothing to give, the target keeps its own value. Returns
     ``(document_patch, move_patch)`` keyed by target id.
     """
-    done = (F.col("state") == "done") & (F.col("product_uom_qty") > 0)
+    done = (F.col("state") == "done") & (F.col("quantity_done") > 0)
     here = lambda df, *columns: df.select("id", *[F.col(c).alias(f"_{c}") for c in columns])
     d = doc_xw.join(
         src_docs.filter(F.col("state") != "draft").select(F.col("id").alias("src_id"), "state", "date_done"), "src_id"
@@ -241,12 +241,12 @@ def restore_workflow_state(
         F.col("dst_id").alias("id"), "state", F.when(F.col("state") == "done", F.col("date_done")).alias("date_done")
     ).join(here(dst_docs, "date_done"), "id").select("id", "state", F.coalesce("date_done", "_date_done").alias("date_done"))
     m = move_xw.join(
-        src_moves.filter(F.col("state") != "draft").select(F.col("id").alias("src_id"), "state", "product_uom_qty", "date"),
+        src_moves.filter(F.col("state") != "draft").select(F.col("id").alias("src_id"), "state", "quantity_done", "date"),
         "src_id",
     ).select(
         F.col("dst_id").alias("id"),
         "state",
-        F.when(done, F.col("product_uom_qty")).alias("quantity"),
+        F.when(done, F.col("quantity_done")).alias("quantity"),
         F.when(done, F.col("date")).alias("date"),
         F.coalesce(done, F.lit(False)).alias("picked"),
     ).join(here(dst_moves, "quantity", "date"), "id").select(

@@ -10,11 +10,8 @@ of them:
 * ``shared_identifier_join``: per text and shared function or assigned
   name, how many other texts scored at most 10 points lower share it, and
   how many of those suggest exception or file handling;
-* ``rank_patterns``: the most frequent (rule, matched code) patterns;
-* ``corpus_insights``: score statistics overall and per pattern type.
-
-The scored texts play the part of the analysis history, and each rule
-match, with the score of its text, is a learned pattern.
+* ``rank_patterns``: the most frequent of the learned patterns (``code_patterns``);
+* ``corpus_insights``: statistics of the scores that the history holds, overall and per pattern type.
 """
 
 from __future__ import annotations
@@ -72,16 +69,8 @@ def shared_identifier_join(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def patterns(spark: SparkSession, folder: str) -> DataFrame:
-    """``(doc_id, pattern_type, pattern_code, quality_score)``: each rule match with its text's score."""
-    docs = texts(spark, folder)
-    findings = C.scan_rules(docs)
-    scores = C.quality_score(docs, findings).select("id", "score")
-    return findings.join(scores, "id").select(
-        F.col("id").alias("doc_id"),
-        F.col("rule").alias("pattern_type"),
-        F.col("match").alias("pattern_code"),
-        F.col("score").alias("quality_score"),
-    )
+    """``(pattern_type, pattern_code, quality_score)`` of every pattern learnt so far."""
+    return records(spark, folder, "code_patterns").select("pattern_type", F.col("code").alias("pattern_code"), F.col("score").alias("quality_score"))
 
 
 def rank_patterns(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,14 +81,11 @@ def rank_patterns(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_insights(spark: SparkSession, folder: str) -> DataFrame:
     """``(scope, pattern_type, count, avg_score, min_score, max_score)``.
 
-    One row with scope ``all`` over every scored text, then one row per
+    One row with scope ``all`` over the whole history, then one row per
     pattern type (scope ``pattern_type``) with its count and mean score.
     """
-    docs = texts(spark, folder)
-    findings = C.scan_rules(docs)
-    scores = C.quality_score(docs, findings).select("id", F.col("score").alias("quality_score"))
-    found = findings.join(scores, "id").select(F.col("rule").alias("pattern_type"), "quality_score")
-    totals, per_type = C.corpus_insights(scores, found)
+    history = records(spark, folder, "code_history").select(F.col("score").alias("quality_score"))
+    totals, per_type = C.corpus_insights(history, patterns(spark, folder))
     overall = totals.select(
         F.lit("all").alias("scope"),
         F.lit(None).cast("string").alias("pattern_type"),
@@ -117,3 +103,15 @@ def corpus_insights(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("double").alias("max_score"),
     )
     return overall.unionByName(by_type)
+
+
+RANK_PATTERNS_SQL = f"""
+SELECT pattern_type, code AS pattern_code, COUNT(*) AS frequency, MAX(score) AS score FROM further_record WHERE kind = 'code_patterns'
+GROUP BY ALL ORDER BY frequency DESC, score DESC NULLS LAST, pattern_type NULLS FIRST, pattern_code NULLS FIRST LIMIT {TOP_PATTERNS}
+"""
+
+CORPUS_INSIGHTS_SQL = """
+SELECT 'all' AS scope, CAST(NULL AS VARCHAR) AS pattern_type, COUNT(*) AS count, AVG(score) AS avg_score, MIN(score) AS min_score, MAX(score) AS max_score
+FROM further_record WHERE kind = 'code_history'
+UNION ALL SELECT 'pattern_type', pattern_type, COUNT(*), AVG(score), NULL, NULL FROM further_record WHERE kind = 'code_patterns' GROUP BY pattern_type
+"""

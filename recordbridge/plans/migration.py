@@ -297,12 +297,12 @@ def backfill_referenced(spark: SparkSession, folder: str) -> DataFrame:
 
     Migrated lines are those of orders with a crosswalk entry; a product
     is absent when it has no template entry. Each gets an archived
-    template and variant with ids after the largest mapped ones, and
+    template and variant with ids after the largest mapped template and variant, and
     crosswalk entries for both. Created rows and entries are written to a
     fresh run folder; the result is ``(src_id, id, variant_id, name,
     default_code, active)`` read back from it.
     """
-    xw = read_table(spark, folder, "id_map")
+    xw = read_table(spark, folder, "id_map").unionByName(read_table(spark, folder, "id_map_later"))
     orders = X.entries(xw, "sale.order").select(F.col("src_id").alias("order_id"))
     lines = read_table(spark, folder, "sale_order_line").select("order_id", "product_id").join(orders, "order_id", "left_semi")
     products = read_table(spark, folder, "product").select("id", "name", "default_code")
@@ -324,5 +324,6 @@ m AS (
          (SELECT COALESCE(MAX(dst_id), 0) FROM t) + ROW_NUMBER() OVER (ORDER BY p.id) AS id
   FROM product p JOIN m ON m.src_id = p.id
 )
-SELECT src_id, id, id AS variant_id, name, default_code, FALSE AS active FROM n
+SELECT src_id, id, id - (SELECT COALESCE(MAX(dst_id), 0) FROM t)
+       + (SELECT MAX(dst_id) FROM id_map_later WHERE model = 'product.product') AS variant_id, name, default_code, FALSE AS active FROM n
 """

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from recordbridge.operators import crosswalk as X
 from recordbridge.operators import migrate_more as M
 from recordbridge.operators import reports as R
+from recordbridge.operators.records import get_or_create as get_or_create_rows
 from recordbridge.plans.migration import persist
 from recordbridge.session import run_dir
 from recordbridge.sources.snapshot import read_table
@@ -151,6 +152,24 @@ def migrate_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return M.migrate_change_history(values, X.entries(xw, "mail.message"), X.entries(xw, "ir.model.fields"), 1)
 
 
+#: Groups that moved to another module between the versions.
+RENAMED_GROUPS = {
+    "sale.group_delivery_invoice_address": "account.group_delivery_invoice_address",
+    "product.group_discount_per_so_line": "sale.group_discount_per_so_line",
+}
+#: Groups without a counterpart in the new version.
+REMOVED_GROUPS = (
+    "account.group_show_line_subtotals_tax_included",
+    "base.group_private_addresses",
+    "hr_attendance.group_hr_attendance",
+    "hr_attendance.group_hr_attendance_kiosk",
+    "hr_attendance.group_hr_attendance_use_pin",
+    "hr_contract.group_hr_contract_manager",
+    "product.group_stock_packaging",
+    "website.group_website_publisher",
+)
+
+
 def migrate_memberships(spark: SparkSession, folder: str) -> DataFrame:
     """Which group memberships are added in the target, and why others are not."""
     members = lambda kind: records(spark, folder, kind).select(F.col("user_id").alias("uid"), F.col("group_id").alias("gid"))
@@ -158,10 +177,35 @@ def migrate_memberships(spark: SparkSession, folder: str) -> DataFrame:
     groups = lambda kind: records(spark, folder, kind).select("id", F.col("external_id").alias("xml_id"))
     return M.migrate_memberships(
         members("res_groups_users"), users("res_users"), groups("res_groups"),
-        users("target_res_users"), groups("target_res_groups"), members("target_res_groups_users"),
+        users("target_res_users"), groups("target_res_groups"), members("target_res_groups_users"), RENAMED_GROUPS, REMOVED_GROUPS,
     )
 
 
+def get_or_create(spark: SparkSession, folder: str) -> DataFrame:
+    """The target bank of every bank name, whatever its case and outer spaces; missing banks are created once per name and written."""
+    name = F.lower(F.trim("name"))
+    banks = lambda kind: records(spark, folder, kind).where("trim(name) <> ''").select("id", name.alias("name"), "bic")
+    there = banks("target_res_bank")
+    top = records(spark, folder, "target_res_bank").agg(F.max("id")).first()[0] or 0
+    mapping, created = get_or_create_rows(banks("res_bank"), there, ["name"], ["bic"], "id", top + 1)
+    path = run_dir(spark, "get_or_create")
+    created = persist(created, f"{path}/banks")
+    found = mapping.join(created.select(F.col("id").alias("dst_id"), "bic"), "dst_id", "left")
+    return persist(found.select("name", "dst_id", "created", "bic"), f"{path}/mapping")
+
+
+GET_OR_CREATE_SQL = """
+WITH b AS (SELECT kind, id, lower(trim(name)) AS name, bic FROM further_record WHERE kind IN ('res_bank', 'target_res_bank') AND trim(name) <> ''),
+t AS (SELECT name, MAX(id) AS dst_id FROM b WHERE kind = 'target_res_bank' GROUP BY name),
+s AS (SELECT name, MIN(id) AS first FROM b WHERE kind = 'res_bank' GROUP BY name)
+SELECT s.name, t.dst_id, FALSE AS created, CAST(NULL AS VARCHAR) AS bic FROM s JOIN t USING (name)
+UNION ALL
+SELECT s.name, (SELECT COALESCE(MAX(id), 0) FROM further_record WHERE kind = 'target_res_bank') + ROW_NUMBER() OVER (ORDER BY s.first), TRUE,
+       (SELECT MAX(b.bic) FROM b WHERE b.kind = 'res_bank' AND b.id = s.first)
+FROM s WHERE s.name NOT IN (SELECT name FROM t)
+"""
+
+
 def restore_workflow_state(spark: SparkSession, folder: str) -> DataFrame:
     """States and completion dates for migrated stock documents; those of their lines are written to the run folder."""
     path, xw = run_dir(spark, "restore_workflow_state"), crosswalk(spark, folder)

@@ -106,13 +106,12 @@ def read_crosswalk_json(spark: SparkSession, path: str) -> LoadedCrosswalk:
 
 
 def write_model_reports(xw: DataFrame, path: str) -> DataFrame:
-    """One CSV per model (``model=<name>/part-*.csv``), header ``src_id,dst_id``, ascending src_id.
+    """One CSV file per model (in ``model=<name>``), header ``src_id,dst_id``, ascending src_id.
 
-    Rows are range-partitioned on ``(model, src_id)`` and sorted within
-    partitions, so every model's file parts read back in src_id order. No
+    A model's rows are sorted and written by one task, since they make one file; the sort spills to disk. No
     byte-order mark is written. Returns ``(model, rows, targets)``.
     """
-    ordered = xw.repartitionByRange("model", "src_id").sortWithinPartitions("model", "src_id")
+    ordered = xw.repartition("model").sortWithinPartitions("model", "src_id")
     ordered.select("model", "src_id", "dst_id").write.mode("overwrite").partitionBy("model").option(
         "header", True
     ).csv(path)

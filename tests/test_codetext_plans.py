@@ -4,7 +4,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from helpers import data_dir
+from helpers import assert_same_rows, data_dir
 
 from recordbridge.operators import codetext as C
 from recordbridge.plans import codetext as plans
@@ -84,19 +84,8 @@ def test_shared_identifier_counts_on_snippets(spark):
     assert all(sum(1 for a, _ in pairs if a == d) >= n for d, n in similar.items())
 
 
-def test_rank_patterns_and_insights_over_texts(spark):
-    folder = "odd"
-    docs = [(i, t or "") for i, t in read_texts(folder)]
-    scores = {i: py_score(t, py_scan(t)) for i, t in docs}
-    insights = {(r.scope, r.pattern_type): r for r in plans.corpus_insights(spark, data_dir(folder)).collect()}
-    overall = insights[("all", None)]
-    assert overall["count"] == len(read_texts(folder))
-    assert overall.avg_score == pytest.approx(sum(scores.values()) / len(scores))
-    assert (overall.min_score, overall.max_score) == (min(scores.values()), max(scores.values()))
-    counts = {}
-    for i, t in docs:
-        for rule, _, _, code in py_scan(t):
-            counts.setdefault((rule, code), []).append(scores[i])
-    top = [tuple(r) for r in plans.rank_patterns(spark, data_dir(folder)).collect()]
-    want = sorted(((k[0], k[1], len(v), max(v)) for k, v in counts.items()), key=lambda x: (-x[2], -x[3], x[0], x[1]))
-    assert top == want[: plans.TOP_PATTERNS]
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_patterns_and_insights_match_sql(spark, scale):
+    folder = data_dir(scale)
+    assert assert_same_rows(plans.rank_patterns(spark, folder), folder, plans.RANK_PATTERNS_SQL) > 0
+    assert assert_same_rows(plans.corpus_insights(spark, folder), folder, plans.CORPUS_INSIGHTS_SQL) > 1

@@ -91,8 +91,8 @@ def test_memberships(spark):
 def test_restore_workflow_state(spark):
     t = dt.datetime(2024, 5, 1)
     docs = spark.createDataFrame([(1, "done", t), (2, "draft", None), (3, "assigned", None)], "id bigint, state string, date_done timestamp")
-    moves = spark.createDataFrame([(11, "done", 5.0, t), (12, "done", 0.0, t), (13, "draft", 1.0, t)],
-                                  "id bigint, state string, product_uom_qty double, date timestamp")
+    moves = spark.createDataFrame([(11, "done", 9.0, 5.0, t), (12, "done", 3.0, 0.0, t), (13, "draft", 1.0, None, t)],
+                                  "id bigint, state string, product_uom_qty double, quantity_done double, date timestamp")
     dxw = spark.createDataFrame([(1, 101), (2, 102), (3, 103)], "src_id bigint, dst_id bigint")
     mxw = spark.createDataFrame([(11, 111), (12, 112), (13, 113)], "src_id bigint, dst_id bigint")
     there = dt.datetime(2023, 1, 1)

@@ -4,7 +4,7 @@ from helpers import assert_same_rows, data_dir
 from recordbridge.plans import operations as P
 
 
-@pytest.mark.parametrize("job, sql", [(P.inventory_summary, P.INVENTORY_SUMMARY_SQL), (P.payroll_summary, P.PAYROLL_SUMMARY_SQL)])
+@pytest.mark.parametrize("job, sql", [(P.inventory_summary, P.INVENTORY_SUMMARY_SQL), (P.payroll_summary, P.PAYROLL_SUMMARY_SQL), (P.get_or_create, P.GET_OR_CREATE_SQL)])
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.001"])
 def test_matches_sql(spark, job, sql, scale):
     assert assert_same_rows(job(spark, data_dir(scale)), data_dir(scale), sql) > 0
@@ -36,3 +36,9 @@ def test_no_attachment_is_created_empty(spark):
     rows = P.migrate_attachments(spark, data_dir("sf0.01"))
     assert rows.where("reason = 'empty' and outcome <> 'rejected'").count() == 0
     assert P.restore_workflow_state(spark, data_dir("sf0.01")).where("state = 'draft'").count() == 0
+
+
+def test_removed_groups_have_their_reason(spark):
+    found = P.migrate_memberships(spark, data_dir("sf0.01"))
+    assert found.where("xml_id = 'base.group_private_addresses' and reason not in ('removed', 'no user')").count() == 0
+    assert found.where("reason = 'removed'").count() > 0

@@ -100,6 +100,7 @@ def test_model_reports_files(spark, tmp_path):
     total = 0
     for model_dir in glob.glob(str(tmp_path / "csv" / "model=*")):
         ids = []
+        assert len(glob.glob(os.path.join(model_dir, "*.csv"))) == 1
         for part in sorted(glob.glob(os.path.join(model_dir, "*.csv"))):
             with open(part, "rb") as fh:
                 raw = fh.read()
