@@ -45,8 +45,10 @@ _SLOTS = 1 << 22
 def beginnings(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All word beginnings of a block of texts, each as one number, and where each word starts."""
     starts, ends, _ = word_bounds(data, offsets, _OTHER)
-    inner = np.setdiff1d(np.flatnonzero((data[1:] >= 0xE0) & (data[:-1] >= 0x80)) + 1, starts, assume_unique=True)
-    size = np.concatenate([ends - starts, ends[np.searchsorted(starts, inner, "right") - 1] - inner])
+    inner = np.flatnonzero((data[1:] >= 0xE0) & (data[:-1] >= 0x80)) + 1
+    word = np.searchsorted(starts, inner, "right") - 1
+    inner, word = (x[starts[word] != inner] for x in (inner, word))
+    size = np.concatenate([ends - starts, ends[word] - inner])
     starts = np.concatenate([starts, inner])
     folded = _FOLD[np.concatenate([data, np.zeros(8, np.uint8)])]
     whole = np.zeros(len(starts), np.uint64)
