@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -279,6 +279,16 @@ def link_distribution(order_lines: DataFrame, taxes: DataFrame) -> DataFrame:
     return linked.unionByName(empty)
 
 
+def stable_sample(rows: DataFrame, group: str, key: str, n: int) -> DataFrame:
+    """``n`` rows of each group, or all if there are fewer: those whose ``key`` has the lowest hash.
+
+    The same rows come out however the table is partitioned. Each task drops all but its own ``n`` lowest of a group
+    before anything is shuffled.
+    """
+    order = Window.partitionBy(group).orderBy(F.xxhash64(key), key)
+    return rows.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= n).drop("_place")
+
+
 def spot_check(
     expected: DataFrame, actual: DataFrame, key: str, columns: Sequence[str], tolerance: float = 0.01
 ) -> DataFrame:

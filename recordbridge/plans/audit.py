@@ -316,8 +316,8 @@ def scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return A.scorecard(migration_audit(spark, folder))
 
 
-SPOT_CHECK_FRACTION = 0.05
-SPOT_CHECK_SEED = 20240101
+#: Mapped lines that are compared for each account.
+SPOT_CHECK_LINES = 200
 SPOT_CHECK_COLUMNS = ["debit", "credit", "balance", "date", "name"]
 
 
@@ -325,7 +325,7 @@ def spot_check(spark: SparkSession, folder: str, move_names: list[str] | None =
     """Mapped ledger lines compared value by value with their target lines.
 
     Checks the lines of the named source moves when ``move_names`` is given,
-    else a seeded sample of the mapped lines. Amounts agree within 0.01.
+    else a fixed number of mapped lines of each account. Amounts agree within 0.01.
     """
     line_xw = X.entries(read_table(spark, folder, "id_map"), LINE_MODEL)
     src = read_table(spark, folder, "move_line")
@@ -336,6 +336,6 @@ def spot_check(spark: SparkSession, folder: str, move_names: list[str] | None =
         src = src.join(moves, "move_id", "left_semi")
     expected = line_xw.join(src.withColumnRenamed("id", "src_id"), "src_id").withColumnRenamed("dst_id", "id")
     if not move_names:
-        expected = expected.sample(fraction=SPOT_CHECK_FRACTION, seed=SPOT_CHECK_SEED)
+        expected = A.stable_sample(expected, "account_id", "src_id", SPOT_CHECK_LINES)
     actual = read_table(spark, folder, "target_move_line")
     return A.spot_check(expected.select("id", *SPOT_CHECK_COLUMNS), actual, "id", SPOT_CHECK_COLUMNS)

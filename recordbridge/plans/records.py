@@ -7,8 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordbridge.operators import crosswalk as X
 from recordbridge.operators import ledger as L
 from recordbridge.operators import records as R
+from recordbridge.operators.joins import bounded_broadcast
 from recordbridge.plans.migration import persist
 from recordbridge.session import run_dir
 from recordbridge.sources.snapshot import read_table
@@ -19,11 +21,22 @@ CHATTER_OWNERS = {"sale.order": "sale_order", "account.move": "account_move", "r
 
 
 def reattribute_messages(spark: SparkSession, folder: str, cutoff: dt.datetime = IMPORT_CUTOFF) -> DataFrame:
-    """Administrator messages created from ``cutoff`` on take their record's creator and creation time."""
-    owners = {model: read_table(spark, folder, table) for model, table in CHATTER_OWNERS.items()}
-    return R.reattribute_messages(
-        read_table(spark, folder, "mail_message"), owners, ADMIN_UID, F.lit(cutoff).cast("timestamp_ntz")
-    )
+    """Administrator messages created from ``cutoff`` on take their record's creator and creation time.
+
+    All creators are given as users of the new version; those without a counterpart become the administrator.
+    """
+    users = bounded_broadcast(X.entries(read_table(spark, folder, "id_map"), "res.users"))
+
+    def renamed(table: str) -> DataFrame:
+        rows = read_table(spark, folder, table)
+        return X.remap_foreign_key(rows, "create_uid", users, "default", ADMIN_UID) if "create_uid" in rows.columns else rows
+
+    owners = {model: renamed(table) for model, table in CHATTER_OWNERS.items()}
+    # The administrator's messages are picked by their source id, before unmapped users become the administrator.
+    messages = read_table(spark, folder, "mail_message")
+    found = R.reattribute_messages(messages, owners, ADMIN_UID, F.lit(cutoff).cast("timestamp_ntz"))
+    others = X.remap_foreign_key(found.where("not reattributed"), "create_uid", users, "default", ADMIN_UID)
+    return found.where("reattributed").unionByName(others)
 
 
 def proposed_names(targets: DataFrame, moves: DataFrame, crosswalk: DataFrame) -> DataFrame:

@@ -84,3 +84,9 @@ def test_spot_check_tolerance_on_large_amounts(spark):
     e = spark.createDataFrame([(1, D("123456789.01")), (2, D("123456789.02"))], schema)
     a = spark.createDataFrame([(1, D("123456789.00")), (2, D("123456789.00"))], schema)
     assert sorted((r.id, r.match) for r in A.spot_check(e, a, "id", ["amt"]).collect()) == [(1, True), (2, False)]
+
+
+def test_sample_does_not_depend_on_partitions(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id < 5, 9, id % 3) as kind")
+    samples = [sorted(tuple(r) for r in A.stable_sample(rows.repartition(n), "kind", "id", 50).collect()) for n in (1, 7)]
+    assert samples[0] == samples[1] and len(samples[0]) == 155

@@ -134,3 +134,14 @@ def test_get_or_create(spark):
     mapping, created = R.get_or_create(src, dim, ["code"], ["label"], "id", 500)
     assert sorted(tuple(r) for r in mapping.collect()) == [("x", 101, False), ("y", 500, True), ("z", 501, True)]
     assert sorted(tuple(r) for r in created.collect()) == [(500, "y", "a"), (501, "z", "c")]
+
+
+def test_creators_are_users_of_the_new_version(spark):
+    from recordbridge.plans import records as P
+    from recordbridge.sources.snapshot import read_table
+
+    folder = data_dir("sf0.001")
+    found = P.reattribute_messages(spark, folder)
+    users = {r.dst_id for r in read_table(spark, folder, "id_map").where("model = 'res.users'").collect()} | {P.ADMIN_UID}
+    assert {r.create_uid for r in found.select("create_uid").distinct().collect()} <= users | {None}
+    assert found.where("reattributed").count() > 0 and found.count() == read_table(spark, folder, "mail_message").count()
