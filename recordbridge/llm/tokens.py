@@ -13,7 +13,6 @@ so a word that occurs in every text is sent once per block.
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import zlib
 from collections.abc import Iterator
@@ -21,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 import zstandard
@@ -33,10 +33,8 @@ from recordbridge.llm.text import give_back_memory
 
 #: Characters of text in a block; a longer single text forms a block of its own.
 BLOCK_CHARS = 12_000_000
-#: Parts that a block's words are split into by hash, and so the most tasks that encode words.
+#: Parts that all words are split into by hash. A task holds one part's distinct words at a time, so raise it with the collection.
 WORD_PARTS = 1024
-#: Encoded words that a task remembers. Beyond that it forgets the oldest, which costs time only.
-REMEMBERED = 200_000
 
 _SEPARATOR = b"\xff"  # UTF-8 never uses it
 
@@ -66,7 +64,7 @@ def read_ranks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).where("value <> ''").select(parts[1].cast("int").alias("id"), F.unbase64(parts[0]).alias("bytes"))
 
 
-def _pack(batches: Iterator[pa.RecordBatch], pattern: str, block_chars: int) -> Iterator[pa.RecordBatch]:
+def _pack(batches: Iterator[pa.RecordBatch], pattern: str, block_chars: int, word_parts: int) -> Iterator[pa.RecordBatch]:
     find = regex.compile(pattern).findall
     block = TaskContext.get().partitionId() << 32
     ids, numbers, known, size = [], [], {}, 0
@@ -78,7 +76,7 @@ def _pack(batches: Iterator[pa.RecordBatch], pattern: str, block_chars: int) ->
         rank[by_use] = np.arange(len(known), dtype=np.uint32)
         listed = list(known)
         words = [listed[i].encode() for i in by_use.tolist()]
-        part = np.array([zlib.crc32(w) % WORD_PARTS for w in words], np.int32)
+        part = np.array([zlib.crc32(w) % word_parts for w in words], np.int32)
         order = np.argsort(part, kind="stable")
         filled, starts = np.unique(part[order], return_index=True)
         groups = np.split(order, starts[1:]) if len(words) else []
@@ -110,11 +108,27 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.filter(batch.column("part").is_valid())
 
 
+class _EncodedWords(dict):
+    """The packed ids of each word; a word is encoded when it is first looked up."""
+
+    def __init__(self, encoding: tiktoken.Encoding):
+        self.encoding = encoding
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = np.array(self.encoding.encode_ordinary(word.decode()), np.uint32).tobytes()
+        return ids
+
+
 def _encode(batches: Iterator[pa.RecordBatch], pattern: str, ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-    encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-    one = functools.lru_cache(REMEMBERED)(lambda word: np.array(encoding.encode_ordinary(word.decode()), np.uint32).tobytes())
+    """Ids of the words in rows sorted by part. All uses of a word lie in one part, so each distinct word is encoded once."""
+    encoded, here = _EncodedWords(tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})), None
     for batch in batches:
-        found = [[one(w) for w in words.split(_SEPARATOR)] for words in map(zstandard.decompress, batch.column("words").to_pylist())]
+        found = []
+        for part, words in zip(batch.column("part").to_pylist(), batch.column("words").to_pylist()):
+            if part != here:
+                encoded.clear()
+                here = part
+            found.append([encoded[w] for w in zstandard.decompress(words).split(_SEPARATOR)])
         sizes = pa.array([squeeze(np.array([len(x) // 4 for x in f])) for f in found], pa.binary())
         ids = pa.array([squeeze(np.frombuffer(b"".join(f), np.uint32)) for f in found], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("numbers"), sizes, ids], names=["block", "numbers", "sizes", "ids"])
@@ -136,7 +150,7 @@ def _assemble(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": texts["doc_id"].astype("Int64"), "ids": out})
 
 
-def encode(docs: DataFrame, ranks: DataFrame, pattern: str, block_chars: int = BLOCK_CHARS) -> DataFrame:
+def encode(docs: DataFrame, ranks: DataFrame, pattern: str, block_chars: int = BLOCK_CHARS, word_parts: int = WORD_PARTS) -> DataFrame:
     """``(doc_id, ids)`` for each row of ``docs (doc_id, text)``; ``ids`` are packed little-endian int32.
 
     ``ranks (id, bytes)`` is the vocabulary, whose file bounds its size. A null
@@ -144,21 +158,45 @@ def encode(docs: DataFrame, ranks: DataFrame, pattern: str, block_chars: int = B
     ignored; no text is cut, and no string is read as a special token.
     """
     vocabulary = {bytes(r.bytes): r.id for r in ranks.select("id", "bytes").collect()}
-    packed = docs.select("doc_id", "text").mapInArrow(lambda b: _pack(b, pattern, block_chars), _PACKED).repartition("block")
-    ids = packed.mapInArrow(_words, _PACKED).repartition("part").mapInArrow(
+    packed = docs.select("doc_id", "text").mapInArrow(lambda b: _pack(b, pattern, block_chars, word_parts), _PACKED).repartition("block")
+    ids = packed.mapInArrow(_words, _PACKED).repartition("part").sortWithinPartitions("part").mapInArrow(
         lambda b: _encode(b, pattern, vocabulary), "block long, numbers binary, sizes binary, ids binary"
     )
     return packed.groupBy("block").cogroup(ids.groupBy("block")).applyInPandas(_assemble, "doc_id long, ids binary")
 
 
+def _flat(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All ids of a column of packed ids, and where each row's ids start and the last ones end."""
+    width = np.int64 if pa.types.is_large_binary(column.type) else np.int32
+    ends = np.frombuffer(column.buffers()[1], width)[column.offset : column.offset + len(column) + 1]
+    data = column.buffers()[2]
+    ids = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]].view(np.int32) if ends[-1] > ends[0] else np.zeros(0, np.int32)
+    return pa.array(ids), ((ends - ends[0]) // 4).astype(np.int32)
+
+
+def _token_bytes(column: pa.Array, table: pa.Array) -> pa.Array:
+    """Join the ids of all rows with ``table``, which has a token's bytes at its id, and put each row's bytes in a row."""
+    ids, bounds = _flat(column)
+    if not len(ids):
+        return pa.array([b""] * len(column), pa.binary())
+    found = table.take(ids)
+    ends = np.frombuffer(found.buffers()[1], np.int32)[bounds]
+    return pa.Array.from_buffers(pa.binary(), len(column), [None, pa.py_buffer(ends), found.buffers()[2]])
+
+
 def decode(ids: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Add ``decoded``, the bytes that packed ``ids`` stand for, by looking each id up in the token-byte table."""
+    """Add ``decoded``, the bytes that packed ``ids`` stand for. An id that ``ranks (id, bytes)`` lacks stands for nothing.
+
+    Every task joins its ids with the whole token-byte table, whose size the vocabulary file bounds.
+    """
     found = {r.id: bytes(r.bytes) for r in ranks.select("id", "bytes").collect()}
     table = [found.get(i, b"") for i in range(max(found, default=-1) + 1)]
 
     @F.arrow_udf("binary")
-    def joined(column: pa.Array) -> pa.Array:
-        return pa.array([b"".join([table[i] for i in np.frombuffer(x.as_buffer(), np.int32).tolist()]) for x in column], pa.binary())
+    def joined(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokens = pa.array(table, pa.binary())
+        for column in columns:
+            yield _token_bytes(column, tokens)
 
     return ids.withColumn("decoded", joined("ids"))
 
@@ -168,7 +206,8 @@ def ids_text_sha256(ids: Column) -> Column:
 
     @F.arrow_udf("string")
     def digest(column: pa.Array) -> pa.Array:
-        texts = (",".join(map(str, np.frombuffer(x.as_buffer(), np.int32).tolist())) for x in column)
-        return pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts], pa.string())
+        values, bounds = _flat(column)
+        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds), values.cast(pa.string())), ",")
+        return pa.array([hashlib.sha256(t.as_buffer() or b"").hexdigest() for t in texts], pa.string())
 
     return digest(ids)

@@ -1,5 +1,6 @@
 """Text operators against plain Python versions on small odd tables."""
 
+import hashlib
 import os
 import random
 import re
@@ -7,8 +8,10 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
+import zstandard
 from pyspark.sql import functions as F
 
 from recordbridge.llm.near_duplicates import _compare_block, near_duplicates
@@ -16,7 +19,7 @@ from recordbridge.llm.personal_data import KINDS, emails, fixed_spans, masked, n
 from recordbridge.llm.repeated_passages import remove_repeats
 from recordbridge.llm.tokenizing import PATTERN, RANK_FILE, rank_path
 from recordbridge.llm.toxicity import beginnings
-from recordbridge.llm.tokens import decode, encode, read_ranks
+from recordbridge.llm.tokens import _encode, decode, encode, ids_text_sha256, read_ranks
 
 
 def test_near_duplicates_match_all_pairs(docs):
@@ -110,6 +113,24 @@ def test_empty_tables(job, no_docs):
     assert job(no_docs).collect() == []
 
 
+def test_each_distinct_word_is_encoded_once(monkeypatch):
+    encoded = Counter()
+
+    class Counting:
+        def __init__(self, *args, **kwargs):
+            pass
+
+        def encode_ordinary(self, word):
+            encoded[word] += 1
+            return [1]
+
+    monkeypatch.setattr("recordbridge.llm.tokens.tiktoken.Encoding", Counting)
+    words = [zstandard.compress(b"\xff".join(w)) for w in ([b"a", b"b"], [b"b", b"a"], [b"c"])]
+    row = {"block": [0, 1, 0], "part": [1, 1, 2], "numbers": [b"", b"", b""], "words": words}
+    assert sum(len(b) for b in _encode(iter([pa.RecordBatch.from_pydict(row)]), PATTERN, {})) == 3
+    assert encoded == {"a": 1, "b": 1, "c": 1}
+
+
 def test_tokens_of_an_empty_table(spark, no_docs):
     assert encode(no_docs, read_ranks(spark, rank_path()), PATTERN).collect() == []
 
@@ -133,3 +154,10 @@ def test_beginnings_in_text_without_spaces():
     text = "今日は良い天気".encode()
     found = set(beginnings(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[1].tolist())
     assert found == set(range(0, len(text), 3))
+
+
+def test_digest_of_packed_ids(spark):
+    ids = [[], [7], [50_000, 0, 12]]
+    rows = spark.createDataFrame([(i, np.array(x, "<i4").tobytes()) for i, x in enumerate(ids)], "doc_id long, ids binary")
+    found = {r.doc_id: r.digest for r in rows.select("doc_id", ids_text_sha256(F.col("ids")).alias("digest")).collect()}
+    assert found == {i: hashlib.sha256(",".join(map(str, x)).encode()).hexdigest() for i, x in enumerate(ids)}
