@@ -7,12 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordbridge.llm.splitting import PATTERN
 from recordbridge.llm.tokens import decode, encode, ids_text_sha256, read_ranks
 
 #: Rank file, in the folder that the environment variable TOKENIZER_DIR names.
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Split pattern that belongs to the rank file.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def rank_path() -> str:

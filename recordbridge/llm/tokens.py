@@ -6,7 +6,7 @@ is encoded once; the ids are joined back to where the pre-token occurs and put i
 order of position.
 
 Positions travel in packed form. Texts are gathered in blocks; a block lists its
-distinct pre-tokens and, per text, the number of the pre-token at each position.
+distinct pre-tokens and the number of the pre-token at each position of its texts.
 Only those lists take part in the shuffle of words, split by the hash of the word,
 so a word that occurs in every text is sent once per block.
 """
@@ -14,14 +14,12 @@ so a word that occurs in every text is sent once per block.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 import zstandard
 from pyspark import TaskContext
@@ -29,28 +27,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordbridge.llm.text import give_back_memory
+from recordbridge.llm.splitting import pieces_of
+from recordbridge.llm.text import BLOCK_BYTES, give_back_memory, word_hashes
 
-#: Characters of text in a block; a longer single text forms a block of its own.
+#: Bytes of text in a block; a longer single text forms a block of its own.
 BLOCK_CHARS = 12_000_000
 #: Parts that all words are split into by hash. A task holds one part's distinct words at a time, so raise it with the collection.
 WORD_PARTS = 1024
 
 _SEPARATOR = b"\xff"  # UTF-8 never uses it
 
-# A block's rows are its texts (part is null) and its words, one row per part.
+# A block's rows are its texts, in one row whose part is null, and its words, one row per part.
 _PACKED = T.StructType([
     T.StructField("block", T.LongType()),
     T.StructField("part", T.IntegerType()),
-    T.StructField("doc_id", T.LongType()),
+    T.StructField("doc_ids", T.ArrayType(T.LongType())),
+    T.StructField("counts", T.BinaryType()),
     T.StructField("numbers", T.BinaryType()),
     T.StructField("words", T.BinaryType()),
 ])
 
 
+@cache
+def _compressor() -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=3)
+
+
 def squeeze(values: np.ndarray) -> bytes:
     """Compress 32-bit numbers, byte plane by byte plane."""
-    return zstandard.compress(np.ascontiguousarray(values.astype(np.uint32).view(np.uint8).reshape(-1, 4).T).tobytes(), 3)
+    return _compressor().compress(np.ascontiguousarray(values.astype(np.uint32).view(np.uint8).reshape(-1, 4).T).tobytes())
 
 
 def unsqueeze(packed: bytes) -> np.ndarray:
@@ -64,42 +69,48 @@ def read_ranks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).where("value <> ''").select(parts[1].cast("int").alias("id"), F.unbase64(parts[0]).alias("bytes"))
 
 
+def _block(block: int, doc_ids: list[int | None], counts: list[np.ndarray], pieces: list[pa.Array], word_parts: int) -> pa.RecordBatch:
+    """One block's rows, from its texts' ids, the number of words in each text, and all words in order."""
+    encoded = pa.chunked_array(pieces, pa.binary()).combine_chunks().dictionary_encode()
+    numbers, words = encoded.indices.to_numpy(), encoded.dictionary
+    # Frequent words get small numbers, which pack best.
+    by_use = np.argsort(-np.bincount(numbers, minlength=len(words)), kind="stable")
+    rank = np.empty(len(words), np.uint32)
+    rank[by_use] = np.arange(len(words), dtype=np.uint32)
+    words = words.take(pa.array(by_use))
+    ends = np.frombuffer(words.buffers()[1], np.int32)[: len(words) + 1].astype(np.int64) if len(words) else np.zeros(1, np.int64)
+    data = np.frombuffer(words.buffers()[2], np.uint8) if len(words) else np.zeros(0, np.uint8)
+    part = (word_hashes(data, ends[:-1], ends[1:]) % np.uint64(word_parts)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    filled, starts = np.unique(part[order], return_index=True)
+    lists = pa.ListArray.from_arrays(pa.array(np.append(starts, len(order)), pa.int32()), words.take(pa.array(order)))
+    m = len(filled)
+    return pa.RecordBatch.from_arrays([
+        pa.array([block] * (m + 1), pa.int64()),
+        pa.array([None, *filled.tolist()], pa.int32()),
+        pa.array([doc_ids] + [None] * m, pa.list_(pa.int64())),
+        pa.array([squeeze(np.concatenate(counts))] + [None] * m, pa.binary()),
+        pa.array([squeeze(rank[numbers])] + [squeeze(g) for g in np.split(order, starts[1:])[:m]], pa.binary()),
+        pa.array([None] + [_compressor().compress(w.as_buffer()) for w in pc.binary_join(lists, _SEPARATOR)], pa.binary()),
+    ], names=[f.name for f in _PACKED])
+
+
 def _pack(batches: Iterator[pa.RecordBatch], pattern: str, block_chars: int, word_parts: int) -> Iterator[pa.RecordBatch]:
-    find = regex.compile(pattern).findall
     block = TaskContext.get().partitionId() << 32
-    ids, numbers, known, size = [], [], {}, 0
-
-    def full() -> Iterator[pa.RecordBatch]:
-        # Frequent words get small numbers, which pack best.
-        by_use = np.argsort(-np.bincount(np.concatenate(numbers), minlength=len(known)), kind="stable")
-        rank = np.empty(len(known), np.uint32)
-        rank[by_use] = np.arange(len(known), dtype=np.uint32)
-        listed = list(known)
-        words = [listed[i].encode() for i in by_use.tolist()]
-        part = np.array([zlib.crc32(w) % word_parts for w in words], np.int32)
-        order = np.argsort(part, kind="stable")
-        filled, starts = np.unique(part[order], return_index=True)
-        groups = np.split(order, starts[1:]) if len(words) else []
-        n, m = len(ids), len(groups)
-        columns = [
-            pa.array([block] * (n + m), pa.int64()), pa.array([None] * n + filled.tolist(), pa.int32()), pa.array(ids + [None] * m, pa.int64()),
-            pa.array([squeeze(rank[x]) for x in numbers] + [squeeze(g) for g in groups], pa.binary()),
-            pa.array([None] * n + [zstandard.compress(_SEPARATOR.join([words[i] for i in g.tolist()]), 3) for g in groups], pa.binary()),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, names=[f.name for f in _PACKED])
-
+    doc_ids, counts, pieces, size = [], [], [], 0
     for batch in batches:
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            text = text.as_py() or ""
-            ids.append(doc_id)
-            numbers.append(np.array([known.setdefault(w, len(known)) for w in find(text)], np.uint32))
-            size += len(text)
+        texts = pc.fill_null(batch.column("text").cast(pa.binary()), b"")
+        for row, end, found, per_text in pieces_of(texts, pattern, min(BLOCK_BYTES, block_chars)):
+            doc_ids += batch.column("doc_id")[row:end].to_pylist()
+            counts.append(per_text)
+            pieces.append(found)
+            size += pc.sum(pc.binary_length(found)).as_py() or 0
             if size >= block_chars:
-                yield from full()
+                yield _block(block, doc_ids, counts, pieces, word_parts)
+                block, doc_ids, counts, pieces, size = block + 1, [], [], [], 0
                 give_back_memory()
-                block, ids, numbers, known, size = block + 1, [], [], {}, 0
-    if ids:
-        yield from full()
+    if doc_ids:
+        yield _block(block, doc_ids, counts, pieces, word_parts)
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,20 +145,31 @@ def _encode(batches: Iterator[pa.RecordBatch], pattern: str, ranks: dict[bytes,
         yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("numbers"), sizes, ids], names=["block", "numbers", "sizes", "ids"])
 
 
-def _assemble(texts: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+def _joined(values: pa.Array, chosen: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Binary rows; row ``i`` joins the ``values`` that ``chosen`` numbers from ``bounds[i]`` up to ``bounds[i + 1]``."""
+    if not len(chosen):
+        return pa.array([b""] * (len(bounds) - 1), pa.binary())
+    found = values.take(pa.array(chosen))
+    ends = np.frombuffer(found.buffers()[1], np.int32)[bounds]
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), found.buffers()[2]])
+
+
+def _ends(sizes: np.ndarray) -> np.ndarray:
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def _assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
+    """The ids of a block's texts, from its texts and its encoded words."""
+    texts = texts.filter(texts["part"].is_null())
     none = [np.zeros(0, np.uint32)]
-    texts = texts[texts["part"].isna()]
-    numbers, sizes, values = (np.concatenate([unsqueeze(x) for x in words[c]] or none) for c in ("numbers", "sizes", "ids"))
-    starts, size_of = np.zeros(len(numbers), np.int64), np.zeros(len(numbers), np.int64)
-    starts[numbers], size_of[numbers] = np.cumsum(sizes, dtype=np.int64) - sizes, sizes
-    out = []
-    for packed in texts["numbers"]:
-        at = unsqueeze(packed)
-        n = size_of[at]
-        ends = np.cumsum(n)
-        out.append(values[np.repeat(starts[at] - ends + n, n) + np.arange(ends[-1] if len(n) else 0)].astype("<i4").tobytes())
+    numbers, sizes, ids = (np.concatenate([unsqueeze(x) for x in words[c].to_pylist()] or none) for c in ("numbers", "sizes", "ids"))
+    at = np.empty(len(numbers), np.int32)
+    at[numbers] = np.arange(len(numbers), dtype=np.int32)
+    values = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((_ends(sizes) * 4).astype(np.int32)), pa.py_buffer(ids)])
+    row = texts.slice(0, 1).to_pylist()[0]
+    found = _joined(values, at[unsqueeze(row["numbers"])], _ends(unsqueeze(row["counts"])))
     give_back_memory()
-    return pd.DataFrame({"doc_id": texts["doc_id"].astype("Int64"), "ids": out})
+    return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "ids": found})
 
 
 def encode(docs: DataFrame, ranks: DataFrame, pattern: str, block_chars: int = BLOCK_CHARS, word_parts: int = WORD_PARTS) -> DataFrame:
@@ -162,26 +184,16 @@ def encode(docs: DataFrame, ranks: DataFrame, pattern: str, block_chars: int = B
     ids = packed.mapInArrow(_words, _PACKED).repartition("part").sortWithinPartitions("part").mapInArrow(
         lambda b: _encode(b, pattern, vocabulary), "block long, numbers binary, sizes binary, ids binary"
     )
-    return packed.groupBy("block").cogroup(ids.groupBy("block")).applyInPandas(_assemble, "doc_id long, ids binary")
+    return packed.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(_assemble, "doc_id long, ids binary")
 
 
-def _flat(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All ids of a column of packed ids, and where each row's ids start and the last ones end."""
     width = np.int64 if pa.types.is_large_binary(column.type) else np.int32
     ends = np.frombuffer(column.buffers()[1], width)[column.offset : column.offset + len(column) + 1]
     data = column.buffers()[2]
     ids = np.frombuffer(data, np.uint8)[ends[0] : ends[-1]].view(np.int32) if ends[-1] > ends[0] else np.zeros(0, np.int32)
-    return pa.array(ids), ((ends - ends[0]) // 4).astype(np.int32)
-
-
-def _token_bytes(column: pa.Array, table: pa.Array) -> pa.Array:
-    """Join the ids of all rows with ``table``, which has a token's bytes at its id, and put each row's bytes in a row."""
-    ids, bounds = _flat(column)
-    if not len(ids):
-        return pa.array([b""] * len(column), pa.binary())
-    found = table.take(ids)
-    ends = np.frombuffer(found.buffers()[1], np.int32)[bounds]
-    return pa.Array.from_buffers(pa.binary(), len(column), [None, pa.py_buffer(ends), found.buffers()[2]])
+    return ids, ((ends - ends[0]) // 4).astype(np.int32)
 
 
 def decode(ids: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -190,24 +202,29 @@ def decode(ids: DataFrame, ranks: DataFrame) -> DataFrame:
     Every task joins its ids with the whole token-byte table, whose size the vocabulary file bounds.
     """
     found = {r.id: bytes(r.bytes) for r in ranks.select("id", "bytes").collect()}
-    table = [found.get(i, b"") for i in range(max(found, default=-1) + 1)]
+    table = pa.array([found.get(i, b"") for i in range(max(found, default=-1) + 1)], pa.binary())
 
     @F.arrow_udf("binary")
-    def joined(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = pa.array(table, pa.binary())
-        for column in columns:
-            yield _token_bytes(column, tokens)
+    def joined(column: pa.Array) -> pa.Array:
+        return _joined(table, *_flat(column))
 
     return ids.withColumn("decoded", joined("ids"))
 
 
+#: Rows whose ids are written out as text at once.
+_ROWS = 256
+
+
 def ids_text_sha256(ids: Column) -> Column:
     """SHA-256, in hex, of packed ids written in decimal and joined by commas."""
 
     @F.arrow_udf("string")
     def digest(column: pa.Array) -> pa.Array:
-        values, bounds = _flat(column)
-        texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds), values.cast(pa.string())), ",")
-        return pa.array([hashlib.sha256(t.as_buffer() or b"").hexdigest() for t in texts], pa.string())
+        found = []
+        for row in range(0, len(column), _ROWS):
+            values, bounds = _flat(column[row : row + _ROWS])
+            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds), pa.array(values).cast(pa.string())), ",")
+            found += [hashlib.sha256(t.as_buffer() or b"").hexdigest() for t in texts]
+        return pa.array(found, pa.string())
 
     return digest(ids)

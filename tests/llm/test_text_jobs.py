@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from recordbridge.llm.near_duplicates import _compare_block, near_duplicates
 from recordbridge.llm.personal_data import KINDS, emails, fixed_spans, masked, numbers, personal_data
 from recordbridge.llm.repeated_passages import remove_repeats
+from recordbridge.llm.splitting import pieces_of
 from recordbridge.llm.tokenizing import PATTERN, RANK_FILE, rank_path
 from recordbridge.llm.toxicity import beginnings
 from recordbridge.llm.tokens import _encode, decode, encode, ids_text_sha256, read_ranks
@@ -131,6 +132,17 @@ def test_each_distinct_word_is_encoded_once(monkeypatch):
     assert encoded == {"a": 1, "b": 1, "c": 1}
 
 
+@pytest.mark.parametrize("chars", ["'streveldm 1.  \n\t", "'sl é　中́½!\U0001f600 \n\x1c\x85\xa0'"])
+def test_pieces_equal_the_pattern_without_searching(monkeypatch, chars):
+    rng = random.Random(4)
+    texts = ["".join(rng.choice(chars) for _ in range(rng.randint(0, 14))) for _ in range(4000)]
+    column = pa.array([t.encode() for t in texts], pa.binary())
+    searched = list(pieces_of(column, f"(?:{PATTERN})", 100))
+    monkeypatch.setattr("recordbridge.llm.splitting._by_search", None)
+    cut = list(pieces_of(column, PATTERN, 100))
+    assert [(a, b, p.to_pylist(), c.tolist()) for a, b, p, c in cut] == [(a, b, p.to_pylist(), c.tolist()) for a, b, p, c in searched]
+
+
 def test_tokens_of_an_empty_table(spark, no_docs):
     assert encode(no_docs, read_ranks(spark, rank_path()), PATTERN).collect() == []
 
