@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordbridge.operators import crosswalk as X
@@ -41,7 +41,8 @@ STEPS = (
     Step("account.move", "account_move", {"partner_id": "res.partner", "invoice_user_id": "res.users"}, "partner_id"),
     Step("account.move.line", "move_line", {"move_id": "account.move", "account_id": "account.account", "partner_id": "res.partner"}, "move_id", True),
 )
-_INNER = ("src_id", "outcome", "reason", "dst_id", "mapped_id")
+#: Models that usually have few records, whose crosswalk each task can hold.
+_SMALL = ("res.users", "account.account", "product.template")
 
 
 def _judged(step: Step, rows: DataFrame, before: DataFrame, heads: DataFrame | None, unfit: DataFrame | None) -> DataFrame:
@@ -66,12 +67,32 @@ def _judged(step: Step, rows: DataFrame, before: DataFrame, heads: DataFrame | N
     return rows.withColumns({"outcome": outcome, "reason": F.when(~skipped, reason)}).drop("head_mapped", "head_outcome", "unfit")
 
 
+def _lookup(xw: DataFrame, model: str) -> DataFrame:
+    """``(src_id, dst_id)`` of one model, for a join without a shuffle where there are few."""
+    found = X.entries(xw, model)
+    return bounded_broadcast(found) if model in _SMALL else found
+
+
+def _created(step: Step, source: DataFrame, created: DataFrame, xw: DataFrame) -> DataFrame:
+    """The new version's rows: ``source`` rows whose outcome is in ``created``, with their new id and references.
+
+    Whole rows are moved only here. A row's id and references settle its outcome, so they find it even where an id repeats.
+    """
+    for column, model in step.references.items():
+        if f"{column}_dst" not in created.columns:
+            created = X.remap_foreign_key(created, column, _lookup(xw, model), out_col=f"{column}_dst")
+    key = F.struct(F.col("src_id").alias("id"), *step.references)
+    found = created.select(key.alias("key"), F.col("dst_id").alias("new_id"), *[f"{c}_dst" for c in step.references]).dropDuplicates(["key"])
+    values = [F.col(f"{c}_dst" if c in step.references else c).alias(c) for c in source.columns if c not in ("id", "tax_ids")]
+    return source.withColumn("key", F.struct("id", *step.references)).join(found, "key").select(F.col("new_id").alias("id"), *values)
+
+
 def migrate_all(tables: dict[str, DataFrame], xw: DataFrame, last_ids: dict[str, int], path: str) -> tuple[DataFrame, DataFrame]:
     """Migrate ``tables``, by the table names of ``STEPS``; return one outcome per source row and the extended crosswalk.
 
     New ids follow the highest one of the model in ``xw`` or in ``last_ids``, in ascending order of the source ids. A reference
     without a counterpart becomes null. A move with a line on an unmapped account is rejected with all its lines. Under ``path`` are
-    written: each model's outcomes and created rows, the crosswalk's additions, rejected rows with their reason, and counts.
+    written: each model's outcomes (ids and references only) and created rows, the crosswalk's additions, rejected rows with their reason, and counts.
     """
     now, outcomes = xw, {}
     accounts = X.entries(xw, "account.account").select(F.col("src_id").alias("account_id"))
@@ -80,16 +101,18 @@ def migrate_all(tables: dict[str, DataFrame], xw: DataFrame, last_ids: dict[str,
     for step in STEPS:
         name = step.model.replace(".", "_")
         heads = outcomes.get(step.references[step.owner]) if step.is_line else None
-        judged = persist(_judged(step, tables[step.table], xw, heads, unfit if step.table == "account_move" else None), f"{path}/judged/{name}")
+        keys = tables[step.table].select("id", *step.references)
+        judged = persist(_judged(step, keys, xw, heads, unfit if step.table == "account_move" else None), f"{path}/judged/{name}")
         first = max(X.next_id(X.entries(xw, step.model)), last_ids.get(step.model, 0) + 1)
         made = X.allocate_ids(judged.where("outcome = 'created'").select("src_id"), first, "src_id", "dst_id")
         now = extend_crosswalk(now, made.select(F.lit(step.model).alias("model"), "src_id", "dst_id"), f"{path}/crosswalk/{name}")
-        rows = judged.join(X.entries(now, step.model), "src_id", "left")
-        for column, model in step.references.items():
-            rows = X.remap_foreign_key(rows, column, X.entries(now, model), out_col=f"{column}_dst")
+        new = made.groupBy("src_id").agg(F.max("dst_id").alias("dst_id"))
+        rows = judged.where("outcome <> 'created'").withColumn("dst_id", F.col("mapped_id"))
+        rows = rows.unionByName(judged.where("outcome = 'created'").join(new, "src_id", "left")).drop("mapped_id")
+        for column in [c for c in step.references if c in (step.owner, "product_id")]:
+            rows = X.remap_foreign_key(rows, column, _lookup(now, step.references[column]), out_col=f"{column}_dst")
         outcomes[step.model] = rows = persist(rows, f"{path}/outcomes/{name}")
-        values = [F.col(f"{c}_dst" if c in step.references else c).alias(c) for c in tables[step.table].columns if c not in ("id", "tax_ids")]
-        rows.where("outcome = 'created'").select(F.col("dst_id").alias("id"), *values).write.parquet(f"{path}/created/{name}")
+        _created(step, tables[step.table], rows.where("outcome = 'created'"), now).write.parquet(f"{path}/created/{name}")
 
     none = F.lit(None).cast("bigint")
     result = reduce(DataFrame.unionByName, [

@@ -1,7 +1,9 @@
 import pytest
 from helpers import assert_same_rows, data_dir
+from pyspark.sql import functions as F
 
 from recordbridge.plans import database as P
+from recordbridge.plans.migration import persist
 from recordbridge.plans.operations import crosswalk
 from recordbridge.sources.snapshot import read_table
 
@@ -21,3 +23,25 @@ def test_rerun_creates_nothing(spark, tmp_path):
     lines = spark.read.parquet(f"{tmp_path}/first/created/sale_order_line")
     orders = spark.read.parquet(f"{tmp_path}/first/created/sale_order").select("id")
     assert lines.join(orders.withColumnRenamed("id", "order_id"), "order_id", "left_anti").isEmpty()
+
+
+def test_only_created_rows_are_written_whole(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    tables = {s.table: read_table(spark, folder, s.table) for s in P.STEPS}
+    # An order without an id, and the same order twice.
+    orders = tables["sale_order"]
+    odd = orders.limit(1).withColumn("id", F.lit(None).cast("bigint")).unionByName(orders.orderBy(F.desc("id")).limit(1))
+    tables["sale_order"] = persist(orders.unionByName(odd), f"{tmp_path}/orders")
+    P.migrate_all(tables, crosswalk(spark, folder), {}, f"{tmp_path}/run")
+    for step in P.STEPS:
+        name = step.model.replace(".", "_")
+        outcomes = spark.read.parquet(f"{tmp_path}/run/outcomes/{name}")
+        created = spark.read.parquet(f"{tmp_path}/run/created/{name}")
+        assert set(outcomes.columns) & set(tables[step.table].columns) == set(step.references)
+        assert created.columns == [c for c in tables[step.table].columns if c != "tax_ids"]
+        if step.table != "sale_order_line":  # lines of the repeated order have an outcome for each copy of it
+            assert created.count() == outcomes.where("outcome = 'created'").count()
+    made = spark.read.parquet(f"{tmp_path}/run/created/sale_order").select("name", "amount_total")
+    ids = spark.read.parquet(f"{tmp_path}/run/outcomes/sale_order").where("outcome = 'created'").select(F.col("src_id").alias("id")).distinct()
+    source = tables["sale_order"].alias("o").join(ids.alias("i"), F.col("o.id").eqNullSafe(F.col("i.id"))).select("name", "amount_total")
+    assert sorted(map(str, made.collect())) == sorted(map(str, source.collect()))
