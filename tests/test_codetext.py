@@ -211,3 +211,31 @@ def test_jaccard_self_join_on_random_word_sets(spark):
         assert expand_self_join(rows, groups) == brute_self_jaccard(docs, threshold)
 
     check()
+
+
+@pytest.mark.parametrize("vocabulary", [13, 400])
+def test_word_sets_in_several_blocks_equal_brute_force(spark, monkeypatch, vocabulary):
+    monkeypatch.setattr(C, "BLOCK_SETS", 25)
+    monkeypatch.setattr(C, "PAIRS_AT_ONCE", 10)
+    rnd = random.Random(5)
+    docs = []
+    for i in range(120):
+        # Half of the texts are earlier ones with a word more or less.
+        words = docs[rnd.randrange(i)][1].split() if i % 2 else rnd.sample(range(vocabulary), rnd.randint(1, 9))
+        docs.append((i, " ".join(map(str, [*words[rnd.randint(0, 1) :], rnd.randrange(vocabulary)]))))
+    df = spark.createDataFrame(docs, "id bigint, text string")
+    groups = [(r.id, r.set_id) for r in C.copy_groups(df).collect()]
+    assert expand_self_join(C.jaccard_self_join(df, 0.7).collect(), groups) == brute_self_jaccard(docs, 0.7)
+    left, right = docs[:70], docs[50:]
+    found = C.jaccard_join(df.where("id < 70"), df.where("id >= 50"), 0.7).collect()
+    assert {(r.left_id, r.right_id, round(r.similarity, 9)) for r in found} == brute_jaccard(left, right, 0.7)
+
+
+def test_similar_sets_are_found_without_candidate_rows(spark):
+    """Sets made of few words nearly all share their rarest ones; a join on words would make a row of almost every pair."""
+    rnd = random.Random(7)
+    sets = [("s", i, rnd.sample("abcdefghijklmnopqrst", 8)) for i in range(300)]
+    found = C._similar_sets(spark.createDataFrame(sets, "side string, set_id bigint, words array<string>"), 0.7, same_side=True)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    want = {(i, j) for _, i, a in sets for _, j, b in sets[i + 1 :] if len({*a} & {*b}) >= 0.7 * len({*a, *b})}
+    assert {(r.left_set, r.right_set) for r in found.collect()} == want
