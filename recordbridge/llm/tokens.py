@@ -14,6 +14,7 @@ so a word that occurs in every text is sent once per block.
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -36,6 +37,8 @@ BLOCK_CHARS = 12_000_000
 WORD_PARTS = 1024
 
 _SEPARATOR = b"\xff"  # UTF-8 never uses it
+#: Matches any text as a whole. Words are cut already and need no second search for the split pattern.
+_WHOLE = "(?s).+"
 
 # A block's rows are its texts, in one row whose part is null, and its words, one row per part.
 _PACKED = T.StructType([
@@ -53,13 +56,18 @@ def _compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3)
 
 
+@cache
+def _decompressor() -> zstandard.ZstdDecompressor:
+    return zstandard.ZstdDecompressor()
+
+
 def squeeze(values: np.ndarray) -> bytes:
     """Compress 32-bit numbers, byte plane by byte plane."""
     return _compressor().compress(np.ascontiguousarray(values.astype(np.uint32).view(np.uint8).reshape(-1, 4).T).tobytes())
 
 
 def unsqueeze(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    planes = np.frombuffer(_decompressor().decompress(packed), np.uint8).reshape(4, -1)
     return np.ascontiguousarray(planes.T).reshape(-1).view(np.uint32)
 
 
@@ -126,7 +134,7 @@ class _EncodedWords(dict):
         self.encoding = encoding
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self[word] = np.array(self.encoding.encode_ordinary(word.decode()), np.uint32).tobytes()
+        ids = self[word] = array("I", self.encoding.encode_ordinary(word.decode())).tobytes()
         return ids
 
 
@@ -139,7 +147,7 @@ def _encode(batches: Iterator[pa.RecordBatch], pattern: str, ranks: dict[bytes,
             if part != here:
                 encoded.clear()
                 here = part
-            found.append([encoded[w] for w in zstandard.decompress(words).split(_SEPARATOR)])
+            found.append([encoded[w] for w in _decompressor().decompress(words).split(_SEPARATOR)])
         sizes = pa.array([squeeze(np.array([len(x) // 4 for x in f])) for f in found], pa.binary())
         ids = pa.array([squeeze(np.frombuffer(b"".join(f), np.uint32)) for f in found], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("numbers"), sizes, ids], names=["block", "numbers", "sizes", "ids"])
@@ -182,7 +190,7 @@ def encode(docs: DataFrame, ranks: DataFrame, pattern: str, block_chars: int = B
     vocabulary = {bytes(r.bytes): r.id for r in ranks.select("id", "bytes").collect()}
     packed = docs.select("doc_id", "text").mapInArrow(lambda b: _pack(b, pattern, block_chars, word_parts), _PACKED).repartition("block")
     ids = packed.mapInArrow(_words, _PACKED).repartition("part").sortWithinPartitions("part").mapInArrow(
-        lambda b: _encode(b, pattern, vocabulary), "block long, numbers binary, sizes binary, ids binary"
+        lambda b: _encode(b, _WHOLE, vocabulary), "block long, numbers binary, sizes binary, ids binary"
     )
     return packed.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(_assemble, "doc_id long, ids binary")
 

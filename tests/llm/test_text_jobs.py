@@ -143,6 +143,13 @@ def test_pieces_equal_the_pattern_without_searching(monkeypatch, chars):
     assert [(a, b, p.to_pylist(), c.tolist()) for a, b, p, c in cut] == [(a, b, p.to_pylist(), c.tolist()) for a, b, p, c in searched]
 
 
+def test_words_are_encoded_as_they_were_cut(spark):
+    ranks = spark.createDataFrame([(i, t) for i, t in enumerate([b"x", b"a", b"b", b"ab"])], "id int, bytes binary")
+    docs = spark.createDataFrame([(1, "xab"), (2, "ab")], "doc_id long, text string")
+    found = {r.doc_id: np.frombuffer(r.ids, np.int32).tolist() for r in encode(docs, ranks, "(?<=x)ab|.").collect()}
+    assert found == {1: [0, 3], 2: [1, 2]}
+
+
 def test_tokens_of_an_empty_table(spark, no_docs):
     assert encode(no_docs, read_ranks(spark, rank_path()), PATTERN).collect() == []
 
