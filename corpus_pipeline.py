@@ -57,7 +57,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text as packed int32, and the digest of the text that they decode to."""
     ranks = read_ranks(spark, rank_path())
-    ids = decode(encode(docs, ranks, PATTERN), ranks)
+    # Stored in between, so that a task never needs a Python worker for each of the two at once.
+    ids = decode(stored(encode(docs, ranks, PATTERN), "token-ids"), ranks)
     return ids.select("doc_id", "ids", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

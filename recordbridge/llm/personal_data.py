@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordbridge.llm.storage import stored
+from recordbridge.llm.text import give_back_memory
 
 #: Kinds in the order of reports; spans carry a kind's place in this list.
 KINDS = ("email", "ip", "card", "phone")
@@ -26,6 +27,8 @@ KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
 SEEDS = 5
 CONFIDENCE = 0.6
+#: Texts that a task holds as Python objects at once.
+ROWS = 256
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -114,14 +117,16 @@ def _mention(text: str, span: tuple[int, int, int], seed: bool) -> dict:
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        base, mentions = [], []
-        for text in batch.column("text"):
-            text = text.as_py()
-            found = fixed_spans(text)
-            base.append([dict(zip(("kind", "start", "end"), s)) for s in found])
-            mentions.append([_mention(text, s, True) for s in found] + [_mention(text, s, False) for s in _looser(text, found)])
-        columns = [batch.column(c) for c in ("row", "doc_id", "text_key")]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(base, pa.list_(_SPAN)), pa.array(mentions, pa.list_(_MENTION))], names=["row", "doc_id", "text_key", "base", "mentions"])
+        for row in range(0, len(batch), ROWS):
+            part, base, mentions = batch.slice(row, ROWS), [], []
+            for text in part.column("text"):
+                text = text.as_py()
+                found = fixed_spans(text)
+                base.append([dict(zip(("kind", "start", "end"), s)) for s in found])
+                mentions.append([_mention(text, s, True) for s in found] + [_mention(text, s, False) for s in _looser(text, found)])
+            columns = [part.column(c) for c in ("row", "doc_id", "text_key")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(base, pa.list_(_SPAN)), pa.array(mentions, pa.list_(_MENTION))], names=["row", "doc_id", "text_key", "base", "mentions"])
+        give_back_memory()
 
 
 def _confirmed(mentions: DataFrame) -> DataFrame:
@@ -161,22 +166,27 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.element_at(kinds, s.kind + 1), s.start, s.end)), ",")
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets, such as ``[EMAIL]``; of overlapping spans, the first stands for all."""
-
-    @F.arrow_udf("string")
-    def mask(texts: pa.Array, found: pa.Array) -> pa.Array:
+def _mask(texts: pa.Array, found: pa.Array) -> pa.Array:
+    finished = [pa.array([], pa.string())]
+    for row in range(0, len(texts), ROWS):
         out = []
-        for text, spans in zip(texts.to_pylist(), found.to_pylist()):
+        for text, spans in zip(texts[row : row + ROWS].to_pylist(), found[row : row + ROWS].to_pylist()):
             parts, done = [], 0
             for s in sorted(spans or [], key=lambda s: (s["start"], -s["end"])):
                 if s["start"] >= done:
                     parts += [text[done : s["start"]], f"[{KINDS[s['kind']].upper()}]"]
                 done = max(done, s["end"])
             out.append(text if text is None or not parts else "".join(parts) + text[done:])
-        return pa.array(out, pa.string())
+        finished.append(pa.array(out, pa.string()))
+    result = pa.concat_arrays(finished)
+    del finished
+    give_back_memory()
+    return result
 
-    return mask(text, spans)
+
+def masked(text: Column, spans: Column) -> Column:
+    """The text with each span replaced by its kind in brackets, such as ``[EMAIL]``; of overlapping spans, the first stands for all."""
+    return F.arrow_udf(_mask, "string")(text, spans)
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

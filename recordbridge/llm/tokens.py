@@ -63,7 +63,7 @@ def _decompressor() -> zstandard.ZstdDecompressor:
 
 def squeeze(values: np.ndarray) -> bytes:
     """Compress 32-bit numbers, byte plane by byte plane."""
-    return _compressor().compress(np.ascontiguousarray(values.astype(np.uint32).view(np.uint8).reshape(-1, 4).T).tobytes())
+    return _compressor().compress(np.ascontiguousarray(values.astype(np.uint32, copy=False).view(np.uint8).reshape(-1, 4).T).reshape(-1))
 
 
 def unsqueeze(packed: bytes) -> np.ndarray:
@@ -77,10 +77,10 @@ def read_ranks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).where("value <> ''").select(parts[1].cast("int").alias("id"), F.unbase64(parts[0]).alias("bytes"))
 
 
-def _block(block: int, doc_ids: list[int | None], counts: list[np.ndarray], pieces: list[pa.Array], word_parts: int) -> pa.RecordBatch:
+def _block(block: int, doc_ids: list[int | None], counts: list[np.ndarray], pieces: list[pa.DictionaryArray], word_parts: int) -> pa.RecordBatch:
     """One block's rows, from its texts' ids, the number of words in each text, and all words in order."""
-    encoded = pa.chunked_array(pieces, pa.binary()).combine_chunks().dictionary_encode()
-    numbers, words = encoded.indices.to_numpy(), encoded.dictionary
+    encoded = pa.chunked_array(pieces).unify_dictionaries().chunks
+    numbers, words = np.concatenate([e.indices.to_numpy() for e in encoded]), encoded[-1].dictionary
     # Frequent words get small numbers, which pack best.
     by_use = np.argsort(-np.bincount(numbers, minlength=len(words)), kind="stable")
     rank = np.empty(len(words), np.uint32)
@@ -111,7 +111,7 @@ def _pack(batches: Iterator[pa.RecordBatch], pattern: str, block_chars: int, wor
         for row, end, found, per_text in pieces_of(texts, pattern, min(BLOCK_BYTES, block_chars)):
             doc_ids += batch.column("doc_id")[row:end].to_pylist()
             counts.append(per_text)
-            pieces.append(found)
+            pieces.append(found.dictionary_encode())  # the words themselves would hold the whole batch in memory
             size += pc.sum(pc.binary_length(found)).as_py() or 0
             if size >= block_chars:
                 yield _block(block, doc_ids, counts, pieces, word_parts)
@@ -119,6 +119,8 @@ def _pack(batches: Iterator[pa.RecordBatch], pattern: str, block_chars: int, wor
                 give_back_memory()
     if doc_ids:
         yield _block(block, doc_ids, counts, pieces, word_parts)
+    del doc_ids, counts, pieces
+    give_back_memory()
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,6 +153,8 @@ def _encode(batches: Iterator[pa.RecordBatch], pattern: str, ranks: dict[bytes,
         sizes = pa.array([squeeze(np.array([len(x) // 4 for x in f])) for f in found], pa.binary())
         ids = pa.array([squeeze(np.frombuffer(b"".join(f), np.uint32)) for f in found], pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("numbers"), sizes, ids], names=["block", "numbers", "sizes", "ids"])
+    encoded.clear()
+    give_back_memory()
 
 
 def _joined(values: pa.Array, chosen: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -1,6 +1,7 @@
 """Mixing, classifiers, URL rules, vector search and the whole pipeline on small made-up tables."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -128,3 +129,10 @@ def test_pipeline_on_odd_rows(spark, docs, tmp_path):
         table = stage(spark, table, str(tmp_path))
         assert table.columns == names
     assert {"doc_id", "ids"} <= set(corpus_pipeline.run(spark, str(tmp_path)).columns)
+
+
+def test_token_ids_need_one_python_worker_per_task(spark, docs):
+    import corpus_pipeline
+
+    plan = corpus_pipeline.tokenize(spark, docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall("ArrowEvalPython|MapInArrow|FlatMapCoGroupsInArrow", plan)) == 1

@@ -6,6 +6,7 @@ import random
 import re
 import time
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from recordbridge.llm.repeated_passages import remove_repeats
 from recordbridge.llm.splitting import pieces_of
 from recordbridge.llm.tokenizing import PATTERN, RANK_FILE, rank_path
 from recordbridge.llm.toxicity import beginnings
-from recordbridge.llm.tokens import _encode, decode, encode, ids_text_sha256, read_ranks
+from recordbridge.llm.tokens import _encode, _pack, decode, encode, ids_text_sha256, read_ranks
 
 
 def test_near_duplicates_match_all_pairs(docs):
@@ -70,6 +71,19 @@ def test_repeats_match_all_windows(docs):
     assert Counter((r.doc_id, r.n_words, r.n_removed, bytes(r.kept)) for r in remove_repeats(docs).collect()) == want
 
 
+def test_packing_lets_go_of_texts(monkeypatch):
+    monkeypatch.setattr("recordbridge.llm.tokens.TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    held, size = [], 1_000_000
+
+    def batches():
+        for i in range(8):
+            yield pa.record_batch({"doc_id": pa.array([i]), "text": pa.array([" ".join(["x" * 99] * (size // 100))])})
+            held.append(pa.total_allocated_bytes())
+
+    assert len(list(_pack(batches(), PATTERN, 100 * size, 4))) == 1
+    assert held[-1] - held[0] < size
+
+
 def test_tokens_match_the_library_and_decode(spark, docs):
     from tiktoken.load import load_tiktoken_bpe
 
