@@ -17,7 +17,7 @@ from recordbridge.operators.joins import bounded_broadcast
 from recordbridge.plans.migration import persist
 from recordbridge.plans.operations import crosswalk, records
 from recordbridge.session import run_dir
-from recordbridge.sources.crosswalk_io import extend_crosswalk
+from recordbridge.sources.crosswalk_io import extend_crosswalk, read_crosswalk_table
 from recordbridge.sources.snapshot import read_table
 
 
@@ -67,20 +67,32 @@ def _judged(step: Step, rows: DataFrame, before: DataFrame, heads: DataFrame | N
     return rows.withColumns({"outcome": outcome, "reason": F.when(~skipped, reason)}).drop("head_mapped", "head_outcome", "unfit")
 
 
+def _by_model(xw: DataFrame, path: str) -> DataFrame:
+    """The part of the crosswalk that the steps look up, stored by model so that each lookup reads only its own model."""
+    models = {s.model for s in STEPS}.union(*[s.references.values() for s in STEPS])
+    xw.select(*X.XW_COLUMNS).where(F.col("model").isin(*sorted(models))).write.partitionBy("model").parquet(path)
+    return read_crosswalk_table(xw.sparkSession, path)
+
+
 def _lookup(xw: DataFrame, model: str) -> DataFrame:
     """``(src_id, dst_id)`` of one model, for a join without a shuffle where there are few."""
     found = X.entries(xw, model)
     return bounded_broadcast(found) if model in _SMALL else found
 
 
+def _remapped(step: Step, rows: DataFrame, columns: list[str], xw: DataFrame) -> DataFrame:
+    """``rows`` with the new id that each reference in ``columns`` leads to, as ``{column}_dst``."""
+    for column in columns:
+        rows = X.remap_foreign_key(rows, column, _lookup(xw, step.references[column]), out_col=f"{column}_dst")
+    return rows
+
+
 def _created(step: Step, source: DataFrame, created: DataFrame, xw: DataFrame) -> DataFrame:
     """The new version's rows: ``source`` rows whose outcome is in ``created``, with their new id and references.
 
     Whole rows are moved only here. A row's id and references settle its outcome, so they find it even where an id repeats.
     """
-    for column, model in step.references.items():
-        if f"{column}_dst" not in created.columns:
-            created = X.remap_foreign_key(created, column, _lookup(xw, model), out_col=f"{column}_dst")
+    created = _remapped(step, created, [c for c in step.references if f"{c}_dst" not in created.columns], xw)
     key = F.struct(F.col("src_id").alias("id"), *step.references)
     found = created.select(key.alias("key"), F.col("dst_id").alias("new_id"), *[f"{c}_dst" for c in step.references]).dropDuplicates(["key"])
     values = [F.col(f"{c}_dst" if c in step.references else c).alias(c) for c in source.columns if c not in ("id", "tax_ids")]
@@ -95,24 +107,28 @@ def migrate_all(tables: dict[str, DataFrame], xw: DataFrame, last_ids: dict[str,
     written: each model's outcomes (ids and references only) and created rows, the crosswalk's additions, rejected rows with their reason, and counts.
     """
     now, outcomes = xw, {}
-    accounts = X.entries(xw, "account.account").select(F.col("src_id").alias("account_id"))
+    before = known = _by_model(xw, f"{path}/known")
+    accounts = X.entries(before, "account.account").select(F.col("src_id").alias("account_id"))
     unfit = tables["move_line"].join(bounded_broadcast(accounts), "account_id", "left_anti")
     unfit = unfit.where("move_id is not null").select(F.col("move_id").alias("src_id")).distinct()
     for step in STEPS:
         name = step.model.replace(".", "_")
         heads = outcomes.get(step.references[step.owner]) if step.is_line else None
         keys = tables[step.table].select("id", *step.references)
-        judged = persist(_judged(step, keys, xw, heads, unfit if step.table == "account_move" else None), f"{path}/judged/{name}")
-        first = max(X.next_id(X.entries(xw, step.model)), last_ids.get(step.model, 0) + 1)
-        made = X.allocate_ids(judged.where("outcome = 'created'").select("src_id"), first, "src_id", "dst_id")
-        now = extend_crosswalk(now, made.select(F.lit(step.model).alias("model"), "src_id", "dst_id"), f"{path}/crosswalk/{name}")
+        judged = _judged(step, keys, before, heads, unfit if step.table == "account_move" else None)
+        shown = [c for c in step.references if c in (step.owner, "product_id")]
+        # References to other models have their new ids already, and lines are still dealt by their owner here.
+        judged = persist(_remapped(step, judged, [c for c in shown if step.references[c] != step.model], known), f"{path}/judged/{name}")
+        first = max(X.next_id(before.where(F.col("model") == step.model)), last_ids.get(step.model, 0) + 1)
+        made = persist(X.allocate_ids(judged.where("outcome = 'created'").select("src_id"), first, "src_id", "dst_id"), f"{path}/made/{name}")
+        added = made.select(F.lit(step.model).alias("model"), "src_id", "dst_id")
+        now, known = extend_crosswalk(now, added, f"{path}/crosswalk/{name}"), known.unionByName(added)
         new = made.groupBy("src_id").agg(F.max("dst_id").alias("dst_id"))
         rows = judged.where("outcome <> 'created'").withColumn("dst_id", F.col("mapped_id"))
         rows = rows.unionByName(judged.where("outcome = 'created'").join(new, "src_id", "left")).drop("mapped_id")
-        for column in [c for c in step.references if c in (step.owner, "product_id")]:
-            rows = X.remap_foreign_key(rows, column, _lookup(now, step.references[column]), out_col=f"{column}_dst")
+        rows = _remapped(step, rows, [c for c in shown if step.references[c] == step.model], known)
         outcomes[step.model] = rows = persist(rows, f"{path}/outcomes/{name}")
-        _created(step, tables[step.table], rows.where("outcome = 'created'"), now).write.parquet(f"{path}/created/{name}")
+        _created(step, tables[step.table], rows.where("outcome = 'created'"), known).write.parquet(f"{path}/created/{name}")
 
     none = F.lit(None).cast("bigint")
     result = reduce(DataFrame.unionByName, [

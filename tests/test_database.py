@@ -45,3 +45,41 @@ def test_only_created_rows_are_written_whole(spark, tmp_path):
     ids = spark.read.parquet(f"{tmp_path}/run/outcomes/sale_order").where("outcome = 'created'").select(F.col("src_id").alias("id")).distinct()
     source = tables["sale_order"].alias("o").join(ids.alias("i"), F.col("o.id").eqNullSafe(F.col("i.id"))).select("name", "amount_total")
     assert sorted(map(str, made.collect())) == sorted(map(str, source.collect()))
+
+
+def test_source_crosswalk_is_read_once(spark, tmp_path, monkeypatch):
+    folder, looked_up, entries = data_dir("sf0.001"), set(), P.X.entries
+    xw = crosswalk(spark, folder)
+    monkeypatch.setattr(P.X, "entries", lambda found, model: looked_up.update(found.inputFiles()) or entries(found, model))
+    _, later = P.migrate_all({s.table: read_table(spark, folder, s.table) for s in P.STEPS}, xw, {}, f"{tmp_path}/run")
+    assert looked_up and not looked_up & set(xw.inputFiles())
+    assert later.select(*xw.columns).join(xw, xw.columns, "left_semi").count() == xw.count()
+
+
+def test_odd_keys(spark, tmp_path):
+    table = lambda rows, names: spark.createDataFrame(rows, ", ".join(f"{n} long" for n in names.split()))
+    tables = {
+        "partner": table([(1, None), (2, 1), (3, 2), (3, 9), (None, 3)], "id parent_id"),
+        "product": table([(1,), (2,)], "id"),
+        "sale_order": table([(1, 1, None), (2, 3, 5), (2, 3, 5), (3, None, None), (4, 8, 5)], "id partner_id user_id"),
+        "sale_order_line": table([(1, 1, 1), (2, 2, 2), (3, None, 1), (4, 7, None), (5, 3, 2), (5, 1, 2)], "id order_id product_id"),
+        "account_move": table([], "id partner_id invoice_user_id"),
+        "move_line": table([(1, 1, 1, 1), (None, None, None, None)], "id move_id account_id partner_id"),
+    }
+    # Partner 1 is there twice, partner 2 without a new id; partner 8 has a mapping, but no row.
+    known = [("res.partner", 1, 10), ("res.partner", 1, 11), ("res.partner", 2, None), ("res.partner", 8, 18), ("res.partner", None, 5), ("sale.order", 1, 4), (None, 1, 99)]
+    xw = spark.createDataFrame(known, "model string, src_id long, dst_id long")
+    found, later = P.migrate_all(tables, xw, {}, f"{tmp_path}/run")
+    rows = lambda model: sorted((tuple(r)[1:] for r in found.where(F.col("model") == model).collect()), key=str)
+    assert rows("res.partner") == [
+        (1, "skipped", 11, None, None), (2, "created", 20, 11, None), (3, "created", 22, 20, None), (3, "created", 22, None, None), (None, "created", None, 22, None),
+    ]
+    assert rows("sale.order") == [
+        (1, "skipped", 4, 11, None), (2, "created", 6, 22, None), (2, "created", 6, 22, None), (3, "created", 7, None, None), (4, "created", 8, 18, None),
+    ]
+    assert rows("sale.order.line") == [
+        (1, "skipped", None, 4, 1), (2, "created", 2, 6, 2), (2, "created", 2, 6, 2), (3, "rejected", None, None, 1), (4, "rejected", None, None, None),
+        (5, "created", 3, 7, 2), (5, "skipped", None, 4, 2),
+    ]
+    assert rows("account.move.line") == [(1, "rejected", None, None, None), (None, "rejected", None, None, None)]
+    assert later.count() == 20
