op7_multi_index: compare binary codes in one step

Symptom: The search for near neighbours spent most of its time in Python, about 1.2 ms for each query and shard.
Evidence: The profile showed that counting different bits one substring at a time took the largest share; nearly every vector is a candidate when the radius is wide.
Fix: Each code is also kept as one number, so a distance takes one step, and all substrings of a query are looked up together.
Effect: at 0.6 GB of input CPU 358 -> 329 s, shuffle 0.20 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 105 -> 112 MB; at 6 GB of input CPU 6792 -> 5218 s, shuffle 6.86 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 106 -> 92 s, peak JVM execution memory of a task 707 -> 707 MB; with hot keys, at 0.6 GB of input CPU 260 -> 339 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -62,6 +62,11 @@ def learn_codes(sample: np.ndarray, k: int, seed: int = 11, rounds: int = 30, co
     return model
 
 
+def _whole(codes: np.ndarray) -> np.ndarray:
+    """Each code as one number, so that a distance takes one step and not one for each substring."""
+    return np.pad(codes, ((0, 0), (0, 8 - codes.shape[1]))).view(np.uint64)[:, 0]
+
+
 def multi_index_search(models: dict[int, BinaryCodes]):
     """A search function for ``nearest``; vectors of a length without a model are all compared."""
     values = np.arange(256, dtype=np.uint8)
@@ -72,17 +77,19 @@ def multi_index_search(models: dict[int, BinaryCodes]):
             return [(at := best(s, ids, k), s[at]) for s in (vectors @ q for q in queries)]
         codes = model.codes(vectors)
         parts = codes.shape[1]
-        order = np.argsort(codes, axis=0, kind="stable").T  # for each substring, the vectors by its value
-        counts = np.stack([np.bincount(codes[:, j], minlength=256) for j in range(parts)])
+        order = np.argsort(codes.T, axis=1, kind="stable").ravel()  # for each substring, the vectors by its value
+        counts = np.concatenate([np.bincount(column, minlength=256) for column in codes.T])
+        whole = _whole(codes)
         answers = []
-        for q, code in zip(queries, model.codes(queries, True)):
+        asking = model.codes(queries, True)
+        for q, code, number in zip(queries, asking, _whole(asking)):
             radius = model.radius
             while True:
                 hit = np.zeros(len(vectors), bool)
-                for j in range(parts):
-                    hit[order[j][np.repeat(np.bitwise_count(values ^ code[j]) <= radius // parts, counts[j])]] = True
+                probed = np.bitwise_count(values ^ code[:, None]) <= radius // parts
+                hit[order[np.repeat(probed.ravel(), counts)]] = True
                 near = np.flatnonzero(hit)
-                near = near[np.bitwise_count(codes[near] ^ code).sum(1) <= radius]
+                near = near[np.bitwise_count(whole[near] ^ number) <= radius]
                 if len(near) >= min(k, len(vectors)):
                     break
                 radius += parts  # too few in reach: look further, in the end at all

@@ -118,6 +118,23 @@ def test_nearest_against_all_pairs(spark, whole):
     assert hits >= 0.9 * 35 * 5
 
 
+@pytest.mark.parametrize("size", [5, 12, 64, 70])
+def test_multi_index_finds_all_within_radius(size):
+    # Codes of one substring, of two with unused bits, and of eight.
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(600, size))
+    x[40:60] = x[40]
+    model, ids = learn_codes(x, 5), np.arange(600)
+    codes, asking = model.codes(x), model.codes(x[:50], True)
+    for q, code, (at, _) in zip(x[:50], asking, multi_index_search({size: model})(x[:50], x, ids, 6), strict=True):
+        away = np.bitwise_count(codes ^ code).sum(1)
+        radius = model.radius
+        while (away <= radius).sum() < 6:
+            radius += codes.shape[1]
+        near = np.flatnonzero(away <= radius)
+        assert at.tolist() == near[np.lexsort((near, -(x[near] @ q)))[:6]].tolist()
+
+
 def test_pipeline_on_odd_rows(spark, docs, tmp_path):
     import corpus_pipeline
 
