op1_max_score: raise the score to beat before probing

Symptom: The exact search spent most of its time in Python, about 1.6 ms for each query and shard.
Evidence: Each query copied its essential lists, and about half of a shard's vectors still competed afterwards, because the score to beat was a first guess.
Fix: Essential lists are traversed for 32 queries in one product, and the leading vectors are scored in full first, which leaves few others to probe.
Effect: at 0.6 GB of input CPU 254 -> 245 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 112 -> 112 MB; at 6 GB of input CPU 4896 -> 2427 s, shuffle 3.69 -> 3.69 GB, spill 0.12 -> 0.12 GB, read 0.46 -> 0.46 GB, longest task 141 -> 62 s, peak JVM execution memory of a task 1009 -> 1009 MB; with hot keys, at 0.6 GB of input CPU 241 -> 256 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -4,7 +4,7 @@ A query's components are its terms and a shard's columns their posting lists. A
 the most that it can add to any vector's score in the shard. The weakest terms, whose
 bounds together stay below the score already reached by ``k`` vectors, are not essential: a vector
 gets into the result only if the others lift it. So only the essential lists are traversed
-in full, and the rest are probed for the vectors that can still compete.
+in full, for several queries at once, and the rest are probed for the vectors that can still compete.
 """
 
 from __future__ import annotations
@@ -18,8 +18,15 @@ from recordbridge.llm.nearest import best, finite, nearest
 #: Terms and heads of their lists that give a first idea of the score to beat.
 STRONGEST = 8
 HEADS = 32
-#: Terms probed at once.
-PROBED = 8
+#: Queries whose essential lists are traversed together.
+TOGETHER = 32
+#: So many times ``k`` vectors, the first by their essential terms, are scored in full to raise the score to beat.
+LEADERS = 2
+
+
+def _kth(scores: np.ndarray, k: int) -> float:
+    """The score that ``k`` of these vectors reach."""
+    return np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) >= k else -np.inf
 
 
 def max_score_search(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -32,31 +39,25 @@ def max_score_search(queries: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
     heads = np.argsort(lists, axis=1, kind="stable")
     size = min(HEADS, len(rows))
     answers = []
-    for q in terms:
-        bounds = np.maximum(q * top, q * low)
-        weak_first = np.argsort(bounds, kind="stable")
-        strong = weak_first[::-1][:STRONGEST]
-        seen = np.unique(np.concatenate([heads[t, -size:] if q[t] > 0 else heads[t, :size] for t in strong]))
-        reached = rows[seen] @ q
-        beat = np.partition(reached, len(reached) - k)[len(reached) - k] if len(reached) >= k else -np.inf
-        sums = np.cumsum(bounds[weak_first])
-        weak = int(np.searchsorted(np.maximum.accumulate(sums), beat)) if beat > -np.inf else 0
-
-        essential, rest = weak_first[weak:], weak_first[:weak][::-1]
-        partial = q[essential] @ lists[essential]
-        left = sums[weak - 1] if weak else 0
-        alive = np.flatnonzero(partial + left >= beat)
-        partial = partial[alive]
-        for at in range(0, len(rest), PROBED):
-            probe = rest[at : at + PROBED]
-            partial = partial + rows[np.ix_(alive, probe)] @ q[probe]
-            left = sums[weak - 1 - at - len(probe)] if weak > at + len(probe) else 0
-            if len(partial) > k:
-                # `left` may be negative, so the k-th partial sum is no score yet; only `beat` is.
-                keep = partial + left >= beat
-                alive, partial = alive[keep], partial[keep]
-        chosen = best(partial, ids[alive], k)
-        answers.append((alive[chosen], partial[chosen].astype(np.int64)))
+    for at in range(0, len(terms), TOGETHER):
+        some = terms[at : at + TOGETHER]
+        bounds = np.maximum(some * top, some * low)
+        weak_first = np.argsort(bounds, axis=1, kind="stable")
+        essential, left, least = some.copy(), [], []
+        for i, (q, order) in enumerate(zip(some, weak_first)):
+            seen = np.unique(np.concatenate([heads[t, -size:] if q[t] > 0 else heads[t, :size] for t in order[::-1][:STRONGEST]]))
+            beat = _kth(rows[seen] @ q, k)
+            sums = np.cumsum(bounds[i, order])
+            weak = int(np.searchsorted(np.maximum.accumulate(sums), beat)) if beat > -np.inf else 0
+            essential[i, order[:weak]] = 0
+            left.append(sums[weak - 1] if weak else 0)
+            least.append(beat)
+        for q, partial, more, beat in zip(some, essential @ lists, left, least):
+            leaders = np.argpartition(partial, len(partial) - LEADERS * k)[-LEADERS * k :] if len(partial) > LEADERS * k else slice(None)
+            alive = np.flatnonzero(partial + more >= max(beat, _kth(rows[leaders] @ q, k)))
+            scores = rows[alive] @ q
+            chosen = best(scores, ids[alive], k)
+            answers.append((alive[chosen], scores[chosen].astype(np.int64)))
     return answers
 
 

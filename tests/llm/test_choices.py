@@ -118,6 +118,20 @@ def test_nearest_against_all_pairs(spark, whole):
     assert hits >= 0.9 * 35 * 5
 
 
+@pytest.mark.parametrize("scale", [3, 3000, 1 << 28])
+def test_max_score_equals_all_products(scale):
+    # Sums at these scales need single precision, double precision and whole numbers.
+    rng = np.random.default_rng(8)
+    x = np.floor(rng.normal(size=(500, 12)) * scale).astype(np.int64)
+    x[40:90], x[90:95] = x[40], 0  # one vector many times, and vectors of zeros
+    ids = rng.permutation(500)
+    for rows in (500, 30, 3):
+        for q, (at, scores) in zip(x[:100], max_score_search(x[:100], x[:rows], ids[:rows], 7), strict=True):
+            products = x[:rows] @ q
+            want = np.lexsort((ids[:rows], -products))[:7]
+            assert at.tolist() == want.tolist() and scores.tolist() == products[want].tolist()
+
+
 @pytest.mark.parametrize("size", [5, 12, 64, 70])
 def test_multi_index_finds_all_within_radius(size):
     # Codes of one substring, of two with unused bits, and of eight.
